@@ -77,7 +77,7 @@ _BRACKET_OPEN = r"^(\d+)\s*(?:\+|years?\s+and\s+(?:over|older))"
 _BRACKET_ONE = r"^(\d+)$"
 
 
-def age_bracket(label: Column) -> Column:
+def age_bracket(label: Column) -> tuple[Column, Column]:
     """Bounds of a spreadsheet age label such as '.Under 5 years' or '.85+'.
 
     'Under n years' gives (0, n-1); 'a to b years' (a, b); 'n years and over'
@@ -97,7 +97,7 @@ def age_bracket(label: Column) -> Column:
            .when(text.rlike(_BRACKET_SPAN), hi)
            .when(text.rlike(_BRACKET_OPEN), F.lit(math.inf))
            .when(text.rlike(_BRACKET_ONE), one))
-    return F.struct(start.alias("AgeStart"), end.alias("AgeEnd"))
+    return start, end
 
 
 def separated_count(text: Column) -> Column:

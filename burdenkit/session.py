@@ -60,3 +60,35 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/burdenkit/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Operators that run Python on executors (pandas UDFs, ``mapInPandas``) need
+    the package there. Deployments usually pass it with ``--py-files``; this
+    does the same at run time, once per Spark context, by zipping the package
+    into the shared folder and adding it with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_root(spark)}/burdenkit-code-{uuid.uuid4().hex[:8]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        local = tempfile.mkstemp(suffix=".zip")[1]
+    with zipfile.ZipFile(local, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(id(sc))
