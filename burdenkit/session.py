@@ -17,7 +17,7 @@ _FALLBACK_ROOT: dict[int, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "burdenkit") -> SparkSession:
+                  app_name: str = "burdenkit", driver_memory: str = "8g") -> SparkSession:
     """A session tuned for the jobs of this package (AQE on, UI off, UTC)."""
     return (
         SparkSession.builder.master(master)
@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
