@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from burdenkit.functions.codebooks import (
     CENSUS_ORIGIN, CENSUS_RACE, CENSUS_SEX, OTHER_ETHNICITY, OTHER_FRACTION_DEN,
-    OTHER_FRACTION_NUM,
+    OTHER_FRACTION_NUM, WILDCARD_ETHNICITY, WILDCARD_ORIGIN, WILDCARD_SEX,
 )
 from burdenkit.functions.strata import stratification_key
 
@@ -37,14 +37,14 @@ def unpivot_years(df: DataFrame, ids: list[str], year_columns: list[str],
     return df.select(*ids, F.expr(f"stack({len(year_columns)}, {pairs}) as (Year, {value_name})"))
 
 
-def release_cells(release: DataFrame, year_columns: list[str], places: DataFrame,
-                  frac: tuple[int, int] = (OTHER_FRACTION_NUM, OTHER_FRACTION_DEN)) -> DataFrame:
-    """One census release to long cells with the synthetic Other ethnicity.
+def release_wide(release: DataFrame, year_columns: list[str], places: DataFrame,
+                 frac: tuple[int, int] = (OTHER_FRACTION_NUM, OTHER_FRACTION_DEN)) -> DataFrame:
+    """Coded rows of one release, decoded, with the synthetic Other ethnicity, still wide.
 
     Subtotal rows (code 0) are dropped. Other is trunc(frac x the sum over races)
-    per state, sex, origin, age and year; it is computed on the wide rows, before
-    unpivoting, so the aggregation touches one row per year group instead of one
-    per year. StateID comes from the gazetteer by exact name.
+    per state, sex, origin, age and year; it is computed on the wide rows, so the
+    aggregation touches one row per year group instead of one per year.
+    StateID comes from the gazetteer by exact name.
     """
     names = places.select(F.col("place_name").alias("NAME"), F.col("place_code").alias("StateID"))
     wide = (release.where((F.col("SEX") != 0) & (F.col("ORIGIN") != 0))
@@ -57,15 +57,38 @@ def release_cells(release: DataFrame, year_columns: list[str], places: DataFrame
              .select(*keys, F.lit(OTHER_ETHNICITY).alias("Ethnicity"),
                      *[F.expr(f"(`{c}` * {num}) div {den}").alias(c) for c in year_columns]))
     both = races.unionByName(other)
-    long = unpivot_years(both, keys + ["Ethnicity"], year_columns)
-    sex = _lookup(CENSUS_SEX, F.col("SEX"))
-    origin = _lookup(CENSUS_ORIGIN, F.col("ORIGIN"))
+    return both.select("StateID", F.col("AGE").cast("int").alias("Age"),
+                       _lookup(CENSUS_SEX, F.col("SEX")).alias("Sex"), "Ethnicity",
+                       _lookup(CENSUS_ORIGIN, F.col("ORIGIN")).alias("Origin"), *year_columns)
+
+
+def release_cells(release: DataFrame, year_columns: list[str], places: DataFrame) -> DataFrame:
+    """One census release as long cells (one row per state, year, age and stratum)."""
+    long = unpivot_years(release_wide(release, year_columns, places),
+                         ["StateID", "Age", "Sex", "Ethnicity", "Origin"], year_columns)
     return long.select(
-        "StateID", F.col("Year").cast("int").alias("Year"), F.col("AGE").cast("int").alias("Age"),
-        stratification_key(sex, F.col("Ethnicity"), origin).alias("StratificationID"),
-        sex.alias("Sex"), "Ethnicity", origin.alias("Origin"),
-        F.col("Population").cast("bigint").alias("Population"),
-    )
+        "StateID", F.col("Year").cast("int").alias("Year"), "Age",
+        stratification_key(F.col("Sex"), F.col("Ethnicity"), F.col("Origin")).alias("StratificationID"),
+        "Sex", "Ethnicity", "Origin", F.col("Population").cast("bigint").alias("Population"))
+
+
+def release_rollup(wide: DataFrame, year_columns: list[str],
+                   patterns: list[tuple[bool, bool, bool]]) -> DataFrame:
+    """Wildcard sums of one release, computed on its wide rows and then unpivoted.
+
+    Each wide row carries every year of the release, so expanding and summing
+    it touches a fraction of the rows the long cells would.
+    """
+    variants = [F.struct(
+        (F.col("Sex") if s else F.lit(WILDCARD_SEX)).alias("Sex"),
+        (F.col("Ethnicity") if e else F.lit(WILDCARD_ETHNICITY)).alias("Ethnicity"),
+        (F.col("Origin") if o else F.lit(WILDCARD_ORIGIN)).alias("Origin")) for s, e, o in patterns]
+    expanded = wide.select("StateID", "Age", *year_columns, F.inline(F.array(*variants)))
+    summed = expanded.groupBy("StateID", "Age", "Sex", "Ethnicity", "Origin").agg(
+        *[F.sum(c).alias(c) for c in year_columns])
+    long = unpivot_years(summed, ["StateID", "Age", "Sex", "Ethnicity", "Origin"], year_columns)
+    return long.select("StateID", F.col("Year").cast("int").alias("Year"), "Age", "Sex", "Ethnicity",
+                       "Origin", F.col("Population").cast("bigint").alias("Population"))
 
 
 def population_cells(releases: dict[str, DataFrame], layouts: dict[str, list[str]],
@@ -75,6 +98,14 @@ def population_cells(releases: dict[str, DataFrame], layouts: dict[str, list[str
     return reduce(DataFrame.unionByName, parts)
 
 
+def population_rollup(releases: dict[str, DataFrame], layouts: dict[str, list[str]],
+                      places: DataFrame, patterns: list[tuple[bool, bool, bool]]) -> DataFrame:
+    """Wildcard sums of all releases, for the given wildcard patterns."""
+    parts = [release_rollup(release_wide(releases[name], layouts[name], places), layouts[name], patterns)
+             for name in layouts]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def population_state(releases: dict[str, DataFrame], places: DataFrame) -> DataFrame:
     """PopulationState: one row per state of the census with its name."""
     names = reduce(DataFrame.unionByName, [r.select("NAME") for r in releases.values()]).distinct()

@@ -43,10 +43,28 @@ def distinct_cohorts(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*COHORT_COLUMNS).agg(F.count(F.lit(1)).alias("n_observations"))
 
 
-def wildcard_rollup(cells: DataFrame) -> DataFrame:
-    """Cells summed for every mix of real values and wildcards, per state, year and age."""
+def wildcard_patterns(cohorts: DataFrame) -> list[tuple[bool, bool, bool]]:
+    """Which of sex, ethnicity and origin the cohorts fix (True) or leave open.
+
+    At most eight patterns exist, so the distinct list is a tiny summary.
+    """
+    rows = cohorts.where(F.col("Sex").isNotNull() & F.col("Ethnicity").isNotNull()
+                         & F.col("Origin").isNotNull()).select(
+        (F.col("Sex") != WILDCARD_SEX).alias("s"), (F.col("Ethnicity") != WILDCARD_ETHNICITY).alias("e"),
+        (F.col("Origin") != WILDCARD_ORIGIN).alias("o")).distinct().collect()
+    return [(r["s"], r["e"], r["o"]) for r in rows]
+
+
+def wildcard_rollup(cells: DataFrame, patterns: list[tuple[bool, bool, bool]] | None = None) -> DataFrame:
+    """Cells summed for mixes of real values and wildcards, per state, year and age.
+
+    ``patterns`` lists which columns keep their value; by default all eight
+    mixes are produced. Each cell is emitted once per pattern and summed with
+    a map-side partial aggregation before the shuffle.
+    """
     variants = []
-    for keep_sex, keep_eth, keep_org in product([True, False], repeat=3):
+    for keep_sex, keep_eth, keep_org in (patterns if patterns is not None
+                                         else list(product([True, False], repeat=3))):
         variants.append(F.struct(
             (F.col("Sex") if keep_sex else F.lit(WILDCARD_SEX)).alias("Sex"),
             (F.col("Ethnicity") if keep_eth else F.lit(WILDCARD_ETHNICITY)).alias("Ethnicity"),
@@ -62,12 +80,21 @@ def _age_matches(age: Column, start: Column, end: Column, top_age: int) -> Colum
     return any_age | ((age >= start) & (age <= F.least(end, F.lit(float(top_age)))))
 
 
-def cohort_populations(cohorts: DataFrame, cells: DataFrame, top_age: int = TOP_AGE) -> DataFrame:
-    """Population per distinct cohort; cohorts without any matching cell are absent."""
+def cohort_populations(cohorts: DataFrame, cells: DataFrame | None = None, top_age: int = TOP_AGE,
+                       rollup=None) -> DataFrame:
+    """Population per distinct cohort; cohorts without any matching cell are absent.
+
+    ``rollup`` may supply the wildcard sums for a list of patterns (for example
+    computed from wide census rows); by default they are rolled up from ``cells``.
+    """
     keys = cohorts.select(*COHORT_COLUMNS).distinct()
     years = (keys.where(F.col("YearStart") <= F.col("YearEnd"))
              .select("*", F.explode(F.sequence("YearStart", "YearEnd")).alias("Year")))
-    rolled = wildcard_rollup(cells).withColumnRenamed("Sex", "cSex") \
+    patterns = wildcard_patterns(keys)
+    if not patterns:
+        return keys.select(*COHORT_COLUMNS, F.lit(None).cast("bigint").alias("Population")).limit(0)
+    sums = rollup(patterns) if rollup is not None else wildcard_rollup(cells, patterns)
+    rolled = sums.withColumnRenamed("Sex", "cSex") \
         .withColumnRenamed("Ethnicity", "cEthnicity").withColumnRenamed("Origin", "cOrigin")
     cond = ((years.LocationID == rolled.StateID) & (years.Year == rolled.Year)
             & (years.Sex == rolled.cSex) & (years.Ethnicity == rolled.cEthnicity)
@@ -90,10 +117,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
 
 
 def attach_population(fact: DataFrame, questions: DataFrame, strata: DataFrame,
-                      cells: DataFrame, top_age: int = TOP_AGE) -> DataFrame:
+                      cells: DataFrame | None = None, top_age: int = TOP_AGE, rollup=None) -> DataFrame:
     """Every fact row with ``Population``: the sum of its cohort's cells, or NULL."""
     obs = observation_cohorts(fact, questions, strata)
-    sums = cohort_populations(obs, cells, top_age)
+    sums = cohort_populations(obs, cells, top_age, rollup)
     joined = null_safe_join(obs, sums, COHORT_COLUMNS, "left")
     return joined.select(*fact.columns, F.col("Population").cast("bigint").alias("Population"))
 

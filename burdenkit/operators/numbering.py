@@ -4,8 +4,8 @@ A global ``row_number()`` window moves every row into one task. Instead the
 rows are range-partitioned and sorted, each partition's size is counted, and
 each row's number is its partition's offset plus its position inside the
 partition. Only the per-partition counts (one row per partition) are
-broadcast. The sorted rows are checkpointed first so that both passes see the
-same partitioning and survive lost executors.
+broadcast. The sorted rows are written once to the shared folder first, so
+that both passes see the same partitioning and survive lost executors.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burdenkit.session import shared_root
+from burdenkit.session import materialize
 
 
 def _sort_key(c) -> Column:
@@ -23,12 +23,10 @@ def _sort_key(c) -> Column:
 def add_row_number(df: DataFrame, order_by: list, name: str = "LogID",
                    start: int | Column = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending order of ``order_by``, NULLs last."""
-    shared_root(df.sparkSession)
     columns = df.columns
-    tagged = (df.sort(*[_sort_key(c) for c in order_by])
-              .select("*", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_mono"))
-              .checkpoint(eager=True))
+    tagged = materialize(df.sort(*[_sort_key(c) for c in order_by])
+                         .select("*", F.spark_partition_id().alias("_part"),
+                                 F.monotonically_increasing_id().alias("_mono")), "numbered")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first",

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from burdenkit.operators import features as feat
 from burdenkit.operators import importance as imp
 from burdenkit.operators.profile import columns_of_type
+from burdenkit.session import materialize
 from burdenkit.sources.tables import read_table
 
 BANK = "bank_customers"
@@ -98,7 +99,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, data_dir: str):
     df = bank(spark, data_dir)
-    prepared = split(filled(df)).checkpoint(eager=True)
+    prepared = materialize(split(filled(df)), "model_rows")
     features = model_features(df)
     train = prepared.where(F.col("split") == "train")
     return prepared, features, imp.fit_trees(train, features, LABEL)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from burdenkit.operators.maintenance import merge_by_key, new_members, next_id, number_new_rows, rows_to_append
 from burdenkit.operators.star import FACT_COLUMNS, FACT_VALUES, indicator_dimensions
-from burdenkit.session import shared_root
+from burdenkit.session import materialize, shared_root
 from burdenkit.sources.store import publish_version
 
 DIMENSION_KEYS = {"location": "LocationID", "question": "QuestionID", "topic": "TopicID",
@@ -17,7 +17,7 @@ def append_dimension_members(spark: SparkSession, star_dir: str, clean: DataFram
     """Append dimension rows for keys the stored dimensions do not have yet."""
     for name, df in indicator_dimensions(clean).items():
         path = f"{star_dir}/{name}"
-        added = new_members(spark.read.parquet(path), df, DIMENSION_KEYS[name]).checkpoint(eager=True)
+        added = materialize(new_members(spark.read.parquet(path), df, DIMENSION_KEYS[name]), "new_members")
         added.write.mode("append").parquet(path)
 
 
@@ -30,7 +30,7 @@ def append_observations(spark: SparkSession, star_dir: str, clean: DataFrame) ->
     shared_root(spark)
     fact_path = f"{star_dir}/fact"
     fact = spark.read.parquet(fact_path)
-    added = number_new_rows(rows_to_append(fact, clean), next_id(fact)).checkpoint(eager=True)
+    added = materialize(number_new_rows(rows_to_append(fact, clean), next_id(fact)), "appended_rows")
     added.write.mode("append").parquet(fact_path)
     append_dimension_members(spark, star_dir, clean)
     return spark.read.parquet(fact_path).select(*FACT_COLUMNS)

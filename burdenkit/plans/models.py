@@ -13,11 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from burdenkit.functions.codebooks import CENSUS_YEAR_COLUMNS
-from burdenkit.operators.census import population_cells
+from burdenkit.operators.census import population_cells, population_rollup
 from burdenkit.operators.clean import clean_indicators
 from burdenkit.operators.cohort import attach_population, observation_cohorts
 from burdenkit.operators.star import indicator_dimensions, indicator_fact
-from burdenkit.session import shared_root
+from burdenkit.session import materialize
 from burdenkit.sources.tables import read_feed, read_table
 
 
@@ -35,8 +35,7 @@ class IndicatorStar:
 
     @cached_property
     def clean(self) -> DataFrame:
-        shared_root(self.spark)
-        return clean_indicators(self.feed).checkpoint(eager=True)
+        return materialize(clean_indicators(self.feed), "clean_feed")
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
@@ -66,11 +65,15 @@ class CensusCells:
     def cells(self) -> DataFrame:
         return population_cells(self.releases, CENSUS_YEAR_COLUMNS, self.places)
 
+    def rollup(self, patterns: list[tuple[bool, bool, bool]]) -> DataFrame:
+        """Wildcard sums for the given patterns, from the wide release rows."""
+        return population_rollup(self.releases, CENSUS_YEAR_COLUMNS, self.places, patterns)
+
 
 def enriched_fact(star: IndicatorStar, census: CensusCells) -> DataFrame:
     """The fact with Population attached."""
     return attach_population(star.fact, star.dims["question"], star.dims["stratification"],
-                             census.cells)
+                             rollup=census.rollup)
 
 
 def fact_with_cohorts(star: IndicatorStar, fact: DataFrame | None = None) -> DataFrame:

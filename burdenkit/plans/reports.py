@@ -14,7 +14,7 @@ from burdenkit.operators.ranking import rank_both_ends, top_bottom_k, top_k_per_
 from burdenkit.operators.star import with_dimension_labels
 from burdenkit.plans.enrich import events_from
 from burdenkit.plans.models import CensusCells, IndicatorStar, enriched_fact
-from burdenkit.session import run_folder
+from burdenkit.session import materialize, run_folder
 from burdenkit.sources.store import write_csv
 
 
@@ -179,6 +179,6 @@ def ranked_state_report(spark: SparkSession, data_dir: str, family: str = "popul
         "TopicID", "Topic", "QuestionID", "Question", "StratificationID", "Sex", "Ethnicity",
         "Origin", "LocationID", "LocationDesc", "AvgEvents",
         F.col("RankHigh").cast("int").alias("RankHigh"), F.col("RankLow").cast("int").alias("RankLow"))
-    report = report.checkpoint(eager=True)
+    report = materialize(report, "ranked_state_report")
     write_csv(report, export_dir or run_folder(spark, "ranked_state_report"))
     return report

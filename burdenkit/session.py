@@ -93,3 +93,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(local)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan only once
+    (an RDD checkpoint runs it a second time to write), and a lost executor
+    costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/burdenkit/stages/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

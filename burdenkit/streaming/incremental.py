@@ -21,7 +21,7 @@ from burdenkit.sources.tables import feed_schema
 def clean_stream(stream: DataFrame) -> DataFrame:
     """The streaming form of feed cleaning: filter, deduplicate across batches, parse."""
     kept = validate_rows(stream.select(*FEED_KEPT_COLUMNS)).dropDuplicates(FEED_KEPT_COLUMNS)
-    return derive_columns(kept).select(*CLEAN_COLUMNS)
+    return derive_columns(kept, per_row=True).select(*CLEAN_COLUMNS)
 
 
 def start_clean_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
