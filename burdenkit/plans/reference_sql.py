@@ -1,0 +1,336 @@
+"""DuckDB SQL stating what the main queries return, over the raw input tables.
+
+Each constant is one query over views named like the input tables. The SQL is
+written from the rules, independently of the Spark plans (the population join
+is a plain range and wildcard join, for instance), so comparing the two checks
+the Spark design.
+"""
+
+from __future__ import annotations
+
+# Feed rows kept by cleaning, one per distinct kept row, with parsed columns.
+CLEAN_FEED_CTE = r"""
+kept AS (
+  SELECT DISTINCT YearStart, YearEnd, LocationAbbr, LocationDesc, Topic, Question, DataValueUnit,
+         DataValueType, DataValueAlt, LowConfidenceLimit, HighConfidenceLimit, Stratification1,
+         GeoLocation, TopicID, QuestionID, DataValueTypeID
+  FROM indicator_feed
+),
+valid AS (
+  SELECT * FROM kept
+  WHERE DataValueAlt IS NOT NULL AND DataValueUnit IS NOT NULL AND DataValueType IS NOT NULL
+    AND LocationDesc NOT IN ('Guam', 'Puerto Rico', 'United States', 'Virgin Islands')
+),
+phrases AS (
+  SELECT *,
+    regexp_extract(Question, 'aged\s*>=\s*(\d+)', 0) AS p_ge,
+    regexp_extract(Question, 'aged\s*>\s*(\d+)', 0) AS p_gt,
+    regexp_extract(Question, 'aged\s*<=\s*(\d+)', 0) AS p_le,
+    regexp_extract(Question, 'aged\s*<\s*(\d+)', 0) AS p_lt,
+    regexp_extract(Question, 'aged\s*(\d+)\s*-\s*(\d+)', 0) AS p_rg
+  FROM valid
+),
+positions AS (
+  SELECT *,
+    CASE WHEN p_ge <> '' THEN strpos(Question, p_ge) END AS at_ge,
+    CASE WHEN p_gt <> '' THEN strpos(Question, p_gt) END AS at_gt,
+    CASE WHEN p_le <> '' THEN strpos(Question, p_le) END AS at_le,
+    CASE WHEN p_lt <> '' THEN strpos(Question, p_lt) END AS at_lt,
+    CASE WHEN p_rg <> '' THEN strpos(Question, p_rg) END AS at_rg,
+    nullif(strpos(Question, 'youth'), 0) AS at_youth,
+    nullif(strpos(Question, 'high school student'), 0) AS at_high,
+    nullif(strpos(Question, 'middle school student'), 0) AS at_middle,
+    nullif(strpos(Question, 'elementary school student'), 0) AS at_elem
+  FROM phrases
+),
+leftmost AS (
+  SELECT *, least(at_ge, at_gt, at_le, at_lt, at_rg, at_youth, at_high, at_middle, at_elem) AS at_first
+  FROM positions
+),
+aged AS (
+  SELECT *,
+    CASE WHEN at_first IS NULL THEN NULL
+         WHEN at_ge = at_first THEN CAST(regexp_extract(p_ge, '(\d+)', 1) AS DOUBLE)
+         WHEN at_gt = at_first THEN CAST(regexp_extract(p_gt, '(\d+)', 1) AS DOUBLE) + 1
+         WHEN at_le = at_first OR at_lt = at_first THEN 0.0
+         WHEN at_rg = at_first THEN CAST(regexp_extract(p_rg, '(\d+)\s*-', 1) AS DOUBLE)
+         WHEN at_youth = at_first THEN 18.0
+         WHEN at_high = at_first THEN 14.0
+         WHEN at_middle = at_first THEN 11.0
+         WHEN at_elem = at_first THEN 5.0 END AS AgeStart,
+    CASE WHEN at_first IS NULL THEN NULL
+         WHEN at_ge = at_first OR at_gt = at_first THEN CAST('Infinity' AS DOUBLE)
+         WHEN at_le = at_first THEN CAST(regexp_extract(p_le, '(\d+)', 1) AS DOUBLE)
+         WHEN at_lt = at_first THEN CAST(regexp_extract(p_lt, '(\d+)', 1) AS DOUBLE) - 1
+         WHEN at_rg = at_first THEN CAST(regexp_extract(p_rg, '-\s*(\d+)', 1) AS DOUBLE)
+         WHEN at_youth = at_first THEN 24.0
+         WHEN at_high = at_first THEN 18.0
+         WHEN at_middle = at_first THEN 13.0
+         WHEN at_elem = at_first THEN 10.0 END AS AgeEnd
+  FROM leftmost
+),
+labelled AS (
+  SELECT *,
+    trim(split_part(lower(trim(Stratification1)), ',', 1)) AS head,
+    CASE WHEN strpos(lower(trim(Stratification1)), ',') > 0
+         THEN trim(substr(lower(trim(Stratification1)), strpos(lower(trim(Stratification1)), ',') + 1)) END AS tail
+  FROM aged
+),
+strata AS (
+  SELECT *,
+    CASE WHEN head IN ('overall', 'hispanic', 'american indian or alaska native', 'asian or pacific islander') THEN 'Both'
+         WHEN head LIKE '%asian%' OR head LIKE '%black%' OR head LIKE '%white%' OR head LIKE '%other%'
+              OR head LIKE '%multiracial%' THEN 'Both'
+         WHEN head LIKE '%female%' THEN 'Female'
+         WHEN head LIKE '%male%' THEN 'Male' END AS Sex,
+    CASE WHEN head IN ('overall', 'hispanic') THEN 'All'
+         WHEN head = 'american indian or alaska native' THEN 'AIAN'
+         WHEN head = 'asian or pacific islander' THEN 'NHPI'
+         WHEN head LIKE '%asian%' THEN 'Asian'
+         WHEN head LIKE '%black%' THEN 'Black'
+         WHEN head LIKE '%white%' THEN 'White'
+         WHEN head LIKE '%other%' THEN 'Other'
+         WHEN head LIKE '%multiracial%' THEN 'Multiracial'
+         WHEN head LIKE '%male%' THEN 'All' END AS Ethnicity,
+    CASE WHEN head = 'overall' THEN 'Both'
+         WHEN head = 'hispanic' THEN 'Hispanic'
+         WHEN head IN ('american indian or alaska native', 'asian or pacific islander') THEN 'Not Hispanic'
+         WHEN head LIKE '%asian%' OR head LIKE '%black%' OR head LIKE '%white%' OR head LIKE '%other%'
+              OR head LIKE '%multiracial%' THEN CASE WHEN tail = 'hispanic' THEN 'Hispanic' ELSE 'Not Hispanic' END
+         WHEN head LIKE '%male%' THEN 'Both' END AS Origin
+  FROM labelled
+),
+clean AS (
+  SELECT YearStart, YearEnd, LocationAbbr AS LocationID, LocationDesc, TopicID, Topic, QuestionID, Question,
+    CASE WHEN DataValueUnit IN ('per 100,000', 'per 100,000 residents') THEN 'cases per 100,000'
+         ELSE DataValueUnit END AS DataValueUnit,
+    DataValueTypeID, DataValueType, DataValueAlt AS DataValue, LowConfidenceLimit, HighConfidenceLimit,
+    CASE WHEN regexp_matches(GeoLocation, '^\s*\(\s*[-+0-9.eE]+\s*,\s*[-+0-9.eE]+\s*\)\s*$')
+         THEN TRY_CAST(regexp_extract(GeoLocation, '\(\s*([-+0-9.eE]+)\s*,', 1) AS DOUBLE)
+         WHEN regexp_matches(GeoLocation, '^\s*(?i:point)\s*\(\s*[-+0-9.eE]+\s+[-+0-9.eE]+\s*\)\s*$')
+         THEN TRY_CAST(regexp_extract(GeoLocation, '\s([-+0-9.eE]+)\s*\)', 1) AS DOUBLE) END AS Latitude,
+    CASE WHEN regexp_matches(GeoLocation, '^\s*\(\s*[-+0-9.eE]+\s*,\s*[-+0-9.eE]+\s*\)\s*$')
+         THEN TRY_CAST(regexp_extract(GeoLocation, ',\s*([-+0-9.eE]+)\s*\)', 1) AS DOUBLE)
+         WHEN regexp_matches(GeoLocation, '^\s*(?i:point)\s*\(\s*[-+0-9.eE]+\s+[-+0-9.eE]+\s*\)\s*$')
+         THEN TRY_CAST(regexp_extract(GeoLocation, '\(\s*([-+0-9.eE]+)\s', 1) AS DOUBLE) END AS Longitude,
+    AgeStart, AgeEnd, Sex, Ethnicity, Origin,
+    CASE WHEN Sex IS NOT NULL THEN
+      CASE Origin WHEN 'Both' THEN 'B' WHEN 'Hispanic' THEN 'H' ELSE 'NH' END || '_' ||
+      CASE Sex WHEN 'Both' THEN 'B' WHEN 'Male' THEN 'M' ELSE 'F' END || '_' || upper(substr(Ethnicity, 1, 5))
+    END AS StratificationID
+  FROM strata
+)
+"""
+
+INDICATOR_CLEAN_SQL = "WITH " + CLEAN_FEED_CTE + """
+SELECT YearStart, YearEnd, LocationID, LocationDesc, TopicID, Topic, QuestionID, Question, DataValueUnit,
+       DataValueTypeID, DataValueType, DataValue, LowConfidenceLimit, HighConfidenceLimit, Latitude, Longitude,
+       AgeStart, AgeEnd, Sex, Ethnicity, Origin, StratificationID
+FROM clean
+"""
+
+QUESTION_DIMENSION_SQL = "WITH " + CLEAN_FEED_CTE + """,
+q AS (SELECT QuestionID, min(TopicID) AS TopicID, min(Question) AS Question FROM clean GROUP BY QuestionID)
+SELECT q.QuestionID, q.TopicID, q.Question, any_value(c.AgeStart) AS AgeStart, any_value(c.AgeEnd) AS AgeEnd
+FROM q JOIN clean c ON c.QuestionID = q.QuestionID AND c.Question = q.Question
+GROUP BY q.QuestionID, q.TopicID, q.Question
+"""
+
+# Fact rows numbered in the fact order, the question ages and the cohort strata.
+FACT_CTE = CLEAN_FEED_CTE + """,
+fact AS (
+  SELECT row_number() OVER (ORDER BY QuestionID NULLS LAST, LocationID NULLS LAST, YearStart NULLS LAST,
+           YearEnd NULLS LAST, StratificationID NULLS LAST, DataValueTypeID NULLS LAST, DataValueUnit NULLS LAST,
+           DataValue NULLS LAST, LowConfidenceLimit NULLS LAST, HighConfidenceLimit NULLS LAST) AS LogID,
+         YearStart, YearEnd, LocationID, QuestionID, DataValueTypeID, StratificationID, DataValueUnit, DataValue,
+         LowConfidenceLimit, HighConfidenceLimit
+  FROM clean
+),
+qdim AS (
+  SELECT QuestionID, arg_min(AgeStart, Question) AS AgeStart, arg_min(AgeEnd, Question) AS AgeEnd
+  FROM clean GROUP BY QuestionID
+),
+sdim AS (
+  SELECT StratificationID, min(Sex) AS Sex, min(Ethnicity) AS Ethnicity, min(Origin) AS Origin
+  FROM clean WHERE StratificationID IS NOT NULL GROUP BY StratificationID
+),
+obs AS (
+  SELECT f.*, q.AgeStart, q.AgeEnd, s.Sex, s.Ethnicity, s.Origin
+  FROM fact f LEFT JOIN qdim q USING (QuestionID) LEFT JOIN sdim s USING (StratificationID)
+)
+"""
+
+# Long census cells with the synthetic Other ethnicity.
+CELLS_CTE = r"""
+wide AS (
+  SELECT 2000 AS y0, NAME, SEX, ORIGIN, RACE, AGE,
+    [POPESTIMATE72000, POPESTIMATE72001, POPESTIMATE72002, POPESTIMATE72003, POPESTIMATE72004,
+     POPESTIMATE72005, POPESTIMATE72006, POPESTIMATE72007, POPESTIMATE72008, POPESTIMATE72009] AS pops
+  FROM census_2000s WHERE SEX <> 0 AND ORIGIN <> 0
+  UNION ALL
+  SELECT 2010, NAME, SEX, ORIGIN, RACE, AGE,
+    [POPESTIMATE2010, POPESTIMATE2011, POPESTIMATE2012, POPESTIMATE2013, POPESTIMATE2014,
+     POPESTIMATE2015, POPESTIMATE2016, POPESTIMATE2017, POPESTIMATE2018, POPESTIMATE2019]
+  FROM census_2010s WHERE SEX <> 0 AND ORIGIN <> 0
+  UNION ALL
+  SELECT 2020, NAME, SEX, ORIGIN, RACE, AGE,
+    [POPESTIMATE2020, POPESTIMATE2021, POPESTIMATE2022, POPESTIMATE2023, POPESTIMATE2024]
+  FROM census_2020s WHERE SEX <> 0 AND ORIGIN <> 0
+),
+race_cells AS (
+  SELECT p.place_code AS StateID, w.y0 + i - 1 AS Year, w.AGE AS Age,
+    CASE w.SEX WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' END AS Sex,
+    CASE w.RACE WHEN 1 THEN 'White' WHEN 2 THEN 'Black' WHEN 3 THEN 'AIAN' WHEN 4 THEN 'Asian'
+                WHEN 5 THEN 'NHPI' WHEN 6 THEN 'Multiracial' END AS Ethnicity,
+    CASE w.ORIGIN WHEN 1 THEN 'Not Hispanic' WHEN 2 THEN 'Hispanic' END AS Origin,
+    w.pops[i] AS Population
+  FROM wide w LEFT JOIN places p ON p.place_name = w.NAME,
+       range(1, len(w.pops) + 1) AS r(i)
+),
+cells AS (
+  SELECT StateID, Year, Age, Sex, Ethnicity, Origin, Population FROM race_cells
+  UNION ALL
+  SELECT StateID, Year, Age, Sex, 'Other', Origin, CAST(trunc(0.05 * sum(Population)) AS BIGINT)
+  FROM race_cells GROUP BY StateID, Year, Age, Sex, Origin
+)
+"""
+
+# The population of every observation by a plain range and wildcard join.
+ENRICHED_CTE = FACT_CTE + "," + CELLS_CTE + """,
+matched AS (
+  SELECT o.LogID, sum(c.Population) AS Population
+  FROM obs o JOIN cells c
+    ON c.StateID = o.LocationID AND c.Year BETWEEN o.YearStart AND o.YearEnd
+   AND ((o.AgeStart IS NULL AND o.AgeEnd IS NULL)
+        OR c.Age BETWEEN o.AgeStart AND (CASE WHEN o.AgeEnd = 'Infinity'::DOUBLE THEN 85 ELSE o.AgeEnd END))
+   AND (o.Sex = 'Both' OR o.Sex = c.Sex)
+   AND (o.Ethnicity = 'All' OR o.Ethnicity = c.Ethnicity)
+   AND (o.Origin = 'Both' OR o.Origin = c.Origin)
+  GROUP BY o.LogID
+),
+enriched AS (
+  SELECT f.*, CAST(m.Population AS BIGINT) AS Population FROM fact f LEFT JOIN matched m USING (LogID)
+),
+events AS (
+  SELECT e.*,
+    CASE
+      WHEN upper(DataValueTypeID) IN ('USD', 'MEDIAN', 'AGEADJMEAN', 'NMBR', 'MEAN') THEN DataValue
+      WHEN upper(DataValueTypeID) IN ('AGEADJPREV', 'CRDPREV', 'PRCT', 'PREV') AND DataValueUnit = '%'
+        THEN DataValue / 100 * Population
+      WHEN upper(DataValueTypeID) IN ('CRDRATE', 'AGEADJRATE') AND DataValueUnit = 'cases per 1,000'
+        THEN DataValue / 1000 * Population
+      WHEN upper(DataValueTypeID) IN ('CRDRATE', 'AGEADJRATE') AND DataValueUnit = 'cases per 10,000'
+        THEN DataValue / 10000 * Population
+      WHEN upper(DataValueTypeID) IN ('CRDRATE', 'AGEADJRATE', 'AVGANNCRDRATE', 'AVGANNAGEADJRATE')
+        AND DataValueUnit = 'cases per 100,000' THEN DataValue / 100000 * Population
+      WHEN upper(DataValueTypeID) IN ('CRDRATE', 'AGEADJRATE', 'AGESEXRACEADJRATE')
+        AND DataValueUnit = 'cases per 1,000,000' THEN DataValue / 1000000 * Population
+      WHEN upper(DataValueTypeID) = 'PERCAPALC' AND DataValueUnit = 'gallons' THEN DataValue * Population
+      ELSE DataValue END AS TotalEvents
+  FROM enriched e
+)
+"""
+
+ATTACH_POPULATION_SQL = "WITH " + ENRICHED_CTE + """
+SELECT LogID, YearStart, YearEnd, LocationID, QuestionID, DataValueTypeID, StratificationID, DataValueUnit,
+       DataValue, LowConfidenceLimit, HighConfidenceLimit, Population
+FROM enriched
+"""
+
+ESTIMATED_EVENTS_SQL = "WITH " + ENRICHED_CTE + """
+SELECT LogID, QuestionID, LocationID, YearStart, YearEnd, StratificationID, DataValueTypeID, DataValueUnit,
+       DataValue, Population, TotalEvents
+FROM events
+"""
+
+TOP_STATES_PER_YEAR_SQL = "WITH " + ENRICHED_CTE + """,
+per_state AS (
+  SELECT YearStart AS Year, LocationID, avg(TotalEvents) AS Affected
+  FROM events
+  WHERE QuestionID = 'ALC2_2' AND upper(DataValueTypeID) = 'CRDPREV' AND StratificationID = 'B_B_ALL'
+    AND YearStart = YearEnd AND TotalEvents IS NOT NULL
+  GROUP BY YearStart, LocationID
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Year ORDER BY round(Affected, 6) DESC, LocationID) AS Rank
+  FROM per_state
+),
+loc AS (SELECT LocationID, min(LocationDesc) AS LocationDesc FROM clean GROUP BY LocationID)
+SELECT CAST(Year AS INTEGER) AS Year, CAST(Rank AS INTEGER) AS Rank, r.LocationID, l.LocationDesc, Affected
+FROM ranked r LEFT JOIN loc l USING (LocationID)
+WHERE Rank <= 5
+"""
+
+COHORT_POPULATION_BY_YEAR_SQL = "WITH " + CELLS_CTE + """
+SELECT CAST(Year AS INTEGER) AS Year, CAST(sum(Population) AS BIGINT) AS Population
+FROM cells WHERE StateID = 'UI' AND Age BETWEEN 18 AND 85
+GROUP BY Year
+"""
+
+STATE_POPULATION_TOTALS_SQL = "WITH " + CELLS_CTE + """
+SELECT c.StateID, p.place_name AS State, CAST(c.Year AS INTEGER) AS Year, CAST(sum(c.Population) AS BIGINT) AS Population
+FROM cells c LEFT JOIN places p ON p.place_code = c.StateID
+GROUP BY c.StateID, p.place_name, c.Year
+"""
+
+DIAGNOSIS_GROUP_STATS_SQL = """
+SELECT state, year_diagnosed, disease, count(*) AS n_patients, avg(age) AS mean_age,
+       CAST(sum(age) AS BIGINT) AS sum_age
+FROM diagnoses GROUP BY state, year_diagnosed, disease
+"""
+
+STATE_TOTALS_CLEAN_SQL = r"""
+SELECT DISTINCT trim(State) AS State, Year,
+  CASE WHEN regexp_matches(replace(trim(Population), ',', ''), '^\d+(\.\d+)?$')
+       THEN CAST(round(CAST(replace(trim(Population), ',', '') AS DECIMAL(38, 10)) * 1000) AS BIGINT) END AS Population
+FROM state_totals
+"""
+
+LOCATION_DOMAIN_DIFFERENCE_SQL = """
+SELECT DISTINCT LocationDesc FROM indicator_feed
+WHERE LocationDesc IS NOT NULL
+  AND LocationDesc NOT IN (SELECT trim(State) FROM state_totals WHERE State IS NOT NULL)
+"""
+
+DISTINCT_UNIT_TYPE_PAIRS_SQL = "WITH " + CLEAN_FEED_CTE + """
+SELECT DataValueUnit, DataValueTypeID,
+       array_to_string(list_sort(list_distinct(list(DataValueType))), ' | ') AS types_seen,
+       count(*) AS n_rows
+FROM clean GROUP BY DataValueUnit, DataValueTypeID
+"""
+
+LATEST_YEAR_ROWS_SQL = "WITH " + CLEAN_FEED_CTE + """
+SELECT YearStart, YearEnd, LocationID, LocationDesc, Topic, QuestionID, DataValue, Latitude, Longitude,
+       StratificationID
+FROM clean WHERE YearStart = (SELECT max(YearStart) FROM clean)
+"""
+
+VALUE_COUNTS_SQL = """
+WITH long AS (
+  SELECT 'Topic' AS column_name, Topic AS value FROM indicator_feed
+  UNION ALL SELECT 'DataValueUnit', DataValueUnit FROM indicator_feed
+  UNION ALL SELECT 'DataValueTypeID', DataValueTypeID FROM indicator_feed
+  UNION ALL SELECT 'Stratification1', Stratification1 FROM indicator_feed
+  UNION ALL SELECT 'LocationAbbr', LocationAbbr FROM indicator_feed
+  UNION ALL SELECT 'DataSource', DataSource FROM indicator_feed
+),
+counts AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE "C") AS rank FROM counts
+)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, n FROM ranked WHERE rank <= 10
+"""
+
+MOVING_AVERAGE_7_SQL = """
+SELECT transaction_id, user_id, transaction_date, amount,
+       avg(CAST(amount AS DOUBLE)) OVER (PARTITION BY user_id ORDER BY transaction_date, transaction_id
+                                         ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM payments
+"""
+
+MOVING_MEDIAN_7_SQL = """
+SELECT transaction_id, user_id, transaction_date, amount,
+       median(CAST(amount AS DOUBLE)) OVER (PARTITION BY user_id ORDER BY transaction_date, transaction_id
+                                            ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_median
+FROM payments
+"""

@@ -1,0 +1,36 @@
+"""Spark queries against DuckDB SQL that states their results from the rules."""
+
+from __future__ import annotations
+
+import pytest
+
+from burdenkit.plans import enrich, indicator, payments, population, profiling, reports, sources
+from burdenkit.plans import reference_sql as ref
+from tests.conftest import assert_same_rows, duckdb_result
+
+CASES = [
+    ("indicator_clean", indicator.indicator_clean, ref.INDICATOR_CLEAN_SQL),
+    ("question_dimension", indicator.question_dimension, ref.QUESTION_DIMENSION_SQL),
+    ("attach_population", enrich.attach_population, ref.ATTACH_POPULATION_SQL),
+    ("estimated_events", enrich.estimated_events, ref.ESTIMATED_EVENTS_SQL),
+    ("top_states_per_year", reports.top_states_per_year, ref.TOP_STATES_PER_YEAR_SQL),
+    ("cohort_population_by_year", population.cohort_population_by_year, ref.COHORT_POPULATION_BY_YEAR_SQL),
+    ("state_population_totals", population.state_population_totals, ref.STATE_POPULATION_TOTALS_SQL),
+    ("diagnosis_group_stats", profiling.diagnosis_group_stats, ref.DIAGNOSIS_GROUP_STATS_SQL),
+    ("state_totals_clean", sources.state_totals_clean, ref.STATE_TOTALS_CLEAN_SQL),
+    ("location_domain_difference", sources.location_domain_difference, ref.LOCATION_DOMAIN_DIFFERENCE_SQL),
+    ("distinct_unit_type_pairs", indicator.distinct_unit_type_pairs, ref.DISTINCT_UNIT_TYPE_PAIRS_SQL),
+    ("latest_year_rows", indicator.latest_year_rows, ref.LATEST_YEAR_ROWS_SQL),
+    ("value_counts", profiling.value_counts, ref.VALUE_COUNTS_SQL),
+    ("moving_average_7", payments.moving_average_7, ref.MOVING_AVERAGE_7_SQL),
+    ("moving_median_7", payments.moving_median_7, ref.MOVING_MEDIAN_7_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_sql(spark, data_root, folder, name, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    actual = job(spark, data_dir).toPandas()
+    expected = duckdb_result(data_dir, sql)
+    assert_same_rows(actual, expected)
