@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from burdenkit.operators import features as feat
 from burdenkit.operators import importance as imp
+from burdenkit.operators import impute
 from burdenkit.operators.profile import columns_of_type
 from burdenkit.session import materialize
 from burdenkit.sources.tables import read_table
@@ -148,3 +149,21 @@ def compare_importances(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("rank").alias("perm_rank")), "feature", "left")
     return out.select("feature", "dt_importance", "dt_rank", "rf_importance", "rf_rank", "gbt_importance",
                       "gbt_rank", "lr_coefficient", "lr_rank", "perm_mean_drop", "perm_rank")
+
+
+def impute_predictors(df: DataFrame) -> dict:
+    """Predictor columns besides the doubles: three codes and indicators of four coded columns."""
+    extra = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("c_incm_typ", "loan_home_tag",
+                                                                         "loan_auto_tag")}
+    coded = ["c_edu_encoded", "c_hse_encoded", "c_occ_encoded", "c_seg_encoded"]
+    levels = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v"))
+                                           for c in coded]))).where(F.col("v").isNotNull()).distinct().collect()
+    for r in sorted(levels, key=lambda r: (r["c"], r["v"])):
+        extra[f"{r['c']}_{r['v']}"] = F.coalesce((F.col(r["c"]) == r["v"]).cast("double"), F.lit(0.0))
+    return extra
+
+
+def iterative_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remaining gaps of the filled bank features imputed by iterative regression."""
+    df = filled(bank(spark, data_dir))
+    return impute.iterative_impute(df, doubles(df), impute_predictors(df))
