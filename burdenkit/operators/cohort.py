@@ -76,8 +76,14 @@ def wildcard_rollup(cells: DataFrame, patterns: list[tuple[bool, bool, bool]] |
 
 
 def _age_matches(age: Column, start: Column, end: Column, top_age: int) -> Column:
+    """Age within [start, end], an end above the top age read as the top age.
+
+    Two NULL bounds match every age; a single NULL bound matches none (``least``
+    would skip the NULL, so the cap is written out).
+    """
     any_age = start.isNull() & end.isNull()
-    return any_age | ((age >= start) & (age <= F.least(end, F.lit(float(top_age)))))
+    capped = F.when(end > F.lit(float(top_age)), F.lit(float(top_age))).otherwise(end)
+    return any_age | F.coalesce((age >= start) & (age <= capped), F.lit(False))
 
 
 def cohort_populations(cohorts: DataFrame, cells: DataFrame | None = None, top_age: int = TOP_AGE,
