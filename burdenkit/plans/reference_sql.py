@@ -334,3 +334,321 @@ SELECT transaction_id, user_id, transaction_date, amount,
                                             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_median
 FROM payments
 """
+
+# Dimension labels of the indicator star.
+DIMS_CTE = """,
+qd AS (SELECT QuestionID, min(TopicID) AS TopicID, min(Question) AS Question,
+              arg_min(AgeStart, Question) AS AgeStart, arg_min(AgeEnd, Question) AS AgeEnd
+       FROM clean GROUP BY QuestionID),
+td AS (SELECT TopicID, min(Topic) AS Topic FROM clean GROUP BY TopicID),
+vd AS (SELECT DataValueTypeID, min(DataValueType) AS DataValueType FROM clean GROUP BY DataValueTypeID),
+ld AS (SELECT LocationID, min(LocationDesc) AS LocationDesc,
+              min(struct_pack(la := Latitude, lo := Longitude)) FILTER (WHERE Latitude IS NOT NULL) AS pt
+       FROM clean GROUP BY LocationID)
+"""
+
+LOCATION_DIMENSION_SQL = "WITH " + CLEAN_FEED_CTE + DIMS_CTE + """
+SELECT LocationID, LocationDesc, pt.la AS Latitude, pt.lo AS Longitude FROM ld
+"""
+
+STRATIFICATION_DIMENSION_SQL = "WITH " + FACT_CTE + """
+SELECT StratificationID, Sex, Ethnicity, Origin FROM sdim
+"""
+
+INDICATOR_STAR_BUILD_SQL = "WITH " + FACT_CTE + """
+SELECT LogID, YearStart, YearEnd, LocationID, QuestionID, DataValueTypeID, StratificationID, DataValueUnit,
+       DataValue, LowConfidenceLimit, HighConfidenceLimit
+FROM fact
+"""
+
+DISTINCT_COHORTS_SQL = "WITH " + FACT_CTE + """
+SELECT LocationID, YearStart, YearEnd, AgeStart, AgeEnd, Sex, Ethnicity, Origin, count(*) AS n_observations
+FROM obs GROUP BY ALL
+"""
+
+UNMATCHED_OBSERVATIONS_SQL = "WITH " + ENRICHED_CTE + """
+SELECT o.LogID, o.LocationID, o.YearStart, o.YearEnd, o.AgeStart, o.AgeEnd, o.Sex, o.Ethnicity, o.Origin
+FROM obs o JOIN enriched e USING (LogID) WHERE e.Population IS NULL
+"""
+
+DENORMALIZED_FACT_SQL = "WITH " + ENRICHED_CTE + DIMS_CTE + """
+SELECT e.LogID, e.YearStart, e.YearEnd, e.LocationID, ld.LocationDesc, ld.pt.la AS Latitude, ld.pt.lo AS Longitude,
+       e.QuestionID, qd.Question, qd.AgeStart, qd.AgeEnd, qd.TopicID, td.Topic, e.DataValueTypeID, vd.DataValueType,
+       e.StratificationID, sdim.Sex, sdim.Ethnicity, sdim.Origin, e.DataValueUnit, e.DataValue,
+       e.LowConfidenceLimit, e.HighConfidenceLimit, e.Population
+FROM enriched e LEFT JOIN ld USING (LocationID) LEFT JOIN qd USING (QuestionID) LEFT JOIN td ON td.TopicID = qd.TopicID
+     LEFT JOIN vd USING (DataValueTypeID) LEFT JOIN sdim USING (StratificationID)
+"""
+
+RATE_FROM_COUNTS_SQL = "WITH " + ENRICHED_CTE + """
+SELECT LogID, DataValue, Population,
+       CASE WHEN Population IS NULL OR Population = 0 THEN NULL ELSE DataValue / Population * 100000 END AS Rate
+FROM enriched WHERE upper(DataValueTypeID) = 'NMBR'
+"""
+
+# Estimated events of the population family, with dimension labels.
+FAMILY_CTE = ENRICHED_CTE + DIMS_CTE + """,
+fam AS (
+  SELECT ev.*, qd.TopicID, qd.Question, sdim.Sex, sdim.Ethnicity, sdim.Origin
+  FROM events ev LEFT JOIN qd USING (QuestionID) LEFT JOIN sdim USING (StratificationID)
+  WHERE upper(ev.DataValueTypeID) NOT IN ('PERCAPALC', 'MEDIAN', 'AGEADJMEAN', 'USD', 'MEAN')
+)
+"""
+
+TOPIC_BURDEN_SQL = "WITH " + FAMILY_CTE + """
+SELECT f.TopicID, td.Topic, avg(TotalEvents) AS AvgEvents, count(*) AS n_rows
+FROM fam f LEFT JOIN td USING (TopicID) GROUP BY f.TopicID, td.Topic
+"""
+
+QUESTION_STATE_BURDEN_SQL = "WITH " + FAMILY_CTE + """
+SELECT QuestionID, StratificationID, f.LocationID, any_value(TopicID) AS TopicID, any_value(Question) AS Question,
+       any_value(Sex) AS Sex, any_value(Ethnicity) AS Ethnicity, any_value(Origin) AS Origin,
+       any_value(ld.LocationDesc) AS LocationDesc, avg(TotalEvents) AS AvgEvents, count(*) AS n_rows
+FROM fam f LEFT JOIN ld USING (LocationID) GROUP BY QuestionID, StratificationID, f.LocationID
+"""
+
+BURDEN_BREAKDOWN_SQL = "WITH " + FAMILY_CTE + """
+SELECT 'Sex' AS dimension, Sex AS value, avg(TotalEvents) AS AvgEvents, sum(TotalEvents) AS SumEvents, count(*) AS n_rows
+FROM fam GROUP BY Sex
+UNION ALL SELECT 'Ethnicity', Ethnicity, avg(TotalEvents), sum(TotalEvents), count(*) FROM fam GROUP BY Ethnicity
+UNION ALL SELECT 'DataValueTypeID', DataValueTypeID, avg(TotalEvents), sum(TotalEvents), count(*) FROM fam GROUP BY DataValueTypeID
+UNION ALL SELECT 'LocationID', LocationID, avg(TotalEvents), sum(TotalEvents), count(*) FROM fam GROUP BY LocationID
+UNION ALL SELECT 'QuestionID', QuestionID, avg(TotalEvents), sum(TotalEvents), count(*) FROM fam GROUP BY QuestionID
+"""
+
+STRATUM_SHARE_SQL = "WITH " + FAMILY_CTE + """,
+g AS (SELECT LocationID, Sex AS by_value, avg(TotalEvents) AS AvgEvents FROM fam
+      WHERE Sex IN ('Male', 'Female') GROUP BY LocationID, Sex HAVING avg(TotalEvents) IS NOT NULL)
+SELECT LocationID, by_value, AvgEvents,
+       CASE WHEN sum(AvgEvents) OVER (PARTITION BY LocationID) = 0 THEN NULL
+            ELSE AvgEvents / sum(AvgEvents) OVER (PARTITION BY LocationID) END AS Share
+FROM g
+"""
+
+YEARLY_TREND_EXTREME_STATES_SQL = "WITH " + FAMILY_CTE + """,
+scores AS (SELECT LocationID, avg(TotalEvents) AS s FROM fam GROUP BY LocationID HAVING avg(TotalEvents) IS NOT NULL),
+chosen AS (
+  (SELECT 'top' AS grp, LocationID FROM scores ORDER BY round(s, 6) DESC, LocationID LIMIT 5)
+  UNION ALL
+  (SELECT 'bottom' AS grp, LocationID FROM scores ORDER BY round(s, 6) ASC, LocationID LIMIT 5)
+)
+SELECT c.grp, f.LocationID, f.StratificationID, f.YearStart AS Year, avg(f.TotalEvents) AS AvgEvents
+FROM fam f JOIN chosen c USING (LocationID)
+GROUP BY c.grp, f.LocationID, f.StratificationID, f.YearStart
+HAVING avg(f.TotalEvents) IS NOT NULL
+"""
+
+RANKED_STATE_REPORT_SQL = "WITH " + FAMILY_CTE + """,
+scores AS (SELECT TopicID, avg(TotalEvents) AS s FROM fam GROUP BY TopicID HAVING avg(TotalEvents) IS NOT NULL),
+topics AS (
+  (SELECT TopicID FROM scores ORDER BY round(s, 6) DESC, TopicID LIMIT 5)
+  UNION
+  (SELECT TopicID FROM scores ORDER BY round(s, 6) ASC, TopicID LIMIT 5)
+),
+groups AS (
+  SELECT QuestionID, StratificationID, LocationID, any_value(TopicID) AS TopicID, avg(TotalEvents) AS AvgEvents
+  FROM fam WHERE TopicID IN (SELECT TopicID FROM topics)
+  GROUP BY QuestionID, StratificationID, LocationID HAVING avg(TotalEvents) IS NOT NULL
+),
+ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY QuestionID, StratificationID ORDER BY round(AvgEvents, 6) DESC) AS RankHigh,
+            dense_rank() OVER (PARTITION BY QuestionID, StratificationID ORDER BY round(AvgEvents, 6) ASC) AS RankLow
+  FROM groups
+)
+SELECT r.TopicID, td.Topic, r.QuestionID, qd.Question, r.StratificationID, sdim.Sex, sdim.Ethnicity, sdim.Origin,
+       r.LocationID, ld.LocationDesc, r.AvgEvents, CAST(RankHigh AS INTEGER) AS RankHigh,
+       CAST(RankLow AS INTEGER) AS RankLow
+FROM ranked r LEFT JOIN td USING (TopicID) LEFT JOIN qd USING (QuestionID) LEFT JOIN sdim USING (StratificationID)
+     LEFT JOIN ld USING (LocationID)
+WHERE RankHigh <= 5 OR RankLow <= 5
+"""
+
+PAIRED_ALCOHOL_BURDEN_SQL = "WITH " + ENRICHED_CTE + """,
+alc AS (
+  SELECT *, upper(DataValueTypeID) AS t FROM events
+  WHERE StratificationID IN ('B_B_ALL', 'B_M_ALL', 'B_F_ALL', 'H_B_ALL', 'NH_B_BLACK', 'NH_B_MULTI',
+                             'NH_B_OTHER', 'NH_B_WHITE')
+),
+base AS (
+  SELECT *, CASE t WHEN 'AGEADJPREV' THEN 'AGEADJMEAN' WHEN 'CRDPREV' THEN 'MEAN' END AS pair
+  FROM alc WHERE QuestionID = 'ALC2_2' AND t IN ('AGEADJPREV', 'CRDPREV')
+),
+triples AS (
+  SELECT b.LocationID, b.StratificationID, b.YearStart, b.YearEnd, b.LogID, b.DataValue AS prev,
+         i.DataValue AS intensity, f.DataValue AS freq, b.TotalEvents AS people
+  FROM base b
+  JOIN alc i ON i.QuestionID = 'ALC4_0' AND i.t = b.pair AND i.LocationID = b.LocationID
+       AND i.StratificationID = b.StratificationID AND i.YearStart = b.YearStart AND i.YearEnd = b.YearEnd
+  JOIN alc f ON f.QuestionID = 'ALC3_0' AND f.t = b.pair AND f.LocationID = b.LocationID
+       AND f.StratificationID = b.StratificationID AND f.YearStart = b.YearStart AND f.YearEnd = b.YearEnd
+)
+SELECT LocationID, StratificationID, YearStart, YearEnd, max(LogID) AS LogID, avg(prev) AS AvgPrevalence,
+       avg(intensity) AS AvgIntensity, avg(freq) AS AvgFrequency, avg(people) AS AvgPeople,
+       avg(people * intensity) AS AvgDrinks, avg(people * freq) AS AvgEpisodes
+FROM triples GROUP BY LocationID, StratificationID, YearStart, YearEnd
+"""
+
+POPULATION_STAR_BUILD_SQL = "WITH " + CELLS_CTE + """
+SELECT StateID, CAST(Year AS INTEGER) AS Year, CAST(Age AS INTEGER) AS Age,
+       CASE Origin WHEN 'Hispanic' THEN 'H' ELSE 'NH' END || '_' || CASE Sex WHEN 'Male' THEN 'M' ELSE 'F' END
+         || '_' || upper(substr(Ethnicity, 1, 5)) AS StratificationID,
+       Sex, Ethnicity, Origin, CAST(Population AS BIGINT) AS Population
+FROM cells
+"""
+
+CONFORMED_STRATIFICATION_SQL = "WITH " + FACT_CTE + "," + CELLS_CTE + """
+SELECT DISTINCT * FROM (
+  SELECT StratificationID, Sex, Ethnicity, Origin FROM sdim
+  UNION ALL
+  SELECT CASE Origin WHEN 'Hispanic' THEN 'H' ELSE 'NH' END || '_' || CASE Sex WHEN 'Male' THEN 'M' ELSE 'F' END
+           || '_' || upper(substr(Ethnicity, 1, 5)), Sex, Ethnicity, Origin FROM cells
+)
+"""
+
+JOIN_ANNUAL_TOTALS_SQL = "WITH " + CLEAN_FEED_CTE + """,
+totals AS (""" + STATE_TOTALS_CLEAN_SQL + """)
+SELECT c.YearStart, c.YearEnd, c.LocationID, c.LocationDesc, c.QuestionID, c.DataValueTypeID, c.DataValueUnit,
+       c.DataValue, t.Population
+FROM clean c JOIN totals t ON t.State = c.LocationDesc AND t.Year = c.YearStart
+"""
+
+CORRECT_UNITS_IN_PLACE_SQL = """
+SELECT * REPLACE (CASE WHEN DataValueUnit IN ('per 100,000', 'per 100,000 residents') THEN 'cases per 100,000'
+                       ELSE DataValueUnit END AS DataValueUnit)
+FROM indicator_feed
+"""
+
+# Bank features in long form: every double column as (column_name, value).
+BANK_LONG_CTE = """
+bank_long AS (
+  UNPIVOT (SELECT c_id, c_age, prod_nos, casa_td_nos, casa_bal_avg_mth, casa_bal_max_yr, casa_bal_min_yr,
+                  dr_cr_ratio_yr, td_bal_avg, td_bal_max, asset_tot_val, prop_pur_price, ut_avg, ut_max, funds_nos,
+                  cc_out_bal_avg_mth, cc_txn_amt_max_mth, cc_txn_amt_min_mth, cc_txn_amt_avg_mth, cc_txn_amt_yr,
+                  cc_txn_nos_yr, cc_lmt FROM bank_customers)
+  ON COLUMNS(* EXCLUDE (c_id)) INTO NAME column_name VALUE value
+)
+"""
+
+DESCRIBE_NUMERIC_SQL = "WITH " + BANK_LONG_CTE + """
+SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM bank_long GROUP BY column_name
+"""
+
+BOX_STATS_SQL = "WITH " + BANK_LONG_CTE + """,
+q AS (SELECT column_name, quantile_cont(value, 0.05) AS p5, quantile_cont(value, 0.25) AS q1,
+             quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3, quantile_cont(value, 0.95) AS p95
+      FROM bank_long GROUP BY column_name)
+SELECT column_name, p5, q1, median, q3, p95, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence,
+       q3 + 1.5 * (q3 - q1) AS upper_fence
+FROM q
+"""
+
+IQR_OUTLIERS_SQL = "WITH " + BANK_LONG_CTE + """,
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+      FROM bank_long GROUP BY column_name),
+f AS (SELECT column_name, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT b.c_id, b.column_name, b.value, f.lower_fence, f.upper_fence
+FROM bank_long b JOIN f USING (column_name)
+WHERE b.value <= f.lower_fence OR b.value >= f.upper_fence
+"""
+
+COMPARE_COLUMNS_SQL = """
+WITH d AS (SELECT cc_txn_amt_avg_mth - cc_txn_amt_max_mth AS d FROM bank_customers)
+SELECT (SELECT count(*) FROM bank_customers) AS n_rows,
+       (SELECT count(*) FROM bank_customers WHERE cc_txn_amt_avg_mth > cc_txn_amt_max_mth) AS n_a_greater,
+       count(d) AS n, avg(d) AS mean, stddev_samp(d) AS std, min(d) AS min, quantile_cont(d, 0.25) AS p25,
+       quantile_cont(d, 0.5) AS p50, quantile_cont(d, 0.75) AS p75, max(d) AS max
+FROM d
+"""
+
+DUPLICATE_REPORT_SQL = """
+WITH copies AS (SELECT c_id, count(*) AS k FROM bank_customers GROUP BY ALL)
+SELECT c_id, CAST(sum(k) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows
+FROM (SELECT *, count(*) AS k FROM bank_customers GROUP BY ALL) GROUP BY c_id HAVING sum(k) >= 2
+"""
+
+VALIDATE_KEY_SQL = """
+SELECT 'bank_customers' AS table_name, CAST(c_id AS VARCHAR) AS key_value,
+       CASE WHEN c_id IS NULL THEN 'null' ELSE 'duplicate' END AS problem, count(*) AS n_rows
+FROM bank_customers GROUP BY c_id HAVING c_id IS NULL OR count(*) >= 2
+UNION ALL
+SELECT 'places', place_code, CASE WHEN place_code IS NULL THEN 'null' ELSE 'duplicate' END, count(*)
+FROM places GROUP BY place_code HAVING place_code IS NULL OR count(*) >= 2
+UNION ALL
+SELECT 'payments', CAST(transaction_id AS VARCHAR), CASE WHEN transaction_id IS NULL THEN 'null' ELSE 'duplicate' END,
+       count(*)
+FROM payments GROUP BY transaction_id HAVING transaction_id IS NULL OR count(*) >= 2
+"""
+
+DISTRIBUTION_STATS_SQL = """
+WITH x AS (SELECT user_id, CAST(amount AS DOUBLE) AS a FROM payments),
+f AS (SELECT user_id, a, count(*) AS c FROM x GROUP BY user_id, a),
+shape AS (SELECT user_id, arg_max(a, c * 1e12 - a) AS mode,
+                 -sum((c / sum(c) OVER (PARTITION BY user_id)) * log2(c / sum(c) OVER (PARTITION BY user_id))) AS ent0
+          FROM f GROUP BY user_id),
+ent AS (SELECT user_id, -sum(p * log2(p)) AS entropy
+        FROM (SELECT user_id, c / sum(c) OVER (PARTITION BY user_id) AS p FROM f) GROUP BY user_id),
+mo AS (SELECT user_id, arg_max(a, c * 1e12 - a) AS mode FROM f GROUP BY user_id),
+m AS (SELECT user_id, count(*) AS n, quantile_cont(a, 0.5) AS median, quantile_cont(a, 0.9) AS p90,
+             kurtosis_pop(a) AS g2, var_pop(a) AS v FROM x GROUP BY user_id)
+SELECT m.user_id, m.n, m.median, m.p90, mo.mode,
+       CASE WHEN m.n >= 4 AND m.v > 0 THEN ((m.n + 1) * m.g2 + 6) * (m.n - 1) / ((m.n - 2) * (m.n - 3)) END AS kurtosis,
+       ent.entropy
+FROM m JOIN mo USING (user_id) JOIN ent USING (user_id)
+"""
+
+FILL_MISSING_FEATURES_SQL = """
+SELECT c_id, c_age, prod_nos, coalesce(casa_td_nos, 0) AS casa_td_nos,
+       coalesce(casa_bal_avg_mth, 0) AS casa_bal_avg_mth, coalesce(casa_bal_max_yr, 0) AS casa_bal_max_yr,
+       coalesce(casa_bal_min_yr, 0) AS casa_bal_min_yr,
+       coalesce(dr_cr_ratio_yr, CASE c_seg_encoded WHEN 1 THEN 9000 WHEN 0 THEN 2247 END) AS dr_cr_ratio_yr,
+       coalesce(td_bal_avg, 0) AS td_bal_avg, coalesce(td_bal_max, 0) AS td_bal_max, asset_tot_val,
+       coalesce(prop_pur_price, CASE coalesce(loan_home_tag, 0) WHEN 1 THEN 120999 WHEN 0 THEN 0 END) AS prop_pur_price,
+       coalesce(ut_avg, 0) AS ut_avg, coalesce(ut_max, 0) AS ut_max, coalesce(funds_nos, 0) AS funds_nos,
+       coalesce(cc_out_bal_avg_mth, coalesce(cc_txn_amt_avg_mth, 0)) AS cc_out_bal_avg_mth,
+       coalesce(cc_txn_amt_max_mth, 0) AS cc_txn_amt_max_mth, coalesce(cc_txn_amt_min_mth, 0) AS cc_txn_amt_min_mth,
+       coalesce(cc_txn_amt_avg_mth, 0) AS cc_txn_amt_avg_mth, coalesce(cc_txn_amt_yr, 0) AS cc_txn_amt_yr,
+       coalesce(cc_txn_nos_yr, 0) AS cc_txn_nos_yr, coalesce(cc_lmt, 0) AS cc_lmt, c_edu_encoded, c_hse_encoded,
+       coalesce(c_pc, 0) AS c_pc, coalesce(c_incm_typ, 0) AS c_incm_typ, c_occ_encoded,
+       coalesce(loan_home_tag, 0) AS loan_home_tag, coalesce(loan_auto_tag, 0) AS loan_auto_tag, c_seg_encoded
+FROM bank_customers
+"""
+
+SHEET_FILE_SET_SQL = r"""
+SELECT source_file,
+       CASE WHEN rtrim(regexp_extract(source_file, '^([\p{L} ]*)', 1)) = '' THEN 'Unknown'
+            ELSE rtrim(regexp_extract(source_file, '^([\p{L} ]*)', 1)) END AS label,
+       CASE WHEN source_file LIKE '%\_pop\_by\_sex\_and\_age\_%' ESCAPE '\' THEN 'sex_and_age'
+            WHEN source_file LIKE '%\_pop\_by\_sex\_race\_ho\_%' ESCAPE '\' THEN 'sex_race_ho' END AS subject,
+       TRY_CAST(regexp_extract(source_file, '.*(\d{4})-(\d{4})', 1) AS INTEGER) AS YearStart,
+       TRY_CAST(regexp_extract(source_file, '.*(\d{4})-(\d{4})', 2) AS INTEGER) AS YearEnd,
+       count(*) AS n_rows
+FROM sheet_cells GROUP BY source_file
+"""
+
+_FEED_NAMES = [
+    "YearStart", "YearEnd", "LocationAbbr", "LocationDesc", "DataSource", "Topic", "Question", "Response",
+    "DataValueUnit", "DataValueType", "DataValue", "DataValueAlt", "DataValueFootnoteSymbol", "DatavalueFootnote",
+    "LowConfidenceLimit", "HighConfidenceLimit", "StratificationCategory1", "Stratification1",
+    "StratificationCategory2", "Stratification2", "StratificationCategory3", "Stratification3", "GeoLocation",
+    "ResponseID", "LocationID", "TopicID", "QuestionID", "DataValueTypeID", "StratificationCategoryID1",
+    "StratificationID1", "StratificationCategoryID2", "StratificationID2", "StratificationCategoryID3",
+    "StratificationID3",
+]
+_CLEAN_NAMES = [
+    "YearStart", "YearEnd", "LocationID", "LocationDesc", "TopicID", "Topic", "QuestionID", "Question",
+    "DataValueUnit", "DataValueTypeID", "DataValueType", "DataValue", "LowConfidenceLimit", "HighConfidenceLimit",
+    "Latitude", "Longitude", "AgeStart", "AgeEnd", "Sex", "Ethnicity", "Origin", "StratificationID",
+]
+
+
+def _profile_sql(stage: str, table: str, names: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{stage}' AS stage, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+        f"count(DISTINCT {c}) AS n_distinct FROM {table}" for c in names)
+
+
+CLEANING_QUALITY_REPORT_SQL = ("WITH " + CLEAN_FEED_CTE + "\n" + _profile_sql("raw", "indicator_feed", _FEED_NAMES)
+                               + "\nUNION ALL\n" + _profile_sql("clean", "clean", _CLEAN_NAMES))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from burdenkit.plans import enrich, indicator, payments, population, profiling, reports, sources
+from burdenkit.plans import (
+    enrich, features, indicator, payments, population, profiling, reports, sources, warehouse,
+)
 from burdenkit.plans import reference_sql as ref
 from tests.conftest import assert_same_rows, duckdb_result
 
@@ -24,6 +26,35 @@ CASES = [
     ("value_counts", profiling.value_counts, ref.VALUE_COUNTS_SQL),
     ("moving_average_7", payments.moving_average_7, ref.MOVING_AVERAGE_7_SQL),
     ("moving_median_7", payments.moving_median_7, ref.MOVING_MEDIAN_7_SQL),
+    ("location_dimension", indicator.location_dimension, ref.LOCATION_DIMENSION_SQL),
+    ("stratification_dimension", indicator.stratification_dimension, ref.STRATIFICATION_DIMENSION_SQL),
+    ("indicator_star_build", indicator.indicator_star_build, ref.INDICATOR_STAR_BUILD_SQL),
+    ("distinct_cohorts", indicator.distinct_cohorts, ref.DISTINCT_COHORTS_SQL),
+    ("unmatched_observations", enrich.unmatched_observations, ref.UNMATCHED_OBSERVATIONS_SQL),
+    ("denormalized_fact", enrich.denormalized_fact, ref.DENORMALIZED_FACT_SQL),
+    ("rate_from_counts", enrich.rate_from_counts, ref.RATE_FROM_COUNTS_SQL),
+    ("topic_burden", reports.topic_burden, ref.TOPIC_BURDEN_SQL),
+    ("question_state_burden", reports.question_state_burden, ref.QUESTION_STATE_BURDEN_SQL),
+    ("burden_breakdown", reports.burden_breakdown, ref.BURDEN_BREAKDOWN_SQL),
+    ("stratum_share", reports.stratum_share, ref.STRATUM_SHARE_SQL),
+    ("yearly_trend_extreme_states", reports.yearly_trend_extreme_states, ref.YEARLY_TREND_EXTREME_STATES_SQL),
+    ("ranked_state_report", reports.ranked_state_report, ref.RANKED_STATE_REPORT_SQL),
+    ("paired_alcohol_burden", reports.paired_alcohol_burden, ref.PAIRED_ALCOHOL_BURDEN_SQL),
+    ("population_star_build", population.population_star_build, ref.POPULATION_STAR_BUILD_SQL),
+    ("conformed_stratification", population.conformed_stratification, ref.CONFORMED_STRATIFICATION_SQL),
+    ("join_annual_totals", sources.join_annual_totals, ref.JOIN_ANNUAL_TOTALS_SQL),
+    ("weekly_refresh", warehouse.weekly_refresh, ref.ATTACH_POPULATION_SQL),
+    ("correct_units_in_place", warehouse.correct_units_in_place, ref.CORRECT_UNITS_IN_PLACE_SQL),
+    ("describe_numeric", profiling.describe_numeric, ref.DESCRIBE_NUMERIC_SQL),
+    ("box_stats", profiling.box_stats, ref.BOX_STATS_SQL),
+    ("iqr_outliers", profiling.iqr_outliers, ref.IQR_OUTLIERS_SQL),
+    ("compare_columns", profiling.compare_columns, ref.COMPARE_COLUMNS_SQL),
+    ("duplicate_report", profiling.duplicate_report, ref.DUPLICATE_REPORT_SQL),
+    ("validate_key", profiling.validate_key, ref.VALIDATE_KEY_SQL),
+    ("distribution_stats", payments.distribution_stats, ref.DISTRIBUTION_STATS_SQL),
+    ("fill_missing_features", features.fill_missing_features, ref.FILL_MISSING_FEATURES_SQL),
+    ("sheet_file_set", sources.sheet_file_set, ref.SHEET_FILE_SET_SQL),
+    ("cleaning_quality_report", profiling.cleaning_quality_report, ref.CLEANING_QUALITY_REPORT_SQL),
 ]
 
 
