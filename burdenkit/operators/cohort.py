@@ -27,6 +27,9 @@ from burdenkit.functions.codebooks import (
     WILDCARD_ORIGIN, WILDCARD_SEX,
 )
 
+# Every mix of keeping (True) or wildcarding sex, ethnicity and origin.
+ALL_PATTERNS: list[tuple[bool, bool, bool]] = list(product([True, False], repeat=3))
+
 COHORT_COLUMNS: list[str] = ["LocationID", "YearStart", "YearEnd", "AgeStart", "AgeEnd",
                              "Sex", "Ethnicity", "Origin"]
 
@@ -63,8 +66,7 @@ def wildcard_rollup(cells: DataFrame, patterns: list[tuple[bool, bool, bool]] |
     a map-side partial aggregation before the shuffle.
     """
     variants = []
-    for keep_sex, keep_eth, keep_org in (patterns if patterns is not None
-                                         else list(product([True, False], repeat=3))):
+    for keep_sex, keep_eth, keep_org in (patterns if patterns is not None else ALL_PATTERNS):
         variants.append(F.struct(
             (F.col("Sex") if keep_sex else F.lit(WILDCARD_SEX)).alias("Sex"),
             (F.col("Ethnicity") if keep_eth else F.lit(WILDCARD_ETHNICITY)).alias("Ethnicity"),
@@ -87,7 +89,7 @@ def _age_matches(age: Column, start: Column, end: Column, top_age: int) -> Colum
 
 
 def cohort_populations(cohorts: DataFrame, cells: DataFrame | None = None, top_age: int = TOP_AGE,
-                       rollup=None) -> DataFrame:
+                       rollup=None, patterns: list[tuple[bool, bool, bool]] | None = None) -> DataFrame:
     """Population per distinct cohort; cohorts without any matching cell are absent.
 
     ``rollup`` may supply the wildcard sums for a list of patterns (for example
@@ -96,9 +98,9 @@ def cohort_populations(cohorts: DataFrame, cells: DataFrame | None = None, top_a
     keys = cohorts.select(*COHORT_COLUMNS).distinct()
     years = (keys.where(F.col("YearStart") <= F.col("YearEnd"))
              .select("*", F.explode(F.sequence("YearStart", "YearEnd")).alias("Year")))
-    patterns = wildcard_patterns(keys)
-    if not patterns:
-        return keys.select(*COHORT_COLUMNS, F.lit(None).cast("bigint").alias("Population")).limit(0)
+    # All eight wildcard mixes are rolled up: the census side is small, while
+    # finding the mixes the cohorts use would cost an extra pass over the fact.
+    patterns = ALL_PATTERNS if patterns is None else patterns
     sums = rollup(patterns) if rollup is not None else wildcard_rollup(cells, patterns)
     rolled = sums.withColumnRenamed("Sex", "cSex") \
         .withColumnRenamed("Ethnicity", "cEthnicity").withColumnRenamed("Origin", "cOrigin")

@@ -40,8 +40,9 @@ def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_from(enriched: DataFrame) -> DataFrame:
     """Estimated events per observation from its value and population."""
+    key = ["LogID"] if "LogID" in enriched.columns else []
     return enriched.select(
-        "LogID", "QuestionID", "LocationID", "YearStart", "YearEnd", "StratificationID",
+        *key, "QuestionID", "LocationID", "YearStart", "YearEnd", "StratificationID",
         "DataValueTypeID", "DataValueUnit", "DataValue", "Population",
         total_events(F.col("DataValueTypeID"), F.col("DataValueUnit"), F.col("DataValue"),
                      F.col("Population")).alias("TotalEvents"))

@@ -16,7 +16,7 @@ from burdenkit.functions.codebooks import CENSUS_YEAR_COLUMNS
 from burdenkit.operators.census import population_cells, population_rollup
 from burdenkit.operators.clean import clean_indicators
 from burdenkit.operators.cohort import attach_population, observation_cohorts
-from burdenkit.operators.star import indicator_dimensions, indicator_fact
+from burdenkit.operators.star import FACT_VALUES, indicator_dimensions, indicator_fact
 from burdenkit.session import materialize
 from burdenkit.sources.tables import read_feed, read_table
 
@@ -45,6 +45,11 @@ class IndicatorStar:
     def fact(self) -> DataFrame:
         return indicator_fact(self.clean)
 
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """Fact rows without their numbers, for results that never show LogID."""
+        return self.clean.select(*FACT_VALUES)
+
 
 class CensusCells:
     """The long population fact built from the three census releases."""
@@ -70,10 +75,10 @@ class CensusCells:
         return population_rollup(self.releases, CENSUS_YEAR_COLUMNS, self.places, patterns)
 
 
-def enriched_fact(star: IndicatorStar, census: CensusCells) -> DataFrame:
-    """The fact with Population attached."""
-    return attach_population(star.fact, star.dims["question"], star.dims["stratification"],
-                             rollup=census.rollup)
+def enriched_fact(star: IndicatorStar, census: CensusCells, numbered: bool = True) -> DataFrame:
+    """The fact with Population attached (without LogID when ``numbered`` is False)."""
+    fact = star.fact if numbered else star.fact_rows
+    return attach_population(fact, star.dims["question"], star.dims["stratification"], rollup=census.rollup)
 
 
 def fact_with_cohorts(star: IndicatorStar, fact: DataFrame | None = None) -> DataFrame:

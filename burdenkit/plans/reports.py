@@ -21,10 +21,10 @@ from burdenkit.sources.store import write_csv
 class Events:
     """Estimated events with access to the indicator dimensions."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, numbered: bool = False):
         self.spark = spark
         self.star = IndicatorStar(spark, data_dir)
-        self.events = events_from(enriched_fact(self.star, CensusCells(spark, data_dir)))
+        self.events = events_from(enriched_fact(self.star, CensusCells(spark, data_dir), numbered))
 
     @property
     def dims(self) -> dict[str, DataFrame]:
@@ -83,7 +83,7 @@ def question_state_burden(spark: SparkSession, data_dir: str, family: str = "pop
 
 def paired_alcohol_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-drinking prevalence combined with its intensity and frequency."""
-    ev = Events(spark, data_dir).events.where(F.col("StratificationID").isin(*ALCOHOL_STRATA)) \
+    ev = Events(spark, data_dir, numbered=True).events.where(F.col("StratificationID").isin(*ALCOHOL_STRATA)) \
         .withColumn("_type", F.upper("DataValueTypeID"))
     keys = ["LocationID", "StratificationID", "YearStart", "YearEnd", "_pair"]
     pair_map = F.create_map(*[F.lit(x) for kv in ALCOHOL_TYPE_PAIRS.items() for x in kv])
