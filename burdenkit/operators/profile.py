@@ -161,15 +161,18 @@ def iqr_outliers(df: DataFrame, columns: list[str], key: str, strict: bool = Fal
 
 
 def compare_columns(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Count rows where a > b and describe a - b over rows where both are present."""
-    diff = df.select((F.col(a) - F.col(b)).cast("double").alias("d"))
+    """Count rows where a > b and describe a - b over rows where both are present.
+
+    The two counts are a one-row summary read on the driver and added as
+    literals, so no join of single-row frames is needed.
+    """
     counts = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                    F.count_if(F.coalesce(F.col(a) > F.col(b), F.lit(False))).alias("n_a_greater"))
-    described = describe_numeric(diff, ["d"]).drop("column_name")
-    # Both sides are single-row aggregates; a constant key joins them.
-    one = F.lit(1).alias("_one")
-    return counts.select("*", one).join(described.select("*", one), "_one", "left").select(
-        "n_rows", "n_a_greater", "n", "mean", "std", "min", "p25", "p50", "p75", "max")
+                    F.count_if(F.coalesce(F.col(a) > F.col(b), F.lit(False))).alias("n_a_greater")).first()
+    diff = df.select((F.col(a) - F.col(b)).cast("double").alias("d"))
+    described = describe_numeric(diff, ["d"])
+    return described.select(F.lit(counts["n_rows"]).cast("bigint").alias("n_rows"),
+                            F.lit(counts["n_a_greater"]).cast("bigint").alias("n_a_greater"),
+                            "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10, few: int = 10) -> DataFrame:
