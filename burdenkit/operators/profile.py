@@ -102,9 +102,18 @@ def value_counts(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column's text, in one pass."""
-    row = df.agg(*[F.approx_count_distinct(F.col(c).cast("string"), rsd).alias(c) for c in df.columns])
-    return unpivot(row, df.columns, value_type="bigint", value="approx_distinct")
+    """HyperLogLog++ distinct counts of every column's text, in one pass.
+
+    Columns are unpivoted to (column_name, text) and one sketch per column is
+    kept by a grouped aggregation, so the aggregation buffer holds one sketch
+    rather than one per column.
+    """
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])))
+    counts = long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"))
 
 
 def null_and_distinct_profile(df: DataFrame, stage: str) -> DataFrame:
