@@ -1,0 +1,75 @@
+"""Generic column shaping: pruning, renaming, casting, completeness, slicing."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from burdenkit.functions.codebooks import CENSUS_ORIGIN, CENSUS_RACE, CENSUS_SEX, OTHER_ETHNICITY
+
+
+def prune_columns(df: DataFrame, drop: list[str] | None = None, kinds: tuple | None = None) -> DataFrame:
+    """Drop listed columns, or keep only columns whose type is one of ``kinds``."""
+    if kinds is not None:
+        return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, kinds)])
+    return df.drop(*(drop or []))
+
+
+def standardize_names(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Lower-case names, replace runs of spaces with '_', then apply a rename map."""
+    renamed = {c: re.sub(r"\s+", "_", c.strip().lower()) for c in df.columns}
+    renamed = {c: (mapping or {}).get(n, n) for c, n in renamed.items()}
+    return df.withColumnsRenamed(renamed)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns by a type map; values that do not parse become NULL."""
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
+def drop_incomplete(df: DataFrame, required: list[str] | None = None,
+                    min_non_null: int | None = None) -> DataFrame:
+    """Require non-NULL values in ``required``, or at least ``min_non_null`` non-NULL cells."""
+    if min_non_null is not None:
+        return df.na.drop(thresh=min_non_null)
+    return df.na.drop(subset=required or df.columns)
+
+
+def slice_rows(df: DataFrame, condition: Column | str) -> DataFrame:
+    """Rows meeting a condition (equality, IN, BETWEEN, IS NULL, AND, OR)."""
+    return df.where(condition)
+
+
+def count_to_rate(df: DataFrame, count: str, population: str, per: float = 100_000.0,
+                  name: str = "Rate") -> DataFrame:
+    """count / population x per; NULL when the population is NULL or 0."""
+    return df.withColumn(name, F.try_divide(F.col(count), F.nullif(F.col(population), F.lit(0))) * F.lit(per))
+
+
+def strata_grid(spark: SparkSession) -> DataFrame:
+    """Every census sex, ethnicity and origin combination, with wildcards.
+
+    The domains are codebook constants, so the grid is built from them directly
+    (3 x 8 x 3 rows) rather than by joining tables.
+    """
+    sexes = ["Both", *CENSUS_SEX.values()]
+    ethnicities = ["All", *CENSUS_RACE.values(), OTHER_ETHNICITY]
+    origins = ["Both", *CENSUS_ORIGIN.values()]
+    rows = [(s, e, o) for s in sexes for e in ethnicities for o in origins]
+    return spark.createDataFrame(rows, T.StructType([T.StructField(n, T.StringType())
+                                                     for n in ("Sex", "Ethnicity", "Origin")]))
+
+
+def sort_limit(df: DataFrame, order: list[Column | str], n: int | None = None) -> DataFrame:
+    """Rows sorted on several keys, optionally the first ``n`` (a distributed top-n)."""
+    out = df.orderBy(*order)
+    return out.limit(n) if n is not None else out
+
+
+def sample_fraction(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """A repeatable Bernoulli sample: rows whose seeded content hash falls under ``fraction``."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(1_000_000))
+    return df.where(bucket < F.lit(int(fraction * 1_000_000)))

@@ -29,3 +29,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_feed(spark: SparkSession, data_dir: str, name: str = "indicator_feed") -> DataFrame:
     """Read the indicator feed with its declared schema (no inference pass)."""
     return spark.read.schema(feed_schema()).parquet(table_path(data_dir, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A headered CSV scan; with a schema no inference pass is made."""
+    reader = spark.read.option("header", True)
+    return (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
+
+
+def read_file_set(spark: SparkSession, folder: str, pattern: str, exclude: str | None = None,
+                  file_format: str = "csv", schema: T.StructType | None = None) -> DataFrame:
+    """All files of a folder matching ``pattern`` in one scan, labelled by file name.
+
+    ``label`` is the leading run of letters and spaces of the file name
+    ('Unknown' when empty); ``source_file`` is the name itself.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format(file_format).option("pathGlobFilter", pattern)
+    if file_format == "csv":
+        reader = reader.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(folder).withColumn("source_file", F.url_decode(F.col("_metadata.file_name")))
+    if exclude:
+        df = df.where(~F.col("source_file").rlike(exclude))
+    lead = F.rtrim(F.regexp_extract("source_file", r"^([\p{L} ]*)", 1))
+    return df.withColumn("label", F.when(lead == "", F.lit("Unknown")).otherwise(lead))
+
+
+def read_parquet_union(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Several Parquet datasets read as one, columns matched by name."""
+    return spark.read.option("mergeSchema", True).parquet(*paths)
