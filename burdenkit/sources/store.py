@@ -16,8 +16,13 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
 
 
 def write_by_period(df: DataFrame, path: str, period: str = "Year") -> str:
-    """Write a fact partitioned by period, replacing only the periods written."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write a fact partitioned by period, replacing only the periods written.
+
+    The rebalance hint groups rows of a period into few tasks, so each period
+    gets a few well-sized files instead of one per task; adaptive execution
+    splits a period that is too large and merges small ones.
+    """
+    (df.hint("rebalance", period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(period).parquet(path))
     return path
 
