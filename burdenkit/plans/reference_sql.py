@@ -652,3 +652,16 @@ def _profile_sql(stage: str, table: str, names: list[str]) -> str:
 
 CLEANING_QUALITY_REPORT_SQL = ("WITH " + CLEAN_FEED_CTE + "\n" + _profile_sql("raw", "indicator_feed", _FEED_NAMES)
                                + "\nUNION ALL\n" + _profile_sql("clean", "clean", _CLEAN_NAMES))
+
+BURDEN_BY_REGION_SQL = "WITH " + FAMILY_CTE + """
+SELECT p.region, CAST(f.YearStart AS INTEGER) AS Year, avg(TotalEvents) AS AvgEvents, sum(TotalEvents) AS SumEvents,
+       count(*) AS n_rows, count(DISTINCT f.LocationID) AS n_states
+FROM fam f LEFT JOIN places p ON p.place_code = f.LocationID
+GROUP BY p.region, f.YearStart
+"""
+
+POPULATION_COVERAGE_SQL = "WITH " + ENRICHED_CTE + """
+SELECT QuestionID, count(*) AS n_rows, count(Population) AS n_with_population,
+       count(Population) / count(*) AS share_with_population
+FROM enriched GROUP BY QuestionID
+"""

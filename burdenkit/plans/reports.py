@@ -182,3 +182,29 @@ def ranked_state_report(spark: SparkSession, data_dir: str, family: str = "popul
     report = materialize(report, "ranked_state_report")
     write_csv(report, export_dir or run_folder(spark, "ranked_state_report"))
     return report
+
+
+def burden_by_region(spark: SparkSession, data_dir: str, family: str = "population") -> DataFrame:
+    """Mean and total estimated events per census region and start year.
+
+    Regions come from the gazetteer (``places.region``); observations of places
+    without a region form their own NULL group.
+    """
+    from burdenkit.sources.tables import read_table
+
+    ev = Events(spark, data_dir)
+    regions = read_table(spark, data_dir, "places").select(F.col("place_code").alias("LocationID"),
+                                                           F.col("region").alias("region"))
+    rows = ev.family(family).join(regions, "LocationID", "left")
+    return rows.groupBy("region", F.col("YearStart").alias("Year")).agg(
+        _avg_events(), F.sum("TotalEvents").alias("SumEvents"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("LocationID").alias("n_states"))
+
+
+def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question: observations, how many received a population, and the share."""
+    ev = Events(spark, data_dir)
+    return ev.events.groupBy("QuestionID").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("Population").alias("n_with_population")).select(
+        "QuestionID", "n_rows", "n_with_population",
+        (F.col("n_with_population") / F.col("n_rows")).alias("share_with_population"))

@@ -55,6 +55,8 @@ CASES = [
     ("fill_missing_features", features.fill_missing_features, ref.FILL_MISSING_FEATURES_SQL),
     ("sheet_file_set", sources.sheet_file_set, ref.SHEET_FILE_SET_SQL),
     ("cleaning_quality_report", profiling.cleaning_quality_report, ref.CLEANING_QUALITY_REPORT_SQL),
+    ("burden_by_region", reports.burden_by_region, ref.BURDEN_BY_REGION_SQL),
+    ("population_coverage", reports.population_coverage, ref.POPULATION_COVERAGE_SQL),
 ]
 
 
