@@ -24,9 +24,21 @@ def clean_stream(stream: DataFrame) -> DataFrame:
     return derive_columns(kept, per_row=True).select(*CLEAN_COLUMNS)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_clean_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the streaming clean from ``landing_dir`` into ``output_dir``."""
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       state_store: str | None = ROCKSDB_PROVIDER):
+    """Start the streaming clean from ``landing_dir`` into ``output_dir``.
+
+    The deduplication state holds every distinct kept row seen so far, so by
+    default it lives in the RocksDB state store (on local disk, backed up to
+    the checkpoint) rather than in executor memory. The provider is recorded
+    in the checkpoint; restarts must use the same one.
+    """
+    if state_store:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     reader = spark.readStream.schema(feed_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
