@@ -150,3 +150,15 @@ def test_census_subtotals_clean_and_detected(spark, data_root):
     assert {r["column_name"] for r in bad} == {"POPESTIMATE2021"}
     diffs = {(r["SEX"], r["ORIGIN"]): r["actual"] - r["expected"] for r in bad}
     assert diffs == {(0, 1): 7, (0, 0): -7}
+
+
+@pytest.mark.parametrize("folder", SMALL)
+def test_detail_sums_equal_attached_population(spark, data_root, folder):
+    from burdenkit.plans import enrich
+
+    d = f"{data_root}/{folder}"
+    detail = enrich.population_detail(spark, d).groupBy("LogID").agg(F.sum("Population").alias("s"))
+    attached = enrich.attach_population(spark, d).select("LogID", "Population")
+    joined = attached.join(detail, "LogID", "full")
+    bad = joined.where(~F.col("s").eqNullSafe(F.col("Population")))
+    assert bad.count() == 0
