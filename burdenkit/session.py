@@ -49,6 +49,9 @@ def shared_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
+    if current is None and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                           "a machine-local folder is not visible to every executor")
     key = id(sc)
     if key not in _FALLBACK_ROOT:
         root = tempfile.mkdtemp(prefix="burdenkit-")
