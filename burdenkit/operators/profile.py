@@ -251,11 +251,16 @@ def validate_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
                       F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
+def type_name(data_type: T.DataType) -> str:
+    """A column type as SQL names it; a timestamp without time zone is 'timestamp'."""
+    return "timestamp" if isinstance(data_type, T.TimestampNTZType) else data_type.simpleString()
+
+
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, column count and typed column list of each table, in one job."""
     parts = []
     for name, df in tables.items():
-        cols = ", ".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
+        cols = ", ".join(f"{f.name}:{type_name(f.dataType)}" for f in df.schema.fields)
         parts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint").alias("n_rows"),
             F.lit(len(df.columns)).cast("int").alias("n_columns"), F.lit(cols).alias("columns")))

@@ -205,3 +205,9 @@ def test_histogram_and_approx_quantiles(spark, data_root, folder):
             value = approx.loc[c, name]
             ranks = np.nonzero(x == value)[0]
             assert len(ranks) and min(abs(ranks - p * len(x))) <= 0.01 * len(x) + 1
+
+
+def test_inventory_type_names(spark, data_root):
+    inv = {r["table_name"]: r["columns"] for r in profiling.table_inventory(spark, f"{data_root}/sf0.001").collect()}
+    assert "modificationTime:timestamp," in inv["feed_archives"]
+    assert inv["sheet_cells"] == "source_file:string, row_idx:int, cells:array<string>"
