@@ -77,10 +77,14 @@ def _parse_partition(batches):
 
 
 def parse_archives(listing: DataFrame, suffix: str = ".zip") -> DataFrame:
-    """Every line of every archive with a status: 'ok', a reason, or 'damaged_archive'."""
+    """Every line of every archive with a status: 'ok', a reason, or 'damaged_archive'.
+
+    A listing stored as a small table sits in few partitions although each row
+    carries a whole archive, so archives are first spread over tasks by path.
+    """
     ship_package(listing.sparkSession)
     zips = listing.where(F.col("path").endswith(suffix)).select("path", "content")
-    return zips.mapInPandas(_parse_partition, PARSED_SCHEMA)
+    return zips.repartition(F.col("path")).mapInPandas(_parse_partition, PARSED_SCHEMA)
 
 
 def typed_feed_rows(parsed: DataFrame) -> DataFrame:
