@@ -1,5 +1,5 @@
 """Feature screening on a modelling table: imputation, correlation, WoE/IV,
-t tests, splitting and scaling. Only per-feature summaries reach the driver."""
+t tests, splitting and scaling. Only per-feature summaries reach the Spark driver."""
 
 from __future__ import annotations
 

@@ -172,7 +172,7 @@ def iqr_outliers(df: DataFrame, columns: list[str], key: str, strict: bool = Fal
 def compare_columns(df: DataFrame, a: str, b: str) -> DataFrame:
     """Count rows where a > b and describe a - b over rows where both are present.
 
-    The two counts are a one-row summary read on the driver and added as
+    The two counts are a one-row summary read on the Spark driver and added as
     literals, so no join of single-row frames is needed.
     """
     counts = df.agg(F.count(F.lit(1)).alias("n_rows"),

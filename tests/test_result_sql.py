@@ -7,7 +7,7 @@ import pytest
 from burdenkit.plans import (
     enrich, features, indicator, payments, population, profiling, reports, sources, warehouse,
 )
-from burdenkit.plans import reference_sql as ref
+from burdenkit.plans import result_sql as ref
 from tests.conftest import assert_same_rows, duckdb_result
 
 CASES = [
