@@ -13,6 +13,7 @@ from burdenkit.operators.shaping import (
 from burdenkit.sources.tables import read_file_set, read_parquet_union
 from burdenkit.sources.workbooks import index_rows, read_workbooks
 
+# A tiny workbook sheet and its shared strings, made up for the test.
 SHEET = """<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
 <row r="1"><c r="A1" t="s"><v>0</v></c></row>
 <row r="3"><c r="A3" t="s"><v>1</v></c><c r="C3"><v>1234</v></c></row>
@@ -39,6 +40,7 @@ def test_read_workbooks(spark, tmp_path):
 def test_read_file_set_labels(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
+    # File names and contents made up for the test.
     for name in ["Norvale totals.csv", "2020 report.csv", "skip_me.csv", "notes.txt"]:
         (folder / name).write_text("a,b\n1,2\n")
     df = read_file_set(spark, str(folder), "*.csv", exclude="^skip")
@@ -54,6 +56,7 @@ def test_read_parquet_union(spark, tmp_path):
 
 
 def test_column_helpers(spark):
+    # Values made up for the test.
     df = spark.createDataFrame([("1.4", None, 2735.0, 1500000), ("no", "x", 5.0, 0), ("", "y", None, None)],
                                "`Data Value` string, `Other Col` string, n double, pop bigint")
     named = standardize_names(df, {"data_value": "value"})

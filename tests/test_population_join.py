@@ -15,6 +15,7 @@ RACES = ["White", "Black", "AIAN", "Asian", "NHPI", "Multiracial"]
 
 @pytest.fixture(scope="module")
 def cells(spark):
+    """One made-up state with 100 people in every cell and 30 in every Other cell."""
     rows = []
     for year in (2010, 2011):
         for age in range(86):
@@ -27,6 +28,7 @@ def cells(spark):
                                        "Origin string, Population bigint")
 
 
+# Made-up observations: (LogID, years, ages, strata, expected population).
 OBSERVATIONS = [
     (1, 2010, 2010, None, None, "Both", "All", "Both", 216720),
     (2, 2010, 2011, None, None, "Both", "All", "Both", 433440),
