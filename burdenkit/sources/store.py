@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Overwrite one Parquet dataset per named table; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+def write_tables(tables: dict[str, DataFrame], out_dir: str, concurrent: bool = True) -> dict[str, str]:
+    """Overwrite one Parquet dataset per named table; returns their paths.
+
+    The writes are independent jobs, so they are submitted together from
+    several threads and Spark runs their tasks side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+
+    if concurrent and len(tables) > 1:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(write, tables))
+    else:
+        for name in tables:
+            write(name)
     return paths
 
 
