@@ -665,3 +665,93 @@ SELECT QuestionID, count(*) AS n_rows, count(Population) AS n_with_population,
        count(Population) / count(*) AS share_with_population
 FROM enriched GROUP BY QuestionID
 """
+
+# The 21 double features of the bank table, in table order.
+_BANK_DOUBLES = [
+    "c_age", "prod_nos", "casa_td_nos", "casa_bal_avg_mth", "casa_bal_max_yr", "casa_bal_min_yr",
+    "dr_cr_ratio_yr", "td_bal_avg", "td_bal_max", "asset_tot_val", "prop_pur_price", "ut_avg", "ut_max",
+    "funds_nos", "cc_out_bal_avg_mth", "cc_txn_amt_max_mth", "cc_txn_amt_min_mth", "cc_txn_amt_avg_mth",
+    "cc_txn_amt_yr", "cc_txn_nos_yr", "cc_lmt",
+]
+_BANK_CODES = ["c_edu_encoded", "c_hse_encoded", "c_pc", "c_incm_typ", "c_occ_encoded", "loan_home_tag",
+               "loan_auto_tag"]
+
+
+def _pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {both}) AS n, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+            f"AND var_pop({a}) FILTER (WHERE {both}) > 1e-12 * avg({a} * {a}) FILTER (WHERE {both}) "
+            f"AND var_pop({b}) FILTER (WHERE {both}) > 1e-12 * avg({b} * {b}) FILTER (WHERE {both}) "
+            f"THEN corr({a}, {b}) FILTER (WHERE {both}) END AS corr FROM bank_customers")
+
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    _pair_sql(a, b) for i, a in enumerate(_BANK_DOUBLES) for b in _BANK_DOUBLES[i + 1:])
+
+CORRELATED_PAIRS_SQL = "WITH m AS (" + CORRELATION_MATRIX_SQL + """),
+top AS (SELECT max(round(corr, 9)) AS mx FROM m)
+SELECT col_a, col_b, corr,
+       CASE WHEN abs(corr) > 0.9 THEN 'above_0.9' WHEN abs(corr) > 0.8 THEN 'above_0.8' END AS band,
+       coalesce(round(corr, 9) = (SELECT mx FROM top), false) AS is_max
+FROM m WHERE abs(corr) > 0.8 OR round(corr, 9) = (SELECT mx FROM top)
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(c_age AS DOUBLE) AS x FROM bank_customers WHERE c_age IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS total, count(DISTINCT x) AS k FROM v),
+wide AS (
+  SELECT b.bin, s.lo + (b.bin - 1) * (s.hi - s.lo) / 10 AS lower, s.lo + b.bin * (s.hi - s.lo) / 10 AS upper,
+         (SELECT count(*) FROM v WHERE least(floor((v.x - s.lo) / ((s.hi - s.lo) / 10)) + 1, 10) = b.bin) AS n,
+         s.total, (s.hi - s.lo) / 10 AS w
+  FROM s, range(1, 11) AS b(bin) WHERE s.k > 10
+),
+few AS (
+  SELECT row_number() OVER (ORDER BY x) AS bin, x AS lower, x AS upper, count(*) AS n
+  FROM v, s WHERE s.k <= 10 GROUP BY x
+)
+SELECT CAST(bin AS INTEGER) AS bin, lower, upper, n, n / (total * w) AS density FROM wide
+UNION ALL
+SELECT CAST(bin AS INTEGER), lower, upper, n, n / (SELECT total FROM s) FROM few
+"""
+
+
+def _null_pattern_sql(columns: list[str]) -> str:
+    nulls = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in columns)
+    parts = [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+             f"count(*) FILTER (WHERE {c} IS NULL AND k = 1) AS n_only_null, "
+             f"count(*) FILTER (WHERE {c} IS NULL AND k > 1) AS n_block_null FROM flagged" for c in columns]
+    return f"WITH flagged AS (SELECT *, {nulls} AS k FROM bank_customers)\n" + "\nUNION ALL\n".join(parts)
+
+
+NULL_PATTERNS_SQL = _null_pattern_sql(_BANK_DOUBLES + _BANK_CODES)
+
+_RELEASE_COUNTS = {
+    "census_2000s": ["CENSUS2000POP", "ESTIMATESBASE2000"] + [f"POPESTIMATE7{y}" for y in range(2000, 2011)]
+                    + ["POPESTIMATE42010"],
+    "census_2010s": ["CENSUS2010POP", "ESTIMATESBASE2010"] + [f"POPESTIMATE{y}" for y in range(2010, 2020)],
+    "census_2020s": ["ESTIMATESBASE2020"] + [f"POPESTIMATE{y}" for y in range(2020, 2025)],
+}
+
+
+def _subtotal_branch(release: str, column: str, code: str, other: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT '{release}' AS release, '{column}' AS column_name, t.STATE, t.SEX, t.ORIGIN, t.RACE, t.AGE,
+         CASE WHEN count(p.{code}) FILTER (WHERE p.{code} = 1) > 0 AND count(p.{code}) FILTER (WHERE p.{code} = 2) > 0
+              THEN CAST(sum(p.{column}) AS BIGINT) END AS expected,
+         CAST(any_value(t.{column}) AS BIGINT) AS actual
+  FROM {release} t LEFT JOIN {release} p ON p.STATE = t.STATE AND p.{other} = t.{other} AND p.RACE = t.RACE
+       AND p.AGE = t.AGE AND p.{code} IN (1, 2)
+  WHERE t.{code} = 0
+  GROUP BY t.STATE, t.SEX, t.ORIGIN, t.RACE, t.AGE
+) WHERE expected IS DISTINCT FROM actual"""
+
+
+def _subtotal_sql(release: str, column: str) -> str:
+    return (_subtotal_branch(release, column, "SEX", "ORIGIN") + "\nUNION ALL\n"
+            + _subtotal_branch(release, column, "ORIGIN", "SEX"))
+
+
+CENSUS_SUBTOTAL_CHECK_SQL = "\nUNION ALL\n".join(
+    _subtotal_sql(r, c) for r, cols in _RELEASE_COUNTS.items() for c in cols)

@@ -57,6 +57,11 @@ CASES = [
     ("cleaning_quality_report", profiling.cleaning_quality_report, ref.CLEANING_QUALITY_REPORT_SQL),
     ("burden_by_region", reports.burden_by_region, ref.BURDEN_BY_REGION_SQL),
     ("population_coverage", reports.population_coverage, ref.POPULATION_COVERAGE_SQL),
+    ("correlation_matrix", features.correlation_matrix, ref.CORRELATION_MATRIX_SQL),
+    ("correlated_pairs", features.correlated_pairs, ref.CORRELATED_PAIRS_SQL),
+    ("histogram", profiling.histogram, ref.HISTOGRAM_SQL),
+    ("null_patterns", profiling.null_patterns, ref.NULL_PATTERNS_SQL),
+    ("census_subtotal_check", population.census_subtotal_check, ref.CENSUS_SUBTOTAL_CHECK_SQL),
 ]
 
 
