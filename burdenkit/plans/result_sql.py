@@ -755,3 +755,25 @@ def _subtotal_sql(release: str, column: str) -> str:
 
 CENSUS_SUBTOTAL_CHECK_SQL = "\nUNION ALL\n".join(
     _subtotal_sql(r, c) for r, cols in _RELEASE_COUNTS.items() for c in cols)
+
+WAREHOUSE_LOAD_SQL = "WITH " + FACT_CTE + "," + CELLS_CTE + """,
+pop_strata AS (
+  SELECT DISTINCT CASE Origin WHEN 'Hispanic' THEN 'H' ELSE 'NH' END || '_' || CASE Sex WHEN 'Male' THEN 'M' ELSE 'F' END
+           || '_' || upper(substr(Ethnicity, 1, 5)) AS StratificationID, Sex, Ethnicity, Origin
+  FROM cells
+),
+states AS (
+  SELECT DISTINCT NAME FROM (SELECT NAME FROM census_2000s UNION ALL SELECT NAME FROM census_2010s
+                             UNION ALL SELECT NAME FROM census_2020s)
+)
+SELECT 'Indicator' AS table_name, count(*) AS row_count FROM fact
+UNION ALL SELECT 'IndicatorLocation', count(DISTINCT LocationID) FROM clean
+UNION ALL SELECT 'Question', count(DISTINCT QuestionID) FROM clean
+UNION ALL SELECT 'Topic', count(DISTINCT TopicID) FROM clean
+UNION ALL SELECT 'DataValueType', count(DISTINCT DataValueTypeID) FROM clean
+UNION ALL SELECT 'IndicatorStratification', count(*) FROM sdim
+UNION ALL SELECT 'Population', count(*) FROM cells
+UNION ALL SELECT 'PopulationState', count(*) FROM states
+UNION ALL SELECT 'PopulationStratification', count(*) FROM pop_strata
+UNION ALL SELECT 'Stratification', count(*) FROM (SELECT * FROM sdim UNION SELECT * FROM pop_strata)
+"""

@@ -62,6 +62,7 @@ CASES = [
     ("histogram", profiling.histogram, ref.HISTOGRAM_SQL),
     ("null_patterns", profiling.null_patterns, ref.NULL_PATTERNS_SQL),
     ("census_subtotal_check", population.census_subtotal_check, ref.CENSUS_SUBTOTAL_CHECK_SQL),
+    ("warehouse_load", warehouse.warehouse_load, ref.WAREHOUSE_LOAD_SQL),
 ]
 
 
