@@ -46,18 +46,6 @@ def distinct_cohorts(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*COHORT_COLUMNS).agg(F.count(F.lit(1)).alias("n_observations"))
 
 
-def wildcard_patterns(cohorts: DataFrame) -> list[tuple[bool, bool, bool]]:
-    """Which of sex, ethnicity and origin the cohorts fix (True) or leave open.
-
-    At most eight patterns exist, so the distinct list is a tiny summary.
-    """
-    rows = cohorts.where(F.col("Sex").isNotNull() & F.col("Ethnicity").isNotNull()
-                         & F.col("Origin").isNotNull()).select(
-        (F.col("Sex") != WILDCARD_SEX).alias("s"), (F.col("Ethnicity") != WILDCARD_ETHNICITY).alias("e"),
-        (F.col("Origin") != WILDCARD_ORIGIN).alias("o")).distinct().collect()
-    return [(r["s"], r["e"], r["o"]) for r in rows]
-
-
 def wildcard_rollup(cells: DataFrame, patterns: list[tuple[bool, bool, bool]] | None = None) -> DataFrame:
     """Cells summed for mixes of real values and wildcards, per state, year and age.
 

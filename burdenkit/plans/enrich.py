@@ -12,7 +12,7 @@ from burdenkit.operators.star import FACT_COLUMNS, with_dimension_labels
 from burdenkit.operators.update import update_from
 from burdenkit.plans.models import CensusCells, IndicatorStar, enriched_fact, fact_with_cohorts
 from burdenkit.session import run_folder
-from burdenkit.sources.store import publish_version, write_tables
+from burdenkit.sources.store import current_version, publish_version, write_tables
 
 ENRICHED_COLUMNS = FACT_COLUMNS + ["Population"]
 
@@ -37,8 +37,8 @@ def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(paths["fact"])
     populations = attach_population_to(stored, star.dims["question"], star.dims["stratification"],
                                        rollup=census.rollup)
-    path = store_population(spark, paths["fact"], populations, out)
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    store_population(spark, paths["fact"], populations, out)
+    return spark.read.parquet(current_version(spark, f"{out}/fact_enriched")).select(*ENRICHED_COLUMNS)
 
 
 def events_from(enriched: DataFrame) -> DataFrame:

@@ -11,9 +11,6 @@ from burdenkit.plans.models import IndicatorStar, fact_with_cohorts
 from burdenkit.session import run_folder
 from burdenkit.sources.store import write_tables
 
-STAR_TABLES = ["fact", "location", "question", "topic", "value_type", "stratification"]
-
-
 def indicator_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed to validated observations with coordinates, ages and strata."""
     return IndicatorStar(spark, data_dir).clean

@@ -77,3 +77,16 @@ def test_strata_grid_and_sampling(spark):
     b = sample_fraction(df.repartition(5), 0.1, seed=3)
     assert sorted(r["id"] for r in a.collect()) == sorted(r["id"] for r in b.collect())
     assert 350 < a.count() < 650
+
+
+def test_update_from_and_where(spark):
+    from burdenkit.operators.update import update_from, update_where
+
+    # Rows made up for the test.
+    target = spark.createDataFrame([(1, "per 100,000"), (2, "%"), (3, None)], "LogID long, unit string")
+    source = spark.createDataFrame([(1, 10), (3, 30)], "LogID long, Population long")
+    filled = {r["LogID"]: r["Population"] for r in update_from(target, source, "LogID", ["Population"]).collect()}
+    assert filled == {1: 10, 2: None, 3: 30}
+    fixed = update_where(target, F.col("unit") == "per 100,000", {"unit": F.lit("cases per 100,000")})
+    assert sorted((r["LogID"], r["unit"]) for r in fixed.collect()) == [
+        (1, "cases per 100,000"), (2, "%"), (3, None)]
