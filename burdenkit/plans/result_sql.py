@@ -777,3 +777,81 @@ UNION ALL SELECT 'PopulationState', count(*) FROM states
 UNION ALL SELECT 'PopulationStratification', count(*) FROM pop_strata
 UNION ALL SELECT 'Stratification', count(*) FROM (SELECT * FROM sdim UNION SELECT * FROM pop_strata)
 """
+
+# Sheet rows with their label, state and year range (cells are 1-based in DuckDB).
+_SHEET_ROWS = r"""
+SELECT source_file, row_idx, cells, cells[1] AS label,
+  CASE WHEN rtrim(regexp_extract(source_file, '^([\p{L} ]*)', 1)) = '' THEN 'Unknown'
+       ELSE rtrim(regexp_extract(source_file, '^([\p{L} ]*)', 1)) END AS State,
+  CAST(regexp_extract(source_file, '.*(\d{4})-(\d{4})', 1) AS INTEGER) AS y0,
+  CAST(regexp_extract(source_file, '.*(\d{4})-(\d{4})', 2) AS INTEGER) AS y1
+FROM sheet_cells
+"""
+
+SHEET_POPULATION_BY_SEX_RACE_ORIGIN_SQL = r"""
+WITH s AS (""" + _SHEET_ROWS + r""" WHERE source_file LIKE '%\_pop\_by\_sex\_race\_ho\_%' ESCAPE '\'),
+m AS (
+  SELECT *,
+    last_value(CASE WHEN label IN ('BOTH SEXES', 'MALE', 'FEMALE') THEN row_idx END IGNORE NULLS) OVER w AS sex_at,
+    last_value(CASE WHEN label IN ('BOTH SEXES', 'MALE', 'FEMALE') THEN label END IGNORE NULLS) OVER w AS sex_label,
+    last_value(CASE WHEN label IN ('.TOTAL', '.NOT HISPANIC', '.HISPANIC') THEN row_idx END IGNORE NULLS) OVER w AS org_at,
+    last_value(CASE WHEN label IN ('.TOTAL', '.NOT HISPANIC', '.HISPANIC') THEN label END IGNORE NULLS) OVER w AS org_label
+  FROM s WINDOW w AS (PARTITION BY source_file ORDER BY row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+data AS (
+  SELECT *, unnest(range(y0, y1 + 1)) AS y FROM m
+  WHERE label IN ('..White alone', '..Black or African American alone', '..American Indian and Alaska Native alone',
+                  '..Asian alone', '..Native Hawaiian and Other Pacific Islander alone', '..Two or More Races')
+    AND sex_at IS NOT NULL AND org_at IS NOT NULL AND org_at > sex_at
+)
+SELECT State,
+  CASE sex_label WHEN 'BOTH SEXES' THEN 'Both' WHEN 'MALE' THEN 'Male' ELSE 'Female' END AS Sex,
+  CASE org_label WHEN '.TOTAL' THEN 'Both' WHEN '.NOT HISPANIC' THEN 'Not Hispanic' ELSE 'Hispanic' END AS Origin,
+  CASE label WHEN '..White alone' THEN 'White' WHEN '..Black or African American alone' THEN 'Black'
+             WHEN '..American Indian and Alaska Native alone' THEN 'AIAN' WHEN '..Asian alone' THEN 'Asian'
+             WHEN '..Native Hawaiian and Other Pacific Islander alone' THEN 'NHPI' ELSE 'Multiracial' END AS Ethnicity,
+  CAST(y AS INTEGER) AS Year,
+  TRY_CAST(replace(cells[1 + (CASE y0 WHEN 2010 THEN 3 ELSE 2 END) + (y - y0)], ',', '') AS BIGINT) AS Population
+FROM data
+"""
+
+SHEET_POPULATION_BY_SEX_AGE_SQL = r"""
+WITH s AS (""" + _SHEET_ROWS + r""" WHERE source_file LIKE '%\_pop\_by\_sex\_and\_age\_%' ESCAPE '\'),
+b AS (
+  SELECT *, trim(regexp_replace(label, '^\.+', '')) AS t,
+    last_value(CASE WHEN label IN ('MALE', 'FEMALE') THEN label WHEN label = '.Median age (years)' THEN '-' END
+               IGNORE NULLS) OVER (PARTITION BY source_file ORDER BY row_idx
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS marker
+  FROM s
+),
+aged AS (
+  SELECT *,
+    CASE WHEN regexp_matches(t, '^(?i:under)\s+(\d+)') THEN 0.0
+         WHEN regexp_matches(t, '^(\d+)\s+to\s+(\d+)') THEN CAST(regexp_extract(t, '^(\d+)', 1) AS DOUBLE)
+         WHEN regexp_matches(t, '^(\d+)\s*(\+|years?\s+and\s+(over|older))') THEN CAST(regexp_extract(t, '^(\d+)', 1) AS DOUBLE)
+         WHEN regexp_matches(t, '^(\d+)$') THEN CAST(t AS DOUBLE) END AS AgeStart,
+    CASE WHEN regexp_matches(t, '^(?i:under)\s+(\d+)') THEN CAST(regexp_extract(t, '(\d+)', 1) AS DOUBLE) - 1
+         WHEN regexp_matches(t, '^(\d+)\s+to\s+(\d+)') THEN CAST(regexp_extract(t, 'to\s+(\d+)', 1) AS DOUBLE)
+         WHEN regexp_matches(t, '^(\d+)\s*(\+|years?\s+and\s+(over|older))') THEN 'Infinity'::DOUBLE
+         WHEN regexp_matches(t, '^(\d+)$') THEN CAST(t AS DOUBLE) END AS AgeEnd
+  FROM b
+),
+sectioned AS (
+  SELECT State, CASE marker WHEN 'MALE' THEN 'Male' ELSE 'Female' END AS Sex, AgeStart, AgeEnd, cells, y0,
+         unnest(range(y0, y1 + 1)) AS y
+  FROM aged WHERE y0 = 2000 AND marker IN ('MALE', 'FEMALE') AND AgeStart IS NOT NULL
+),
+alternating AS (
+  SELECT State, sx.Sex, AgeStart, AgeEnd, cells, y0, sx.off + (CASE y0 WHEN 2010 THEN 8 ELSE 5 END) AS m,
+         unnest(range(y0, y1 + 1)) AS y
+  FROM aged, (VALUES ('Male', 0), ('Female', 1)) AS sx(Sex, off)
+  WHERE y0 <> 2000 AND AgeStart IS NOT NULL
+)
+SELECT State, Sex, AgeStart, AgeEnd, CAST(y AS INTEGER) AS Year,
+       TRY_CAST(replace(cells[1 + 2 + (y - y0)], ',', '') AS BIGINT) AS Population
+FROM sectioned
+UNION ALL
+SELECT State, Sex, AgeStart, AgeEnd, CAST(y AS INTEGER),
+       TRY_CAST(replace(cells[1 + m + 3 * (y - y0)], ',', '') AS BIGINT)
+FROM alternating
+"""

@@ -63,6 +63,9 @@ CASES = [
     ("null_patterns", profiling.null_patterns, ref.NULL_PATTERNS_SQL),
     ("census_subtotal_check", population.census_subtotal_check, ref.CENSUS_SUBTOTAL_CHECK_SQL),
     ("warehouse_load", warehouse.warehouse_load, ref.WAREHOUSE_LOAD_SQL),
+    ("sheet_population_by_sex_race_origin", sources.sheet_population_by_sex_race_origin,
+     ref.SHEET_POPULATION_BY_SEX_RACE_ORIGIN_SQL),
+    ("sheet_population_by_sex_age", sources.sheet_population_by_sex_age, ref.SHEET_POPULATION_BY_SEX_AGE_SQL),
 ]
 
 
