@@ -855,3 +855,54 @@ SELECT State, Sex, AgeStart, AgeEnd, CAST(y AS INTEGER),
        TRY_CAST(replace(cells[1 + m + 3 * (y - y0)], ',', '') AS BIGINT)
 FROM alternating
 """
+
+_WOE_FEATURES = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _BANK_DOUBLES + _BANK_CODES)
+
+WOE_IV_SQL = f"""
+WITH long AS (
+  UNPIVOT (SELECT c_seg_encoded, {_WOE_FEATURES} FROM bank_customers)
+  ON COLUMNS(* EXCLUDE (c_seg_encoded)) INTO NAME feature VALUE value
+),
+info AS (
+  SELECT feature, count(DISTINCT value) AS k,
+         count(*) FILTER (WHERE c_seg_encoded = 1) AS ev_total, count(*) FILTER (WHERE c_seg_encoded <> 1) AS nev_total,
+         list_sort(list_distinct(quantile_cont(value, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS edges
+  FROM long GROUP BY feature
+),
+binned AS (
+  SELECT l.feature, greatest(1, len(list_filter(i.edges, lambda e: e < l.value))) AS bin, l.c_seg_encoded
+  FROM long l JOIN info i USING (feature) WHERE i.k > 10
+),
+counts AS (
+  SELECT feature, bin, count(*) FILTER (WHERE c_seg_encoded = 1) AS events,
+         count(*) FILTER (WHERE c_seg_encoded <> 1) AS non_events
+  FROM binned GROUP BY feature, bin
+),
+all_bins AS (
+  SELECT feature, unnest(range(1, greatest(len(edges) - 1, 1) + 1)) AS bin, edges, ev_total, nev_total
+  FROM info WHERE k > 10
+),
+cut AS (
+  SELECT a.feature, a.bin, a.edges[a.bin] AS lower, coalesce(a.edges[a.bin + 1], a.edges[a.bin]) AS upper,
+         coalesce(c.events, 0) AS events, coalesce(c.non_events, 0) AS non_events, a.ev_total, a.nev_total
+  FROM all_bins a LEFT JOIN counts c USING (feature, bin)
+),
+few_values AS (
+  SELECT l.feature, l.value, count(*) FILTER (WHERE l.c_seg_encoded = 1) AS events,
+         count(*) FILTER (WHERE l.c_seg_encoded <> 1) AS non_events
+  FROM long l JOIN info i USING (feature) WHERE i.k <= 10 GROUP BY l.feature, l.value
+),
+few AS (
+  SELECT f.feature, row_number() OVER (PARTITION BY f.feature ORDER BY f.value) AS bin, f.value AS lower,
+         f.value AS upper, f.events, f.non_events, i.ev_total, i.nev_total
+  FROM few_values f JOIN info i USING (feature)
+),
+scored AS (
+  SELECT *, greatest(events, 0.5) / ev_total AS e, greatest(non_events, 0.5) / nev_total AS n
+  FROM (SELECT * FROM cut UNION ALL SELECT * FROM few)
+)
+SELECT feature, CAST(bin AS INTEGER) AS bin, lower, upper, CAST(events AS BIGINT) AS events,
+       CAST(non_events AS BIGINT) AS non_events, ln(e / n) AS woe,
+       sum(ln(e / n) * (e - n)) OVER (PARTITION BY feature) AS iv
+FROM scored
+"""

@@ -66,6 +66,7 @@ CASES = [
     ("sheet_population_by_sex_race_origin", sources.sheet_population_by_sex_race_origin,
      ref.SHEET_POPULATION_BY_SEX_RACE_ORIGIN_SQL),
     ("sheet_population_by_sex_age", sources.sheet_population_by_sex_age, ref.SHEET_POPULATION_BY_SEX_AGE_SQL),
+    ("woe_iv", features.woe_iv, ref.WOE_IV_SQL),
 ]
 
 
