@@ -73,11 +73,12 @@ def iterative_impute(df: DataFrame, targets: list[str], extra: dict[str, Column]
     spark = df.sparkSession
     ship_package(spark)
     stats = df.agg(*[x for c in targets for x in (F.avg(c).alias(f"m_{c}"), F.min(c).alias(f"lo_{c}"),
-                                                  F.max(c).alias(f"hi_{c}"))]).first()
+                                                  F.max(c).alias(f"hi_{c}"),
+                                                  F.count_if(F.col(c).isNull()).alias(f"n_{c}"))]).first()
     mean = {c: stats[f"m_{c}"] if stats[f"m_{c}"] is not None else 0.0 for c in targets}
     span = {c: (stats[f"hi_{c}"] - stats[f"lo_{c}"]) if stats[f"m_{c}"] is not None else 0.0
             for c in targets}
-    incomplete = [c for c in targets if df.where(F.col(c).isNull()).limit(1).count() > 0]
+    incomplete = [c for c in targets if stats[f"n_{c}"] > 0]
     extra_names = list(extra)
     features = list(targets) + extra_names
     work = df.select(
