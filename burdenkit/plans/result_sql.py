@@ -906,3 +906,27 @@ SELECT feature, CAST(bin AS INTEGER) AS bin, lower, upper, CAST(events AS BIGINT
        sum(ln(e / n) * (e - n)) OVER (PARTITION BY feature) AS iv
 FROM scored
 """
+
+_INVENTORY_TABLES = ["indicator_feed", "census_2000s", "census_2010s", "census_2020s", "places", "state_totals",
+                     "sheet_cells", "source_pages", "feed_archives", "bank_customers", "payments", "diagnoses"]
+
+TABLE_INVENTORY_SQL = """
+WITH cols AS (
+  SELECT table_name, column_index,
+         column_name || ':' || CASE
+           WHEN data_type = 'INTEGER' THEN 'int' WHEN data_type = 'BIGINT' THEN 'bigint'
+           WHEN data_type = 'DOUBLE' THEN 'double' WHEN data_type = 'VARCHAR' THEN 'string'
+           WHEN data_type = 'DATE' THEN 'date' WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp'
+           WHEN data_type = 'BLOB' THEN 'binary' WHEN data_type = 'VARCHAR[]' THEN 'array<string>'
+           WHEN data_type LIKE 'DECIMAL%' THEN lower(replace(data_type, ' ', ''))
+           ELSE lower(data_type) END AS typed
+  FROM duckdb_columns() WHERE table_name IN (""" + ", ".join(f"'{t}'" for t in _INVENTORY_TABLES) + """)
+),
+described AS (
+  SELECT table_name, CAST(count(*) AS INTEGER) AS n_columns, string_agg(typed, ', ' ORDER BY column_index) AS columns
+  FROM cols GROUP BY table_name
+),
+counts AS (""" + "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}"
+                                      for t in _INVENTORY_TABLES) + """)
+SELECT c.table_name, c.n_rows, d.n_columns, d.columns FROM counts c JOIN described d USING (table_name)
+"""
