@@ -85,7 +85,8 @@ def test_link_manifest(spark, folder):
 
 def test_archive_lines(spark, folder):
     listing = read_table(spark, folder, "feed_archives").collect()
-    expected = 0
+    ints, decimals = {0, 1, 24}, {11, 14, 15}
+    expected = set()
     for f in listing:
         if not f["path"].endswith(".zip"):
             continue
@@ -94,20 +95,23 @@ def test_archive_lines(spark, folder):
         except Exception:
             continue
         for number, line in enumerate(text.split("\n"), start=1):
+            line = line.rstrip("\r")
             if number == 1 or not line:
                 continue
             fields = next(csv.reader([line]))
             ok = len(fields) == 34
             if ok:
-                for i in (0, 1, 24):
+                for i in ints:
                     ok = ok and (fields[i] == "" or re.fullmatch(r"[+-]?\d+", fields[i]) is not None)
-                for i in (11, 14, 15):
+                for i in decimals:
                     ok = ok and (fields[i] == "" or re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
                                                                  fields[i]) is not None)
-            expected += ok
-    got = sources.feed_archive_ingest(spark, folder)
-    assert got.count() == expected
-    assert got.select("source_path", "line_number").distinct().count() == expected
+            if ok:
+                typed = [None if v == "" else int(v) if i in ints else float(v) if i in decimals else v
+                         for i, v in enumerate(fields)]
+                expected.add((f["path"], number, *typed))
+    got = {tuple(r) for r in sources.feed_archive_ingest(spark, folder).collect()}
+    assert got == expected
 
 
 def test_sheet_race_origin(spark, folder):
