@@ -25,6 +25,9 @@ from burdenkit.session import ship_package
 _INT = re.compile(r"[+-]?\d+")
 _DEC = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")
 _INT_FIELDS = {n for n, t in FEED_COLUMNS if t in ("int", "bigint")}
+# Largest magnitude each integer type holds.
+_INT_LIMITS = {"int": 2**31, "bigint": 2**63}
+_FIELD_TYPES = dict(FEED_COLUMNS)
 _DEC_FIELDS = {n for n, t in FEED_COLUMNS if t == "double"}
 _NAMES = [n for n, _ in FEED_COLUMNS]
 
@@ -41,8 +44,12 @@ def _check(fields: list[str]) -> str | None:
     for name, value in zip(_NAMES, fields):
         if value == "":
             continue
-        if name in _INT_FIELDS and not _INT.fullmatch(value):
-            return f"{name} is not an integer"
+        if name in _INT_FIELDS:
+            if not _INT.fullmatch(value):
+                return f"{name} is not an integer"
+            limit = _INT_LIMITS[_FIELD_TYPES[name]]
+            if not -limit <= int(value) < limit:
+                return f"{name} is out of range"
         if name in _DEC_FIELDS and not _DEC.fullmatch(value):
             return f"{name} is not a decimal"
     return None

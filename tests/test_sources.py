@@ -144,3 +144,15 @@ def test_sheet_race_origin(spark, folder):
                     expected.add((state, sex, origin, races[label], y, value))
     got = {tuple(r) for r in sources.sheet_population_by_sex_race_origin(spark, folder).collect()}
     assert got == expected
+
+
+def test_archive_line_checks():
+    from burdenkit.sources.archives import _check
+
+    # Field values made up for the test.
+    good = ["2011", "2011"] + ["x"] * 9 + ["17.0"] + ["", ""] + ["13.4", "20.6"] + [""] * 8 + ["103"] + ["x"] * 9
+    assert _check(good) is None
+    assert _check(good[:-1]) is not None
+    assert _check(["20O5"] + good[1:]) is not None
+    assert _check(["99999999999"] + good[1:]) is not None
+    assert _check(good[:11] + ["1.2.3"] + good[12:]) is not None
