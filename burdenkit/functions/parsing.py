@@ -114,7 +114,7 @@ def thousands_to_count(text: Column, scale: int = 1000) -> Column:
     plain = F.regexp_replace(F.trim(text), ",", "")
     valid = plain.rlike(r"^\d+(\.\d+)?$")
     scaled = plain.try_cast("decimal(38,18)") * F.lit(scale).cast("decimal(10,0)")
-    return F.when(valid, F.round(scaled, 0).cast("bigint"))
+    return F.when(valid, F.round(scaled, 0).try_cast("bigint"))
 
 
 def year_from_url(url: Column) -> Column:
