@@ -8,21 +8,29 @@ checkpoint directory, so that the same code runs unchanged on a cluster.
 
 from __future__ import annotations
 
+import os
+import re
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 _FALLBACK_ROOT: dict[int, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "burdenkit", driver_memory: str = "8g") -> SparkSession:
-    """A session tuned for the jobs of this package (AQE on, UI off, UTC)."""
+    """A session tuned for the jobs of this package (AQE on, UI off, UTC).
+
+    The number of shuffle partitions is the cluster's choice unless one is given.
+    """
+    builder = SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,9 +46,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a private
-    folder is created once per Spark context and registered as checkpoint
-    directory; clusters are expected to set the option.
+    Reads ``spark.checkpoint.dir`` from the session, or else the folder that
+    ``setCheckpointDir`` was given at run time. If neither is set, a local
+    session gets a private folder, registered once per Spark context; a cluster
+    must name one.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -48,16 +57,17 @@ def shared_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    key = id(sc)
     current = sc.getCheckpointDir()
-    if current is None and not sc.master.startswith("local"):
+    if current is not None and key not in _FALLBACK_ROOT:
+        return current.rstrip("/")
+    if current is None and re.match(r"local(\[|$)", sc.master) is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
                            "a machine-local folder is not visible to every executor")
-    key = id(sc)
     if key not in _FALLBACK_ROOT:
         root = tempfile.mkdtemp(prefix="burdenkit-")
         _FALLBACK_ROOT[key] = root
-        if current is None:
-            sc.setCheckpointDir(root + "/checkpoints")
+        sc.setCheckpointDir(root + "/checkpoints")
     return _FALLBACK_ROOT[key]
 
 
@@ -74,20 +84,16 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (pandas UDFs, ``mapInPandas``) need
     the package there. Deployments usually pass it with ``--py-files``; this
-    does the same at run time, once per Spark context, by zipping the package
-    into the shared folder and adding it with ``addPyFile``.
+    does the same at run time, once per Spark context: it zips the package into
+    a temporary file on the driver, which ``addPyFile`` sends to the executors.
     """
-    import os
-    import zipfile
 
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_root(spark)}/burdenkit-code-{uuid.uuid4().hex[:8]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        local = tempfile.mkstemp(suffix=".zip")[1]
+    handle, local = tempfile.mkstemp(prefix="burdenkit-code-", suffix=".zip")
+    os.close(handle)
     with zipfile.ZipFile(local, "w") as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
