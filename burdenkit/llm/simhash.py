@@ -154,3 +154,15 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by SimHash over runs of three words."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
+    """``docs`` with one row left of each group of near duplicates: the first as stored.
+
+    Rows are told apart by their place, not by doc_id, so NULL and repeated ids lose nothing. Texts without words are
+    near duplicates of each other.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words)
+    later = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "later_copies")
+    return rows.join(later, "_row", "left_anti").drop("_row")
