@@ -14,7 +14,7 @@ import numpy as np
 ANCHOR = 40
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Bytes hashed at a time; a longer text is hashed by itself.
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 500_000
 
 
 @functools.cache
