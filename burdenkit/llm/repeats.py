@@ -31,9 +31,8 @@ RUNS = "array<struct<first: int, windows: int>>"
 def _cut(window: int):
     def cut(batches):
         for batch in batches:
-            texts = [t.encode("utf-8") for t in batch["text"]]
             keys = batch["key"].to_numpy()
-            for first, chunk in in_chunks(texts):
+            for first, chunk in in_chunks(t.encode("utf-8") for t in batch["text"]):
                 found = segments(chunk, window)
                 yield pd.DataFrame({"key": keys[first + found.pop("text")], **found})
 

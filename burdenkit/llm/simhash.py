@@ -21,7 +21,7 @@ from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
 
 SHINGLE_SEED = 42
-SHINGLES_AT_ONCE = 400_000
+SHINGLES_AT_ONCE = 30_000
 #: Position and width of the segments.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: Generator polynomial x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
