@@ -21,7 +21,7 @@ from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
 
 #: Distinct segments around one anchor that are ordered together. Beyond that, windows are counted by their hashes.
-GROUP_ROWS = 1_000
+GROUP_ROWS = 500
 #: Segments that a task orders at a time, at least.
 ROWS_AT_ONCE = 8_000
 OUTSIDE = 256
@@ -83,7 +83,8 @@ def _order(window: int):
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
         group = np.cumsum(np.diff(rows["anchor"].to_numpy(), prepend=0) != 0)
         shared = shared_columns(group, rows["before"].to_numpy(dtype=np.int64), list(rows["bytes"]), window)
-        return pd.DataFrame({"anchor": rows["anchor"], "content": rows["content"], "runs": [_runs(s) for s in shared]})
+        found = pd.DataFrame({"anchor": rows["anchor"], "content": rows["content"], "runs": [_runs(s) for s in shared]})
+        return found[~rows["copied"]]
 
     def order(batches):
         waiting = []
@@ -108,11 +109,11 @@ def _hashed(window: int):
 
     def hashed(batches):
         for batch in batches:
-            for anchor, content, raw in zip(batch["anchor"], batch["content"], batch["bytes"]):
+            for anchor, content, copied, raw in zip(*(batch[c] for c in ("anchor", "content", "copied", "bytes"))):
                 sums = prefix_sums(np.frombuffer(raw, dtype=np.uint8))
                 at = np.arange(len(raw) - window + 1)
                 half = at + window // 2
-                yield pd.DataFrame({"anchor": anchor, "content": content, "first": at,
+                yield pd.DataFrame({"anchor": anchor, "content": content, "copied": copied, "first": at,
                                     "upper": run_hash(sums, at, half).view(np.int64),
                                     "lower": run_hash(sums, half, at + window).view(np.int64)})
 
@@ -122,9 +123,9 @@ def _hashed(window: int):
 def _take(window: int):
     def take(batches):
         for batch in batches:
-            rows = [(s["anchor"], s["content"], s["before"], raw[s["start"]:s["start"] + s["windows"] + window - 1])
+            rows = [(s["anchor"], s["content"], s["copied"], s["before"], raw[s["start"]:s["start"] + s["windows"] + window - 1])
                     for raw, parts in zip((t.encode("utf-8") for t in batch["text"]), batch["parts"]) for s in parts]
-            yield pd.DataFrame(rows, columns=["anchor", "content", "before", "bytes"])
+            yield pd.DataFrame(rows, columns=["anchor", "content", "copied", "before", "bytes"])
 
     return take
 
@@ -147,31 +148,32 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     # where the segments around an anchor differ, one of each content is compared byte by byte
     part = F.struct("key", "start", "windows", "before")
     contents = materialize(candidates.where("differ").groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(part).alias("part")), "contents")
-    wanted = contents.select("part.key", F.struct("anchor", "content", "part.start", "part.windows", "part.before").alias("part"))
+        (F.count(F.lit(1)) > 1).alias("copied"), F.min(part).alias("part")), "contents")
+    wanted = contents.select("part.key", F.struct("anchor", "content", "copied", "part.start", "part.windows", "part.before").alias("part"))
     sources = texts.groupBy("key").agg(F.first("text").alias("text")).join(
         wanted.groupBy("key").agg(F.collect_list("part").alias("parts")), "key")
-    strings = sources.select("text", "parts").mapInPandas(_take(window), "anchor bigint, content bigint, before int, bytes binary")
+    strings = sources.select("text", "parts").mapInPandas(_take(window), "anchor bigint, content bigint, copied boolean, before int, bytes binary")
     sizes = contents.groupBy("anchor").agg((F.count(F.lit(1)) > GROUP_ROWS).alias("crowded")).where("crowded")
     crowded = materialize(sizes, "crowded_anchors")
     strings = materialize(strings.join(crowded, "anchor", "left"), "strings")
 
     ordered = (strings.where("crowded IS NULL").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
                .mapInPandas(_order(window), f"anchor bigint, content bigint, runs {RUNS}"))
-    hashed = strings.where("crowded").select("anchor", "content", "bytes").mapInPandas(
-        _hashed(window), "anchor bigint, content bigint, first int, upper bigint, lower bigint")
+    hashed = strings.where("crowded").select("anchor", "content", "copied", "bytes").mapInPandas(
+        _hashed(window), "anchor bigint, content bigint, copied boolean, first int, upper bigint, lower bigint")
     frequent = materialize(hashed.groupBy("upper", "lower").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "windows")
-    counted = hashed.join(frequent, ["upper", "lower"]).groupBy("anchor", "content").agg(
+    counted = hashed.where("NOT copied").join(frequent, ["upper", "lower"]).groupBy("anchor", "content").agg(
         F.collect_list(F.struct("first", F.lit(1).alias("windows"))).alias("runs"))
     compared = materialize(ordered.unionByName(counted).where(F.size("runs") > 0), "compared")
 
-    whole = F.array(F.struct(F.lit(0).alias("first"), F.col("windows"))).cast(RUNS)
-    single = contents.where("copies = 1").select("anchor", "content", "part.key", "part.start").join(
-        compared, ["anchor", "content"]).select("key", "start", "runs")
-    repeated = contents.where("copies > 1").select("anchor", "content")
-    copied = candidates.where("NOT differ").select("key", "start", whole.alias("runs")).unionByName(
-        candidates.where("differ").join(repeated, ["anchor", "content"]).select("key", "start", whole.alias("runs")))
-    runs = copied.unionByName(single).select("key", F.explode("runs").alias("run"), "start").select(
+    def whole(windows):
+        return F.array(F.struct(F.lit(0).alias("first"), F.col(windows).alias("windows"))).cast(RUNS).alias("runs")
+
+    # a content that occurs twice is repeated throughout; of the others, what the comparison has found
+    outcome = compared.unionByName(contents.where("copied").select("anchor", "content", whole("part.windows")))
+    found = candidates.where("NOT differ").select("key", "start", whole("windows")).unionByName(
+        candidates.where("differ").join(outcome, ["anchor", "content"]).select("key", "start", "runs"))
+    runs = found.select("key", F.explode("runs").alias("run"), "start").select(
         "key", F.struct((F.col("start") + F.col("run.first")).alias("first"), F.col("run.windows").alias("windows")).alias("run"))
     # equal texts give equal runs, which the partial aggregate folds into one
     return materialize(runs.groupBy("key").agg(F.collect_set("run").alias("starts")), "repeats")
