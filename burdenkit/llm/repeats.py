@@ -21,7 +21,7 @@ from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
 
 #: Distinct segments around one anchor that are ordered together. Beyond that, windows are counted by their hashes.
-GROUP_ROWS = 500
+GROUP_ROWS = 1_000
 #: Segments that a task orders at a time, at least.
 ROWS_AT_ONCE = 8_000
 OUTSIDE = 256
