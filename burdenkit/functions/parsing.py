@@ -100,6 +100,11 @@ def age_bracket(label: Column) -> tuple[Column, Column]:
     return start, end
 
 
+def trim_space(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind, no-break spaces and tabs included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def separated_count(text: Column) -> Column:
     """'1,234' as a bigint; empty or non-numeric text gives NULL."""
     return F.regexp_replace(F.trim(text), ",", "").try_cast("bigint")

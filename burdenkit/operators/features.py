@@ -170,11 +170,11 @@ def apply_standard_scale(df: DataFrame, stats: dict[str, tuple[float, float]]) -
     return df.select(*[scaled(c).alias(c) if c in stats else F.col(c) for c in df.columns])
 
 
-def one_hot(df: DataFrame, columns: list[str], max_levels: int = 1000) -> DataFrame:
+def one_hot(df: DataFrame, columns: list[str]) -> DataFrame:
     """Add a 0/1 column ``<column>_<value>`` for every value of each coded column.
 
-    The category levels are read first (one small aggregation); a column with
-    more than ``max_levels`` levels is refused rather than widened without bound.
+    The values are read first, in one aggregation, since each becomes a column:
+    meant for codes, whose values are few enough to be columns of a table.
     """
     levels = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))) \
@@ -185,8 +185,6 @@ def one_hot(df: DataFrame, columns: list[str], max_levels: int = 1000) -> DataFr
     extra = []
     for c in columns:
         values = sorted(by_col[c], key=lambda x: (float(x) if x.lstrip("-").isdigit() else float("inf"), x))
-        if len(values) > max_levels:
-            raise ValueError(f"{c} has {len(values)} levels, more than {max_levels}")
         extra += [F.coalesce((F.col(c).cast("string") == v).cast("int"), F.lit(0)).alias(f"{c}_{v}")
                   for v in values]
     return df.select("*", *extra)

@@ -34,7 +34,7 @@ def plain_text(c: Column, data_type: T.DataType) -> Column:
     """A value as text: plain decimals without exponent, doubles with a decimal point."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         s = c.cast("string")
-        wide = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""),
+        wide = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""),
                                 r"\.$", ".0")
         return F.when(F.isnan(c) | F.upper(s).contains("INF"), s) \
             .when(s.contains("E"), F.coalesce(wide, s)).otherwise(s)

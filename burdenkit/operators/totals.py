@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burdenkit.functions.parsing import thousands_to_count
+from burdenkit.functions.parsing import thousands_to_count, trim_space
 
 
 def clean_state_totals(totals: DataFrame) -> DataFrame:
     """Trimmed state names and whole counts from formatted thousands, repeats once."""
-    return totals.select(F.trim(F.col("State")).alias("State"), F.col("Year").cast("int").alias("Year"),
+    return totals.select(trim_space(F.col("State")).alias("State"), F.col("Year").cast("int").alias("Year"),
                          thousands_to_count(F.col("Population")).alias("Population")).distinct()
 
 

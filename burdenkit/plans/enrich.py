@@ -21,17 +21,13 @@ def store_population(spark: SparkSession, fact_path: str, populations: DataFrame
                      out_dir: str) -> str:
     """Add Population to a stored fact and fill it by LogID, as a new version.
 
-    ``populations`` is either (LogID, Population) or the stored fact with
-    Population already attached (then no second join over the fact is needed).
-    The updated fact is written to a new location and only then made current,
-    so the plan never overwrites the path it reads.
+    ``populations`` has LogID and Population; stored rows that it lacks stay,
+    with the population they had. The updated fact is written to a new location
+    and only then made current, so the plan never overwrites the path it reads.
     """
     stored = spark.read.parquet(fact_path)
-    base = [c for c in stored.columns if c != "Population"]
-    if set(base) <= set(populations.columns):
-        updated = populations.select(*base, F.col("Population").cast("bigint").alias("Population"))
-    else:
-        updated = update_from(stored, populations.select("LogID", "Population"), "LogID", ["Population"])
+    values = populations.select("LogID", F.col("Population").cast("bigint").alias("Population"))
+    updated = update_from(stored, values, "LogID", ["Population"])
     return publish_version(updated, f"{out_dir}/fact_enriched")
 
 

@@ -46,7 +46,8 @@ def indicator_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cohorts that observations ask populations for, with their counts."""
-    return _distinct_cohorts(fact_with_cohorts(IndicatorStar(spark, data_dir)))
+    star = IndicatorStar(spark, data_dir)
+    return _distinct_cohorts(fact_with_cohorts(star, star.fact_rows))
 
 
 def latest_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from burdenkit.operators.maintenance import merge_by_key, new_members, next_id, number_new_rows, rows_to_append
 from burdenkit.operators.star import FACT_COLUMNS, FACT_VALUES, indicator_dimensions
 from burdenkit.session import materialize, shared_root
-from burdenkit.sources.store import publish_version
+from burdenkit.sources.store import current_version, publish_version
 
 DIMENSION_KEYS = {"location": "LocationID", "question": "QuestionID", "topic": "TopicID",
                   "value_type": "DataValueTypeID", "stratification": "StratificationID"}
 
 
+def current_fact(spark: SparkSession, star_dir: str) -> str:
+    """Where the star's fact stands now: its latest merged version, or the fact as first built."""
+    try:
+        return current_version(spark, f"{star_dir}/fact_versions")
+    except AnalysisException:  # nothing has been merged yet
+        return f"{star_dir}/fact"
+
+
 def append_dimension_members(spark: SparkSession, star_dir: str, clean: DataFrame) -> None:
     """Append dimension rows for keys the stored dimensions do not have yet."""
     for name, df in indicator_dimensions(clean).items():
@@ -28,7 +37,7 @@ def append_observations(spark: SparkSession, star_dir: str, clean: DataFrame) ->
     never reads the files it is adding to.
     """
     shared_root(spark)
-    fact_path = f"{star_dir}/fact"
+    fact_path = current_fact(spark, star_dir)
     fact = spark.read.parquet(fact_path)
     added = materialize(number_new_rows(rows_to_append(fact, clean), next_id(fact)), "appended_rows")
     added.write.mode("append").parquet(fact_path)
@@ -39,7 +48,7 @@ def append_observations(spark: SparkSession, star_dir: str, clean: DataFrame) ->
 def upsert_observations(spark: SparkSession, star_dir: str, batch_clean: DataFrame) -> DataFrame:
     """Merge a revised batch by natural key into the stored fact, as a new version."""
     shared_root(spark)
-    fact = spark.read.parquet(f"{star_dir}/fact")
+    fact = spark.read.parquet(current_fact(spark, star_dir))
     merged = merge_by_key(fact, batch_clean.select(*FACT_VALUES))
     path = publish_version(merged, f"{star_dir}/fact_versions")
     append_dimension_members(spark, star_dir, batch_clean)

@@ -208,3 +208,13 @@ def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count("Population").alias("n_with_population")).select(
         "QuestionID", "n_rows", "n_with_population",
         (F.col("n_with_population") / F.col("n_rows")).alias("share_with_population"))
+
+
+def ranked_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The burden report over value types that don't count people, such as rates and amounts."""
+    return ranked_state_report(spark, data_dir, family="other")
+
+
+def ethnicity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ethnicity's share of a state's mean estimated events."""
+    return stratum_share(spark, data_dir, by="Ethnicity")

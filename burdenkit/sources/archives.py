@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import zipfile
 
@@ -22,8 +23,9 @@ from pyspark.sql import types as T
 from burdenkit.functions.codebooks import FEED_COLUMNS
 from burdenkit.session import ship_package
 
-_INT = re.compile(r"[+-]?\d+")
-_DEC = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")
+_INT = re.compile(r"[+-]?[0-9]+")
+_DEC = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+_ROWS_PER_FRAME = 5_000
 _INT_FIELDS = {n for n, t in FEED_COLUMNS if t in ("int", "bigint")}
 # Largest magnitude each integer type holds.
 _INT_LIMITS = {"int": 2**31, "bigint": 2**63}
@@ -76,11 +78,13 @@ def _archive_lines(path: str, content: bytes):
 
 
 def _parse_partition(batches):
+    # a footnote may be longer than the csv module's default limit
+    csv.field_size_limit(2**31 - 1)
     for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(_archive_lines(path, bytes(content)))
-        yield pd.DataFrame(rows, columns=PARSED_SCHEMA.fieldNames())
+        lines = itertools.chain.from_iterable(
+            _archive_lines(path, bytes(content)) for path, content in zip(pdf["path"], pdf["content"]))
+        for rows in itertools.batched(lines, _ROWS_PER_FRAME):
+            yield pd.DataFrame(list(rows), columns=PARSED_SCHEMA.fieldNames())
 
 
 def parse_archives(listing: DataFrame, suffix: str = ".zip") -> DataFrame:

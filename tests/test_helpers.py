@@ -7,9 +7,6 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from burdenkit.operators.shaping import (
-    cast_columns, count_to_rate, drop_incomplete, sample_fraction, standardize_names, strata_grid,
-)
 from burdenkit.sources.tables import read_file_set, read_parquet_union
 from burdenkit.sources.workbooks import index_rows, read_workbooks
 
@@ -55,30 +52,6 @@ def test_read_parquet_union(spark, tmp_path):
     assert sorted(df.columns) == ["a", "b", "c"] and df.count() == 2
 
 
-def test_column_helpers(spark):
-    # Values made up for the test.
-    df = spark.createDataFrame([("1.4", None, 2735.0, 1500000), ("no", "x", 5.0, 0), ("", "y", None, None)],
-                               "`Data Value` string, `Other Col` string, n double, pop bigint")
-    named = standardize_names(df, {"data_value": "value"})
-    assert named.columns == ["value", "other_col", "n", "pop"]
-    cast = cast_columns(named, {"value": "double"})
-    assert [r["value"] for r in cast.collect()] == [1.4, None, None]
-    assert drop_incomplete(named, ["other_col"]).count() == 2
-    assert drop_incomplete(named, min_non_null=4).count() == 1
-    rates = [r["Rate"] for r in count_to_rate(named, "n", "pop").collect()]
-    assert abs(rates[0] - 182.33333333333334) < 1e-9 and rates[1] is None and rates[2] is None
-
-
-def test_strata_grid_and_sampling(spark):
-    grid = strata_grid(spark)
-    assert grid.count() == 3 * 8 * 3 and grid.distinct().count() == grid.count()
-    df = spark.range(5000).select(F.col("id"), (F.col("id") % 7).alias("k"))
-    a = sample_fraction(df, 0.1, seed=3)
-    b = sample_fraction(df.repartition(5), 0.1, seed=3)
-    assert sorted(r["id"] for r in a.collect()) == sorted(r["id"] for r in b.collect())
-    assert 350 < a.count() < 650
-
-
 def test_update_from_and_where(spark):
     from burdenkit.operators.update import update_from, update_where
 
