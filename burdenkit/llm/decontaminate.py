@@ -96,7 +96,8 @@ def _match(text, items):
         block = items.value
         return pd.Series([[{"item_id": i, "coverage": c} for i, c in block.matches(t)] for t in texts])
 
-    return match(text)
+    # several columns use the matches; Spark copies a deterministic call into each of them
+    return match.asNondeterministic()(text)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = LEAST_COVERAGE) -> DataFrame:
