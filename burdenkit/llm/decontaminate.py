@@ -33,16 +33,25 @@ def run_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def runs_by_size(ids: np.ndarray, most: int) -> list[np.ndarray]:
+    """``run_hashes`` for every size up to ``most``, each from the one before."""
+    hashes = [np.zeros(len(ids) + 1, dtype=np.uint64)]
+    for size in range(1, most + 1):
+        hashes.append(hashes[-1][:-1] * BASE + ids[size - 1:])
+    return hashes
+
+
 def covered_words(item: np.ndarray, text: np.ndarray, least: int = LEAST_TILE) -> int:
     """Words of ``item`` under greedy tiles of at least ``least`` words. Id 0 matches nothing."""
     item, text = item.copy(), text.copy()
     covered, size = 0, min(len(item), len(text))
+    item_runs, text_runs = runs_by_size(item, size), runs_by_size(text, size)
     while size >= least:
-        # marked words are 0, so a run that holds one is no candidate
+        # marked words become 0, so the comparison below turns down a run that holds one
         places: dict[int, list[int]] = {}
-        for at, h in enumerate(run_hashes(item, size).tolist()):
+        for at, h in enumerate(item_runs[size].tolist()):
             places.setdefault(h, []).append(at)
-        hashes = run_hashes(text, size)
+        hashes = text_runs[size]
         for start in np.flatnonzero(np.isin(hashes, np.fromiter(places, dtype=np.uint64, count=len(places)))):
             run = text[start:start + size]
             for at in places[int(hashes[start])]:
