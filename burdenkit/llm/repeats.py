@@ -140,15 +140,18 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     ``texts`` has key (a digest of the text) and text; rows with the same key count as repeats of each other.
     """
     cut = texts.mapInPandas(_cut(window), "key binary, start int, windows int, before int, anchor bigint, content bigint")
-    several = materialize(cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("lo"),
-                                                    F.max("content").alias("hi")).where("n > 1")
-                          .select("anchor", (F.col("lo") != F.col("hi")).alias("differ")), "anchors")
-    candidates = materialize(cut.join(several, "anchor"), "segments")
-
-    # where the segments around an anchor differ, one of each content is compared byte by byte
+    counts = materialize(cut.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n")), "counts")
+    # a content that occurs twice is repeated throughout; one that occurs once is open if others share its anchor
+    anchors = counts.groupBy("anchor").agg(
+        F.sum("n").alias("total"), ((F.min("n") == 1) & (F.count(F.lit(1)) > 1)).alias("open")).where("total > 1")
+    known = materialize(counts.join(anchors, "anchor").select(
+        "anchor", "content", (F.col("n") > 1).alias("copied"), "open"), "known")
+    candidates = materialize(cut.join(known, ["anchor", "content"]), "segments")
+
+    # around an anchor with open contents, one segment of each content is compared byte by byte
     part = F.struct("key", "start", "windows", "before")
-    contents = materialize(candidates.where("differ").groupBy("anchor", "content").agg(
-        (F.count(F.lit(1)) > 1).alias("copied"), F.min(part).alias("part")), "contents")
+    contents = materialize(candidates.where("open").groupBy("anchor", "content").agg(
+        F.max("copied").alias("copied"), F.min(part).alias("part")), "contents")
     wanted = contents.select("part.key", F.struct("anchor", "content", "copied", "part.start", "part.windows", "part.before").alias("part"))
     sources = texts.groupBy("key").agg(F.first("text").alias("text")).join(
         wanted.groupBy("key").agg(F.collect_list("part").alias("parts")), "key")
@@ -166,13 +169,10 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         F.collect_list(F.struct("first", F.lit(1).alias("windows"))).alias("runs"))
     compared = materialize(ordered.unionByName(counted).where(F.size("runs") > 0), "compared")
 
-    def whole(windows):
-        return F.array(F.struct(F.lit(0).alias("first"), F.col(windows).alias("windows"))).cast(RUNS).alias("runs")
-
-    # a content that occurs twice is repeated throughout; of the others, what the comparison has found
-    outcome = compared.unionByName(contents.where("copied").select("anchor", "content", whole("part.windows")))
-    found = candidates.where("NOT differ").select("key", "start", whole("windows")).unionByName(
-        candidates.where("differ").join(outcome, ["anchor", "content"]).select("key", "start", "runs"))
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.col("windows"))).cast(RUNS)
+    found = candidates.where("copied").select("key", "start", whole.alias("runs")).unionByName(
+        contents.where("NOT copied").select("anchor", "content", "part.key", "part.start")
+        .join(compared, ["anchor", "content"]).select("key", "start", "runs"))
     runs = found.select("key", F.explode("runs").alias("run"), "start").select(
         "key", F.struct((F.col("start") + F.col("run.first")).alias("first"), F.col("run.windows").alias("windows")).alias("run"))
     # equal texts give equal runs, which the partial aggregate folds into one
