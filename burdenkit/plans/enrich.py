@@ -59,6 +59,24 @@ def estimated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_from(enriched_fact(star, census))
 
 
+def yearly_trends(events: DataFrame) -> DataFrame:
+    """Per question, value type, stratum and state, the least-squares slope of the yearly mean of TotalEvents."""
+    keys = ["QuestionID", "DataValueTypeID", "StratificationID", "LocationID"]
+    yearly = (events.where("YearStart = YearEnd AND TotalEvents IS NOT NULL")
+              .withColumn("DataValueTypeID", F.upper("DataValueTypeID"))
+              .groupBy(*keys, "YearStart").agg(F.avg("TotalEvents").alias("_events")))
+    return yearly.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("n_years"), F.min("YearStart").alias("first_year"),
+        F.max("YearStart").alias("last_year"), F.avg("_events").alias("avg_events"),
+        F.round(F.regr_slope("_events", "YearStart"), 4).alias("yearly_change")).where("n_years > 1")
+
+
+def state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a burden rises or falls: the yearly trend of estimated events of every question, stratum and state."""
+    star, census = IndicatorStar(spark, data_dir), CensusCells(spark, data_dir)
+    return yearly_trends(events_from(enriched_fact(star, census, numbered=False)))
+
+
 def population_detail(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
     """The population cells behind observations (all of them unless ``ids`` is given)."""
     star, census = IndicatorStar(spark, data_dir), CensusCells(spark, data_dir)

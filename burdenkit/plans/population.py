@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from burdenkit.functions.codebooks import TOP_AGE, WILDCARD_ETHNICITY, WILDCARD_
 from burdenkit.operators.census import CELL_COLUMNS, population_state, population_stratification
 from burdenkit.plans.models import CensusCells, IndicatorStar
 from burdenkit.session import run_folder
-from burdenkit.sources.store import write_by_period, write_tables
+from burdenkit.sources.store import publish_version, write_by_period, write_tables
 
 
 def build_population_star(census: CensusCells, out_dir: str) -> dict[str, str]:
@@ -54,6 +55,30 @@ def cohort_population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
                              WILDCARD_SEX, WILDCARD_ETHNICITY, WILDCARD_ORIGIN)
 
 
+def rollup_with_wildcards(cells: DataFrame) -> DataFrame:
+    """Population per state, year and age for every mix of sex, ethnicity and origin, each also as its wildcard.
+
+    A cell whose sex, ethnicity or origin is NULL counts under that column's wildcard only.
+    """
+    keys = ["StateID", "Year", "Age"]
+    wildcards = {"Sex": WILDCARD_SEX, "Ethnicity": WILDCARD_ETHNICITY, "Origin": WILDCARD_ORIGIN}
+    mixes = [[F.col(c) for c in [*keys, *(c for c, kept in zip(wildcards, mix) if kept)]]
+             for mix in product([True, False], repeat=3)]
+    # cells of one stratum are added up first, so that each sum is copied into the mixes and not each cell
+    strata = cells.groupBy(*keys, *wildcards).agg(F.sum("Population").alias("Population"))
+    sums = strata.groupingSets(mixes, *keys, *wildcards).agg(
+        F.sum("Population").alias("Population"), *[F.grouping(c).alias(f"_{c}") for c in wildcards])
+    labelled = sums.select(*keys, *[F.when(F.col(f"_{c}") == 1, F.lit(w)).otherwise(F.col(c)).alias(c)
+                                    for c, w in wildcards.items()], "Population")
+    return labelled.dropna(subset=list(wildcards))
+
+
+def population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the populations of all wildcard mixes as the current version of a table that reports read."""
+    rollup = rollup_with_wildcards(CensusCells(spark, data_dir).cells)
+    return spark.read.parquet(publish_version(rollup, f"{run_folder(spark, 'population_rollup')}/rollup"))
+
+
 def state_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total population of every state and year, with the state's name."""
     census = CensusCells(spark, data_dir)

@@ -930,3 +930,25 @@ counts AS (""" + "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS
                                       for t in _INVENTORY_TABLES) + """)
 SELECT c.table_name, c.n_rows, d.n_columns, d.columns FROM counts c JOIN described d USING (table_name)
 """
+
+# Each cell counts under its own label and under the wildcard of each column.
+POPULATION_ROLLUP_SQL = "WITH " + CELLS_CTE + """
+SELECT StateID, CAST(Year AS INTEGER) AS Year, CAST(Age AS INTEGER) AS Age, s AS Sex, e AS Ethnicity, o AS Origin,
+       CAST(sum(Population) AS BIGINT) AS Population
+FROM (SELECT *, unnest([Sex, 'Both']) AS s FROM
+      (SELECT *, unnest([Ethnicity, 'All']) AS e FROM
+       (SELECT *, unnest([Origin, 'Both']) AS o FROM cells)))
+WHERE s IS NOT NULL AND e IS NOT NULL AND o IS NOT NULL
+GROUP BY ALL
+"""
+
+STATE_TRENDS_SQL = "WITH " + ENRICHED_CTE + """,
+yearly AS (
+  SELECT QuestionID, upper(DataValueTypeID) AS DataValueTypeID, StratificationID, LocationID, YearStart AS y,
+         avg(TotalEvents) AS v
+  FROM events WHERE YearStart = YearEnd AND TotalEvents IS NOT NULL GROUP BY ALL)
+SELECT QuestionID, DataValueTypeID, StratificationID, LocationID, CAST(count(*) AS INTEGER) AS n_years,
+       CAST(min(y) AS INTEGER) AS first_year, CAST(max(y) AS INTEGER) AS last_year, avg(v) AS avg_events,
+       round(regr_slope(v, y), 4) AS yearly_change
+FROM yearly GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""

@@ -32,8 +32,11 @@ def read_feed(spark: SparkSession, data_dir: str, name: str = "indicator_feed")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A headered CSV scan; with a schema no inference pass is made."""
-    reader = spark.read.option("header", True)
+    """A headered CSV scan; with a schema no inference pass is made.
+
+    Rows end in a line feed. Quoted fields may hold commas, line breaks and doubled quotes; backslashes are plain text.
+    """
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", escape='"')
     return (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
 
 

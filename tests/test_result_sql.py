@@ -18,6 +18,7 @@ CASES = [
     ("top_states_per_year", reports.top_states_per_year, ref.TOP_STATES_PER_YEAR_SQL),
     ("cohort_population_by_year", population.cohort_population_by_year, ref.COHORT_POPULATION_BY_YEAR_SQL),
     ("state_population_totals", population.state_population_totals, ref.STATE_POPULATION_TOTALS_SQL),
+    ("population_rollup", population.population_rollup, ref.POPULATION_ROLLUP_SQL),
     ("diagnosis_group_stats", profiling.diagnosis_group_stats, ref.DIAGNOSIS_GROUP_STATS_SQL),
     ("state_totals_clean", sources.state_totals_clean, ref.STATE_TOTALS_CLEAN_SQL),
     ("location_domain_difference", sources.location_domain_difference, ref.LOCATION_DOMAIN_DIFFERENCE_SQL),
@@ -78,3 +79,11 @@ def test_query_matches_sql(spark, data_root, folder, name, job, sql):
     actual = job(spark, data_dir).toPandas()
     expected = duckdb_result(data_dir, sql)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_state_trends_match_sql(spark, data_root, folder):
+    # the engines round a slope that ends in exactly half a unit differently, so the last decimal may differ by one
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(enrich.state_trends(spark, data_dir).toPandas(), duckdb_result(data_dir, ref.STATE_TRENDS_SQL),
+                     abs_=1.01e-4)
