@@ -83,7 +83,7 @@ def test_query_matches_sql(spark, data_root, folder, name, job, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_state_trends_match_sql(spark, data_root, folder):
-    # the engines round a slope that ends in exactly half a unit differently, so the last decimal may differ by one
+    # the engines' slopes differ in their last bits, so one near half a unit may be rounded either way
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(enrich.state_trends(spark, data_dir).toPandas(), duckdb_result(data_dir, ref.STATE_TRENDS_SQL),
                      abs_=1.01e-4)
