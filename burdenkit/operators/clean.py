@@ -38,33 +38,15 @@ def validate_rows(df: DataFrame, excluded: list[str] = NON_STATE_LOCATIONS) -> D
     )
 
 
-def parsed_lookup(df: DataFrame, text: str, parsed: Column, name: str) -> DataFrame:
-    """Each distinct value of ``text`` parsed once: (text, name struct).
-
-    Texts repeat heavily (a few dozen questions, labels and points across
-    millions of rows), so the regular expressions run once per distinct text
-    instead of once per row. The lookup's size is known only at run time;
-    adaptive execution broadcasts it when it is small and keeps a shuffle
-    join otherwise.
-    """
-    return df.select(text).where(F.col(text).isNotNull()).distinct().select(text, parsed.alias(name))
-
-
-def derive_columns(df: DataFrame, per_row: bool = False) -> DataFrame:
+def derive_columns(df: DataFrame) -> DataFrame:
     """Parse coordinates, age range and stratification; rename and canonicalise.
 
-    By default each distinct text is parsed once and joined back; ``per_row``
-    parses every row in place instead, which streaming plans need because a
-    stream cannot be joined to its own aggregation.
+    Every row is parsed in place, so the feed isn't shuffled on texts of few values,
+    and Spark leaves out the parsers whose columns a query doesn't use.
     """
-    parsers = {"GeoLocation": ("_geo", geolocation), "Question": ("_age", age_range_from_question),
-               "Stratification1": ("_strat", stratification)}
-    parsed = df
-    for text, (name, parse) in parsers.items():
-        if per_row:
-            parsed = parsed.withColumn(name, parse(F.col(text)))
-        else:
-            parsed = parsed.join(parsed_lookup(df, text, parse(F.col(text)), name), text, "left")
+    parsed = df.select("*", geolocation(F.col("GeoLocation")).alias("_geo"),
+                       age_range_from_question(F.col("Question")).alias("_age"),
+                       stratification(F.col("Stratification1")).alias("_strat"))
     return parsed.select(
         "YearStart", "YearEnd",
         F.col("LocationAbbr").alias("LocationID"),

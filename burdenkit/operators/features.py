@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from burdenkit.operators.moments import pairwise_moments, pearson_from_moments
 from burdenkit.operators.numbering import add_row_number
 from burdenkit.operators.profile import unpivot
-from burdenkit.operators.quantiles import exact_percentiles
+from burdenkit.operators.quantiles import percentiles_of_counts
 
 
 def fill_missing(df: DataFrame, constants: dict[str, float],
@@ -102,7 +102,9 @@ def woe_iv(df: DataFrame, label: str, columns: list[str], bins: int = 10, few: i
     info = per_value.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("_distinct"), F.sum("events").alias("_tot_ev"), F.sum("non_events").alias("_tot_nev"))
     probs = {f"q{i}": i / bins for i in range(bins + 1)}
-    edges = exact_percentiles(long, ["column_name"], "value", probs).select(
+    many = info.where(F.col("_distinct") > few).select("column_name")
+    counted = per_value.join(F.broadcast(many), "column_name").withColumn("_rows", F.col("events") + F.col("non_events"))
+    edges = percentiles_of_counts(counted, ["column_name"], "value", "_rows", probs).select(
         "column_name", F.array_distinct(F.array(*[F.col(q) for q in probs])).alias("_edges"))
     info = info.join(edges, "column_name", "left")
     v = per_value.join(F.broadcast(info), "column_name")

@@ -35,3 +35,15 @@ def add_row_number(df: DataFrame, order_by: list, name: str = "LogID",
     return (tagged.join(F.broadcast(offsets), "_part")
             .select(*columns, (start_col + F.col("_before") + F.col("_mono") - F.col("_first"))
                     .cast("bigint").alias(name)))
+
+
+def add_running_total(df: DataFrame, order_by: list, amount: str, name: str) -> DataFrame:
+    """The total of ``amount`` over all rows before each row, in ascending order of ``order_by``, NULLs last."""
+    columns, keys = df.columns, [_sort_key(c) for c in order_by]
+    tagged = materialize(df.sort(*keys).select("*", F.spark_partition_id().alias("_part")), "ordered")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_part").agg(F.sum(amount).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .select(*columns, (F.col("_offset") + F.coalesce(F.sum(amount).over(inside), F.lit(0))).alias(name)))

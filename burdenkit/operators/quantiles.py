@@ -1,10 +1,10 @@
 """Exact continuous percentiles without collecting a group into one task.
 
 Spark's exact ``percentile`` aggregate keeps every value of a group in one
-task's memory. Here values are sorted globally (range-partitioned), numbered
-with gap-free positions, and each requested percentile is read from the one
-or two positions that bracket ``p x (n - 1)``, with linear interpolation. The
-work is spread over the cluster however large or skewed a group is.
+task's memory, and a sort can't part equal values. Here rows are first counted
+per distinct value, the counts are added up in order of value, and each
+percentile is read from the one or two values that cover ``p x (n - 1)``, with
+linear interpolation. A value that most rows share is one counted row.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burdenkit.operators.numbering import add_row_number
+from burdenkit.operators.cohort import null_safe_join
+from burdenkit.operators.numbering import add_running_total
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -21,22 +22,26 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     Groups without any non-NULL value are absent.
     """
-    vals = df.where(F.col(value_col).isNotNull()).select(
-        *group_cols, F.col(value_col).cast("double").alias("_v"))
-    numbered = add_row_number(vals, group_cols + ["_v"], name="_pos", start=0)
-    sizes = numbered.groupBy(*group_cols).agg(F.min("_pos").alias("_first"),
-                                              F.count(F.lit(1)).alias("_n"))
-    targets = sizes.select(*group_cols, "_first", "_n", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_p")) for name, p in probs.items()])))
-    h = F.col("_p") * (F.col("_n") - 1)
-    targets = targets.select(*group_cols, "_name", (h - F.floor(h)).alias("_frac"),
-                             (F.col("_first") + F.floor(h)).cast("bigint").alias("_lo"),
-                             (F.col("_first") + F.least(F.floor(h) + 1, F.col("_n") - 1)).cast("bigint")
-                             .alias("_hi"))
-    pos = numbered.select("_pos", "_v")
-    lo = pos.select(F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = pos.select(F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    got = targets.join(lo, "_lo").join(hi, "_hi")
-    value = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    long = got.select(*group_cols, "_name", value.alias("_value"))
-    return long.groupBy(*group_cols).pivot("_name", list(probs)).agg(F.first("_value"))
+    counts = (df.where(F.col(value_col).isNotNull())
+              .groupBy(*group_cols, F.col(value_col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
+    return percentiles_of_counts(counts, group_cols, "_v", "_n", probs)
+
+
+def percentiles_of_counts(counts: DataFrame, group_cols: list[str], value_col: str, count_col: str,
+                          probs: dict[str, float]) -> DataFrame:
+    """``exact_percentiles`` of rows that are already counted per group and distinct value."""
+    rows = counts.select(*group_cols, F.col(value_col).alias("_v"), F.col(count_col).alias("_n"))
+    ordered = add_running_total(rows, [*group_cols, "_v"], "_n", "_before")
+    sizes = ordered.groupBy(*group_cols).agg(F.min("_before").alias("_first"), F.sum("_n").alias("_size"))
+    placed = null_safe_join(ordered, sizes, group_cols, "inner")
+    after = F.col("_before") + F.col("_n") - F.col("_first")
+    last = F.col("_size") - 1
+    found = placed.groupBy(*group_cols).agg(F.max("_size").alias("_size"), *[
+        F.min(F.when(after > at, F.col("_v"))).alias(f"_{end}_{name}") for name, p in probs.items()
+        for end, at in (("lo", F.floor(p * last)), ("hi", F.least(F.floor(p * last) + 1, last)))])
+
+    def value(name: str, p: float):
+        low, high, h = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), p * last
+        return (low + (h - F.floor(h)) * (high - low)).alias(name)
+
+    return found.select(*group_cols, *[value(name, float(p)) for name, p in probs.items()])

@@ -2,29 +2,32 @@
 
 A window partitioned by user puts all of a user's rows in one task. Here
 rows are numbered globally in (key, order) sequence with distributed
-numbering, and each row meets its ``n - 1`` predecessors through an
-equi-join on position, so every frame is assembled from at most ``n`` rows
-wherever they live.
+numbering and cut into blocks of equal size. A window runs per block, which
+also holds the few rows before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burdenkit.operators.numbering import add_row_number
 from burdenkit.operators.quantiles import exact_percentiles
 
+BLOCK_ROWS = 100_000
 
 def trailing_frames(df: DataFrame, key: str, order: list[str], value: str, n: int = 7) -> DataFrame:
     """Every row with ``_frame``: its own value and those of up to n-1 rows before it."""
+    block = F.floor(F.col("_pos") / BLOCK_ROWS)
     numbered = add_row_number(df, [key, *order], name="_pos", start=0)
-    source = numbered.select(F.col("_pos").alias("_src"), F.col(key).alias("_src_key"),
-                             F.col(value).cast("double").alias("_v"))
-    probes = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k")) \
-        .withColumn("_src", F.col("_pos") - F.col("_k"))
-    joined = probes.join(source, "_src").where(F.col(key) == F.col("_src_key"))
-    return joined.groupBy(*df.columns).agg(F.collect_list("_v").alias("_frame"))
+    # the last rows of a block are also sent to the next one, whose first rows look back at them
+    ends = F.col("_pos") % BLOCK_ROWS >= BLOCK_ROWS - (n - 1)
+    copies = numbered.select("*", F.explode(F.when(ends, F.array(block, block + 1)).otherwise(F.array(block))).alias("_block"))
+    window = Window.partitionBy("_block").orderBy("_pos").rowsBetween(-(n - 1), 0)
+    pair = F.struct(F.col(key).alias("k"), F.col(value).cast("double").alias("v"))
+    framed = copies.select("*", F.collect_list(pair).over(window).alias("_rows")).where(F.col("_block") == block)
+    own = F.filter("_rows", lambda r: r["k"].eqNullSafe(F.col(key)) & r["v"].isNotNull())
+    return framed.select(*df.columns, F.transform(own, lambda r: r["v"]).alias("_frame"))
 
 
 def frame_mean(frame: Column) -> Column:

@@ -37,7 +37,7 @@ def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "attach_population")
     paths = write_tables({"fact": star.fact}, out)
     stored = spark.read.parquet(paths["fact"])
-    populations = attach_population_to(stored, star.dims["question"], star.dims["stratification"],
+    populations = attach_population_to(stored, star.labels["question"], star.labels["stratification"],
                                        rollup=census.rollup)
     store_population(spark, paths["fact"], populations, out)
     return spark.read.parquet(current_version(spark, f"{out}/fact_enriched")).select(*ENRICHED_COLUMNS)
@@ -77,13 +77,21 @@ def state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_trends(events_from(enriched_fact(star, census, numbered=False)))
 
 
-def population_detail(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
-    """The population cells behind observations (all of them unless ``ids`` is given)."""
+def population_cells_behind(spark: SparkSession, data_dir: str, question: str | None = None,
+                            state: str | None = None) -> DataFrame:
+    """The population cells behind observations: all of them, or those of a question and a state."""
     star, census = IndicatorStar(spark, data_dir), CensusCells(spark, data_dir)
-    obs = fact_with_cohorts(star)
-    if ids is not None:
-        obs = obs.where(F.col("LogID").isin(*ids))
-    return _population_detail(obs, census.cells)
+    chosen = star.fact
+    if question is not None:
+        chosen = chosen.where(F.col("QuestionID") == question)
+    if state is not None:
+        chosen = chosen.where(F.col("LocationID") == state)
+    return _population_detail(fact_with_cohorts(star, chosen), census.cells)
+
+
+def population_detail(spark: SparkSession, data_dir: str, question: str = "ALC2_2", state: str = "CA") -> DataFrame:
+    """The population cells behind the observations of one question in one state, to audit their sums."""
+    return population_cells_behind(spark, data_dir, question, state)
 
 
 def unmatched_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +117,7 @@ def denormalize(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 def denormalized_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched fact joined to all its dimensions."""
     star, census = IndicatorStar(spark, data_dir), CensusCells(spark, data_dir)
-    return denormalize(enriched_fact(star, census), star.dims).select(
+    return denormalize(enriched_fact(star, census), star.labels).select(
         "LogID", "YearStart", "YearEnd", "LocationID", "LocationDesc", "Latitude", "Longitude",
         "QuestionID", "Question", "AgeStart", "AgeEnd", "TopicID", "Topic", "DataValueTypeID",
         "DataValueType", "StratificationID", "Sex", "Ethnicity", "Origin", "DataValueUnit",

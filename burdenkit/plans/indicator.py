@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from burdenkit.operators.cohort import distinct_cohorts as _distinct_cohorts
 from burdenkit.operators.star import FACT_COLUMNS
 from burdenkit.plans.models import IndicatorStar, fact_with_cohorts
-from burdenkit.session import run_folder
+from burdenkit.session import materialize, run_folder
 from burdenkit.sources.store import write_tables
 
 def indicator_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def distinct_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean observations of the latest start year (the true maximum)."""
-    clean = IndicatorStar(spark, data_dir).clean
+    clean = materialize(IndicatorStar(spark, data_dir).clean, "clean_feed")
     latest = clean.agg(F.max("YearStart").alias("_latest"))
     return (clean.join(latest, clean.YearStart == latest._latest, "left_semi")
             .select("YearStart", "YearEnd", "LocationID", "LocationDesc", "Topic", "QuestionID",

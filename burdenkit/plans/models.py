@@ -1,9 +1,8 @@
 """Shared building blocks of the jobs: the indicator star and the census cells.
 
-Both are built lazily from the input tables. The cleaned feed is checkpointed
-once into the shared folder, because the fact and all five dimensions read
-it; without the cut each of them would repeat the feed scan and the
-deduplication shuffle.
+Both are built lazily from the input tables. Only what a plan reads several
+times is stored: the fact that a population join reads twice, and dimensions
+that are joined to a fact, so that Spark knows how small they are.
 """
 
 from __future__ import annotations
@@ -11,20 +10,39 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burdenkit.functions.codebooks import CENSUS_YEAR_COLUMNS
 from burdenkit.operators.census import population_cells, population_rollup
-from burdenkit.operators.clean import clean_indicators
+from burdenkit.operators.clean import clean_indicators, derive_columns, validate_rows
 from burdenkit.operators.cohort import attach_population, observation_cohorts
 from burdenkit.operators.star import FACT_VALUES, indicator_dimensions, indicator_fact
 from burdenkit.session import materialize
 from burdenkit.sources.tables import read_feed, read_table
 
 
+class StoredTables(dict):
+    """Tables by name, each written once when it is first asked for."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        super().__init__()
+        self._tables = tables
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = materialize(self._tables[name], name)
+        return self[name]
+
+
 class IndicatorStar:
-    """The cleaned feed, its numbered fact and its five dimensions."""
+    """The cleaned feed, its numbered fact and its five dimensions.
 
-    def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None):
+    With ``questions``, observations of other questions are left out before cleaning;
+    the dimensions still describe the whole feed.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None,
+                 questions: list[str] | None = None):
+        self.questions = questions
         self.spark = spark
         self.data_dir = data_dir
         self._feed = feed
@@ -35,11 +53,20 @@ class IndicatorStar:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return materialize(clean_indicators(self.feed), "clean_feed")
+        feed = self.feed
+        if self.questions is not None:
+            feed = feed.where(F.col("QuestionID").isin(*self.questions))
+        return clean_indicators(feed)
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
-        return indicator_dimensions(self.clean)
+        # a repeated row changes no dimension, so these scan a few columns and skip the removal of repeats
+        return indicator_dimensions(derive_columns(validate_rows(self.feed)))
+
+    @cached_property
+    def labels(self) -> StoredTables:
+        """The dimensions as small stored tables, for joins to a fact."""
+        return StoredTables(self.dims)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -48,7 +75,7 @@ class IndicatorStar:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Fact rows without their numbers, for results that never show LogID."""
-        return self.clean.select(*FACT_VALUES)
+        return materialize(self.clean.select(*FACT_VALUES), "fact_rows")
 
 
 class CensusCells:
@@ -78,10 +105,10 @@ class CensusCells:
 def enriched_fact(star: IndicatorStar, census: CensusCells, numbered: bool = True) -> DataFrame:
     """The fact with Population attached (without LogID when ``numbered`` is False)."""
     fact = star.fact if numbered else star.fact_rows
-    return attach_population(fact, star.dims["question"], star.dims["stratification"], rollup=census.rollup)
+    return attach_population(fact, star.labels["question"], star.labels["stratification"], rollup=census.rollup)
 
 
 def fact_with_cohorts(star: IndicatorStar, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows with AgeStart, AgeEnd, Sex, Ethnicity and Origin from the dimensions."""
     return observation_cohorts(fact if fact is not None else star.fact,
-                               star.dims["question"], star.dims["stratification"])
+                               star.labels["question"], star.labels["stratification"])

@@ -12,6 +12,7 @@ from burdenkit.operators import profile
 from burdenkit.plans.models import IndicatorStar
 from burdenkit.session import run_folder
 from burdenkit.sources.store import write_tables
+from burdenkit.session import materialize
 from burdenkit.sources.tables import read_feed, read_table
 
 BANK = "bank_customers"
@@ -46,7 +47,7 @@ def cleaning_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs and distinct values per column before and after cleaning."""
     star = IndicatorStar(spark, data_dir)
     return profile.null_and_distinct_profile(star.feed, "raw").unionByName(
-        profile.null_and_distinct_profile(star.clean, "clean"))
+        profile.null_and_distinct_profile(materialize(star.clean, "clean_feed"), "clean"))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:

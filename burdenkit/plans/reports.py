@@ -10,6 +10,7 @@ from burdenkit.functions.codebooks import (
     ALCOHOL_STRATA, ALCOHOL_TYPE_PAIRS,
 )
 from burdenkit.functions.events import family_filter
+from burdenkit.operators.cohort import attach_population
 from burdenkit.operators.ranking import rank_both_ends, top_bottom_k, top_k_per_group
 from burdenkit.operators.star import with_dimension_labels
 from burdenkit.plans.enrich import events_from
@@ -21,14 +22,14 @@ from burdenkit.sources.store import write_csv
 class Events:
     """Estimated events with access to the indicator dimensions."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, numbered: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, questions: list[str] | None = None):
         self.spark = spark
-        self.star = IndicatorStar(spark, data_dir)
-        self.events = events_from(enriched_fact(self.star, CensusCells(spark, data_dir), numbered))
+        self.star = IndicatorStar(spark, data_dir, questions=questions)
+        self.events = events_from(enriched_fact(self.star, CensusCells(spark, data_dir), numbered=False))
 
     @property
     def dims(self) -> dict[str, DataFrame]:
-        return self.star.dims
+        return self.star.labels
 
     def family(self, family: str) -> DataFrame:
         return self.events.where(family_filter(F.col("DataValueTypeID"), family))
@@ -41,11 +42,21 @@ def _avg_events():
     return F.avg("TotalEvents").alias("AvgEvents")
 
 
+def _yearly_sums(rows: DataFrame) -> DataFrame:
+    """Sum and number of the events per question, stratum, state and year, stored for reports that read them twice."""
+    return materialize(rows.groupBy("QuestionID", "StratificationID", "LocationID", "YearStart").agg(
+        F.sum("TotalEvents").alias("_sum"), F.count("TotalEvents").alias("_n")), "yearly_sums")
+
+
+def _mean_of_sums():
+    return F.try_divide(F.sum("_sum"), F.sum("_n"))
+
+
 def top_states_per_year(spark: SparkSession, data_dir: str, question: str = "ALC2_2",
                         value_type: str = "CRDPREV", stratum: str = "B_B_ALL",
                         k: int = 5) -> DataFrame:
     """For one indicator, the k states with the most affected people in each year."""
-    ev = Events(spark, data_dir)
+    ev = Events(spark, data_dir, questions=[question])
     rows = ev.events.where(
         (F.col("QuestionID") == question) & (F.upper("DataValueTypeID") == value_type.upper())
         & (F.col("StratificationID") == stratum) & (F.col("YearStart") == F.col("YearEnd"))
@@ -83,21 +94,22 @@ def question_state_burden(spark: SparkSession, data_dir: str, family: str = "pop
 
 def paired_alcohol_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-drinking prevalence combined with its intensity and frequency."""
-    ev = Events(spark, data_dir, numbered=True).events.where(F.col("StratificationID").isin(*ALCOHOL_STRATA)) \
-        .withColumn("_type", F.upper("DataValueTypeID"))
+    star = IndicatorStar(spark, data_dir)
+    fact = star.fact.where(F.col("StratificationID").isin(*ALCOHOL_STRATA))
+    kind = F.upper("DataValueTypeID")
     keys = ["LocationID", "StratificationID", "YearStart", "YearEnd", "_pair"]
     pair_map = F.create_map(*[F.lit(x) for kv in ALCOHOL_TYPE_PAIRS.items() for x in kv])
-    base = ev.where((F.col("QuestionID") == ALCOHOL_BASE_QUESTION)
-                    & F.col("_type").isin(*ALCOHOL_TYPE_PAIRS.keys())) \
-        .select("LocationID", "StratificationID", "YearStart", "YearEnd",
-                F.try_element_at(pair_map, F.col("_type")).alias("_pair"), "LogID",
-                F.col("DataValue").alias("_prev"), F.col("TotalEvents").alias("_people"))
+    drinkers = fact.where((F.col("QuestionID") == ALCOHOL_BASE_QUESTION) & kind.isin(*ALCOHOL_TYPE_PAIRS.keys()))
+    events = events_from(attach_population(drinkers, star.labels["question"], star.labels["stratification"],
+                                           rollup=CensusCells(spark, data_dir).rollup))
+    base = events.select("LocationID", "StratificationID", "YearStart", "YearEnd",
+                         F.try_element_at(pair_map, kind).alias("_pair"), "LogID",
+                         F.col("DataValue").alias("_prev"), F.col("TotalEvents").alias("_people"))
 
     def partner(question: str, name: str) -> DataFrame:
-        return ev.where((F.col("QuestionID") == question)
-                        & F.col("_type").isin(*ALCOHOL_TYPE_PAIRS.values())) \
+        return fact.where((F.col("QuestionID") == question) & kind.isin(*ALCOHOL_TYPE_PAIRS.values())) \
             .select("LocationID", "StratificationID", "YearStart", "YearEnd",
-                    F.col("_type").alias("_pair"), F.col("DataValue").alias(name))
+                    kind.alias("_pair"), F.col("DataValue").alias(name))
 
     triples = base.join(partner(ALCOHOL_INTENSITY_QUESTION, "_int"), keys) \
         .join(partner(ALCOHOL_FREQUENCY_QUESTION, "_freq"), keys)
@@ -149,12 +161,12 @@ def yearly_trend_extreme_states(spark: SparkSession, data_dir: str, k: int = 5,
                                 family: str = "population") -> DataFrame:
     """Yearly mean events per stratum for the k highest and k lowest states."""
     ev = Events(spark, data_dir)
-    rows = ev.family(family)
-    scores = rows.groupBy("LocationID").agg(F.avg("TotalEvents").alias("_score"))
+    rows = _yearly_sums(ev.family(family))
+    scores = rows.groupBy("LocationID").agg(_mean_of_sums().alias("_score"))
     chosen = top_bottom_k(scores, "LocationID", "_score", k)
     trend = rows.join(F.broadcast(chosen), "LocationID") \
         .groupBy("grp", "LocationID", "StratificationID", F.col("YearStart").alias("Year")) \
-        .agg(_avg_events())
+        .agg(_mean_of_sums().alias("AvgEvents"))
     return trend.where(F.col("AvgEvents").isNotNull()) \
         .select("grp", "LocationID", "StratificationID", "Year", "AvgEvents")
 
@@ -166,12 +178,12 @@ def ranked_state_report(spark: SparkSession, data_dir: str, family: str = "popul
     The result is also exported as CSV with a header for the dashboard.
     """
     ev = Events(spark, data_dir)
-    rows = ev.labelled(ev.family(family), {"question": ["TopicID"]})
-    scores = rows.groupBy("TopicID").agg(F.avg("TotalEvents").alias("_score"))
+    rows = ev.labelled(_yearly_sums(ev.family(family)), {"question": ["TopicID"]})
+    scores = rows.groupBy("TopicID").agg(_mean_of_sums().alias("_score"))
     topics = top_bottom_k(scores, "TopicID", "_score", k).select("TopicID").distinct()
     kept = rows.join(F.broadcast(topics), "TopicID", "left_semi")
     groups = kept.groupBy("TopicID", "QuestionID", "StratificationID", "LocationID") \
-        .agg(_avg_events()).where(F.col("AvgEvents").isNotNull())
+        .agg(_mean_of_sums().alias("AvgEvents")).where(F.col("AvgEvents").isNotNull())
     ranked = rank_both_ends(groups, ["QuestionID", "StratificationID"], "AvgEvents", k)
     report = ev.labelled(ranked, {"topic": ["Topic"], "question": ["Question"],
                                   "stratification": ["Sex", "Ethnicity", "Origin"],

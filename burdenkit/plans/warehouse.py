@@ -87,10 +87,10 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str = "burden")
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
     """A short digest of the input files' paths, sizes and modification times."""
-    listing = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables]) \
-        .select("path", "length", "modificationTime").orderBy("path").collect()
-    text = "|".join(f"{r['path']}:{r['length']}:{r['modificationTime']}" for r in listing)
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    digest = F.xxhash64("path", "length", "modificationTime")
+    summary = files.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.cast("decimal(38,0)"))).first()
+    return hashlib.sha1("|".join(map(str, summary)).encode()).hexdigest()[:16]
 
 
 def _completed(spark: SparkSession, log_path: str, refresh_id: str) -> dict[str, str]:
@@ -129,7 +129,6 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str, database: str = "
                                              "stratification")}
     paths.update({"population": f"{pop}/population", "population_state": f"{pop}/population_state",
                   "population_stratification": f"{pop}/population_stratification"})
-    load_warehouse(spark, database, paths, base).collect()
     enriched_path = done.get("population_update")
     if enriched_path is None:
         fact = spark.read.parquet(paths["fact"])
@@ -138,10 +137,8 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str, database: str = "
                                      spark.read.parquet(paths["population"]))
         enriched_path = store_population(spark, paths["fact"], enriched, base)
         _mark(spark, log, refresh_id, "population_update", enriched_path)
-    table = f"{database}.Indicator"
-    if "Population" not in spark.table(table).columns:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (Population BIGINT)")
-    switch_location(spark, table, enriched_path)
+    # readers see the new tables only now that all of them are complete
+    load_warehouse(spark, database, {**paths, "fact": enriched_path}, base).collect()
     return spark.table(f"{database}.Indicator").select(*ENRICHED_COLUMNS)
 
 

@@ -157,7 +157,7 @@ def test_detail_sums_equal_attached_population(spark, data_root, folder):
     from burdenkit.plans import enrich
 
     d = f"{data_root}/{folder}"
-    detail = enrich.population_detail(spark, d).groupBy("LogID").agg(F.sum("Population").alias("s"))
+    detail = enrich.population_cells_behind(spark, d).groupBy("LogID").agg(F.sum("Population").alias("s"))
     attached = enrich.attach_population(spark, d).select("LogID", "Population")
     joined = attached.join(detail, "LogID", "full")
     bad = joined.where(~F.col("s").eqNullSafe(F.col("Population")))

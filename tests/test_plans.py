@@ -37,3 +37,31 @@ def test_moving_window_has_no_per_user_window(spark, data_root):
 def test_scan_prunes_columns(spark, data_root):
     plan = _plan(profiling.diagnosis_group_stats(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<state:string,year_diagnosed:int,disease:string,age:int>" in plan
+
+
+def test_one_question_is_filtered_in_the_feed_scan(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from burdenkit.plans.models import IndicatorStar
+
+    star = IndicatorStar(spark, f"{data_root}/sf0.001", questions=["ALC2_2"])
+    plan = _plan(star.clean)
+    assert "PushedFilters: [" in plan and "EqualTo(QuestionID,ALC2_2)" in plan
+    assert "Join" not in plan and plan.count("Exchange") == 1  # only repeats are looked for
+    assert star.fact_rows.where(F.col("QuestionID") != "ALC2_2").count() == 0
+
+
+def test_reports_attach_populations_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    once = _plan(enrich.estimated_events(spark, d)).count("/census_2020s.parquet")
+    assert once > 0
+    assert _plan(reports.paired_alcohol_burden(spark, d)).count("/census_2020s.parquet") == once
+    # this one reads stored yearly sums
+    assert "/census_2020s.parquet" not in _plan(reports.yearly_trend_extreme_states(spark, d))
+
+
+def test_labels_are_joined_without_a_shuffle_of_the_fact(spark, data_root):
+    from burdenkit.plans.models import IndicatorStar, fact_with_cohorts
+
+    star = IndicatorStar(spark, f"{data_root}/sf0.001")
+    assert "Exchange hashpartitioning" not in _plan(fact_with_cohorts(star, star.fact_rows))
