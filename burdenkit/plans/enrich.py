@@ -89,7 +89,7 @@ def population_cells_behind(spark: SparkSession, data_dir: str, question: str |
     return _population_detail(fact_with_cohorts(star, chosen), census.cells)
 
 
-def population_detail(spark: SparkSession, data_dir: str, question: str = "ALC2_2", state: str = "CA") -> DataFrame:
+def population_detail(spark: SparkSession, data_dir: str, question: str = "ALC2_2", state: str = "UI") -> DataFrame:
     """The population cells behind the observations of one question in one state, to audit their sums."""
     return population_cells_behind(spark, data_dir, question, state)
 
