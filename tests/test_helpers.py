@@ -7,33 +7,58 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from burdenkit.sources.tables import read_file_set, read_parquet_union
+from burdenkit.plans.sources import ingest_workbooks
+from burdenkit.sources.tables import read_file_set, read_parquet_union, read_table
 from burdenkit.sources.workbooks import index_rows, read_workbooks
 
-# A tiny workbook sheet and its shared strings, made up for the test.
-SHEET = """<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
-<row r="1"><c r="A1" t="s"><v>0</v></c></row>
-<row r="3"><c r="A3" t="s"><v>1</v></c><c r="C3"><v>1234</v></c></row>
+# A tiny workbook, made up for the test: its first sheet is stored as the second file.
+MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PARTS = {
+    "xl/workbook.xml": f"""<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet name="Table" sheetId="1" r:id="b"/>
+<sheet name="Notes" sheetId="2" r:id="a"/></sheets></workbook>""",
+    "xl/_rels/workbook.xml.rels": f"""<Relationships><Relationship Id="a" Type="{LINKS}/worksheet"
+Target="worksheets/sheet1.xml"/><Relationship Id="b" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet2.xml"/></Relationships>""",
+    "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData><row><c><v>7</v></c></row></sheetData></worksheet>",
+    "xl/worksheets/sheet2.xml": f"""<worksheet {MAIN}><sheetData>
+<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2"/></row>
+<row r="3"><c r="A3" t="s"><v>1</v></c><c r="C3"><v>1234</v></c><c r="D3" t="inlineStr"><is><t></t></is></c></row>
 <row r="4"><c r="A4" t="inlineStr"><is><t>.85+</t></is></c><c r="B4" t="s"><v>2</v></c></row>
-</sheetData></worksheet>"""
-STRINGS = """<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
-<si><t>title</t></si><si><t>.Under 5 years</t></si><si><t>1,000</t></si></sst>"""
+</sheetData></worksheet>""",
+    "xl/sharedStrings.xml": f"""<sst {MAIN}><si><t xml:space="preserve"> title </t></si>
+<si><r><t>.Under </t></r><r><t>5 years</t></r><rPh><t>hint</t></rPh></si><si><t>1,000</t></si></sst>""",
+}
 
 
 def test_read_workbooks(spark, tmp_path):
     folder = tmp_path / "books"
     folder.mkdir()
     with zipfile.ZipFile(folder / "Wenlène Shore_pop_by_sex_and_age_2010-2019.xlsx", "w") as zf:
-        zf.writestr("xl/worksheets/sheet1.xml", SHEET)
-        zf.writestr("xl/sharedStrings.xml", STRINGS)
+        for name, part in PARTS.items():
+            zf.writestr(name, part)
+    (folder / "broken.xlsx").write_bytes(b"PK")
     rows = sorted(read_workbooks(spark, str(folder)).collect(), key=lambda r: r["row_idx"])
     assert [(r["row_idx"], r["cells"]) for r in rows] == [
-        (0, ["title"]), (2, [".Under 5 years", None, "1234"]), (3, [".85+", "1,000"])]
+        (0, [" title ", None, None]), (2, [".Under 5 years", None, "1234"]), (3, [".85+", "1,000", None])]
     assert rows[0]["source_file"] == "Wenlène Shore_pop_by_sex_and_age_2010-2019.xlsx"
     again = index_rows(read_workbooks(spark, str(folder)), "row_idx > 0").collect()
     assert sorted(r["row_idx"] for r in again) == [0, 1]
 
 
+def test_workbooks_give_population_tables(spark, data_root, tmp_path):
+    files = read_table(spark, f"{data_root}/sf0.001", "workbook_files")
+    paths = ingest_workbooks(files, str(tmp_path / "out"))
+    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    books = files.where("path LIKE '%.xlsx'").count()
+    damaged = stored["damaged_workbooks"].count()
+    assert 0 < damaged < books
+    assert stored["grids"].select("path").distinct().count() == books - damaged
+    for name in ("population_by_sex_age", "population_by_sex_race_origin"):
+        # a few count cells of the sheets are empty
+        assert stored[name].where("Population IS NOT NULL").count() > 0.99 * stored[name].count() > 0
+
+
+
 def test_read_file_set_labels(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
