@@ -16,6 +16,7 @@ from burdenkit.session import materialize
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Use of this source code is governed by an Apache 2.0 license."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -25,12 +26,19 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "You can redistribute it and/or modify it under the terms of the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Use of this source code is governed by an MIT-style license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 #: Every template holds one of these, and a sentence without any is no licence statement.
-CUE = "(?i)licen[sc]e|redistribut|hereby granted"
-SENTENCE_END = r"\n+|(?<=[.!?;])\s+"
+CUE = "(?i)licen[sc]e|redistribut|hereby"
+#: What stands before the words of a line: indentation and comment marks.
+LINE_START = r"(^|\n)[^\p{L}\p{N}\n]*(?:(?i:dnl|rem)[ \t]+)?"
+#: A blank line, or a stop that is not that of "v. 2.0". Where the licence can be found does not tell which one it is.
+SENTENCE_END = r"\n{2,}|(?<=[.!?;])(?<!\b[vV]\.)\s+|\s+(?=(?:(?:that|which)\s+can\s+be\s+)?found\s+in\s)"
+#: Lines of a sentence that are also compared without the rest, as a title or code without a stop may stand next to them.
+LINES_TOGETHER = 4
 LEAST_SIMILARITY = 0.6
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
 
@@ -43,6 +51,18 @@ def _parent(path):
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def _statements(text):
+    """Sentences of ``text`` that hold a cue, over line breaks, and the runs of their lines that hold one."""
+    def runs(sentence):
+        lines = F.split(sentence, "\n")
+        some = F.transform(F.sequence(F.lit(1), F.size(lines)), lambda first: F.transform(
+            F.sequence(F.lit(1), F.lit(LINES_TOGETHER)), lambda n: F.array_join(F.slice(lines, first, n), " ")))
+        return F.when(F.contains(sentence, F.lit("\n")), F.concat(F.array(F.array_join(lines, " ")), F.flatten(some))).otherwise(F.array(sentence))
+
+    sentences = F.filter(F.split(F.regexp_replace(text, LINE_START, "$1"), SENTENCE_END), lambda s: s.rlike(CUE))
+    return F.array_distinct(F.filter(F.flatten(F.transform(sentences, runs)), lambda s: s.rlike(CUE)))
+
+
 def detect_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                     similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """(path, licence, similarity) of the files that state a licence: their closest template.
@@ -52,7 +72,7 @@ def detect_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     """
     spark = files.sparkSession
     sentences = files.where(F.col("text").rlike(CUE)).select(
-        "path", F.explode(F.array_distinct(F.split("text", SENTENCE_END))).alias("sentence")).where(F.col("sentence").rlike(CUE))
+        "path", F.explode(_statements(F.col("text"))).alias("sentence"))
     # a sentence that stands in many files is compared once
     distinct = materialize(sentences.groupBy("sentence").agg(F.count(F.lit(1)).alias("files")), "licence_sentences")
     total = distinct.agg(F.sum("files")).first()[0] or 0

@@ -211,6 +211,19 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_licence_statements_over_several_lines(spark):
+    files = [("a/LICENSE", "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file."), ("a/x.go", "package x"),
+             ("b.go", "// Copyright 2009 Somebody\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\n\npackage b"),
+             ("c.go", "// Use of this source code is governed by an MIT-style\n// license that can be found in the LICENSE file.\n"),
+             ("d.c", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one. */"),
+             ("e.py", "# Permission is hereby\n# granted, free of charge,\n# to any person obtaining\n# a copy of this\n# software\n# and its files.")]
+    # among many others, words outside the templates weigh more
+    files += [(f"more/{i}/{path}", text) for i in range(500) for path, text in files]
+    found = {r["path"]: r["licence"] for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {path: found[path] for path, _ in files[:6]} == {
+        "a/LICENSE": "BSD-3-Clause", "a/x.go": "BSD-3-Clause", "b.go": "BSD-3-Clause", "c.go": "MIT", "d.c": "MPL-2.0", "e.py": "MIT"}
+
+
 def test_site_priors_shrink_small_sites(spark):
     rows = [("big", "x", 0.9)] * 200 + [("bad", "x", 0.1)] * 200 + [("tiny", "y", 0.1)]
     site = {r["_host"]: r for r in quality.site_posteriors(spark.createDataFrame(rows, "_host string, _path string, p_document double")).collect()}
