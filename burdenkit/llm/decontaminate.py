@@ -8,18 +8,20 @@ share of the item's words that the tiles cover shows a leak even if its passages
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burdenkit.session import ship_package
+from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
 
+HITS = "array<struct<item_id: bigint, coverage: double>>"
 LEAST_TILE = 5
 LEAST_COVERAGE = 0.8
-#: Words of test items that are sent to the tasks at a time; a larger benchmark takes several passes' worth of blocks.
+#: Words of test items that are held at a time; a larger benchmark takes several passes over the documents.
 BLOCK_WORDS = 2_000_000
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -100,7 +102,7 @@ class TestItems:
 
 
 def _match(text, items):
-    @F.pandas_udf("array<struct<item_id: bigint, coverage: double>>")
+    @F.pandas_udf(HITS)
     def match(texts: pd.Series) -> pd.Series:
         block = items.value
         return pd.Series([[{"item_id": i, "coverage": c} for i, c in block.matches(t)] for t in texts])
@@ -122,12 +124,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = LEAST_CO
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     blocks = words // BLOCK_WORDS + 1
     text = F.coalesce("text", F.lit(""))
-    hits = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        hits.append(_match(text, spark.sparkContext.broadcast(TestItems([tuple(r) for r in own]))))
     new = ["item_ids", "coverage", "contaminated"]
-    found = docs.drop(*new).withColumn("_hits", F.concat(*hits))
+    docs = docs.drop(*new)
+
+    def share(block):
+        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        return spark.sparkContext.broadcast(TestItems([tuple(r) for r in own]))
+
+    if blocks == 1:
+        found = docs.withColumn("_hits", _match(text, share(0)))
+    else:
+        # the matches of a block are written before the next one is read, so that no process holds two
+        docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+        written = []
+        for block in range(blocks):
+            shared = share(block)
+            matches = docs.select("_row", _match(text, shared).alias("_hits")).where(F.size("_hits") > 0)
+            written.append(materialize(matches, "matches"))
+            shared.destroy()
+        hits = reduce(DataFrame.unionByName, written).groupBy("_row").agg(F.flatten(F.collect_list("_hits")).alias("_hits"))
+        found = docs.join(hits, "_row", "left").drop("_row").withColumn("_hits", F.coalesce("_hits", F.array().cast(HITS)))
     covering = F.filter("_hits", lambda h: h["coverage"] >= coverage)
     return found.withColumns({
         "item_ids": F.array_sort(F.array_distinct(F.transform(covering, lambda h: h["item_id"]))),

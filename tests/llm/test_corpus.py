@@ -179,6 +179,27 @@ def test_leaks_in_any_order(spark, texts):
     assert decontaminate.find_leaks(spark.createDataFrame(docs, DOCS), items.limit(0)).where("contaminated").count() == 0
 
 
+def test_blocks_of_a_large_benchmark_are_held_one_at_a_time(spark, monkeypatch):
+    items = [(i, made_text(100 + i, 30)) for i in range(12)]
+    docs = [(i, f"{items[i][1]} and {items[(i + 5) % 12][1]}") for i in range(12)] + [(12, None), (13, "nothing"), (13, "nothing")]
+    docs, items = spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    whole = sorted(decontaminate.find_leaks(docs, items).drop("text").collect())
+    assert [r["item_ids"] for r in whole] == [sorted([i, (i + 5) % 12]) for i in range(12)] + [[]] * 3
+    held, match = [], decontaminate._match
+
+    def watched(text, block):
+        for earlier in held:
+            with pytest.raises(Exception, match="destroyed"):
+                earlier.unpersist()
+        held.append(block)
+        return match(text, block)
+
+    monkeypatch.setattr(decontaminate, "_match", watched)
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 100)
+    assert sorted(decontaminate.find_leaks(docs, items).drop("text").collect()) == whole
+    assert len(held) == 4
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16))
