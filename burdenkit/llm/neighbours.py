@@ -3,6 +3,7 @@
 The tree is fitted on a bounded sample and every vector is filed under the leaf that it descends to. A query
 visits leaves best bin first: a priority queue over the whole tree gives the next closest node each time. How
 many leaves to visit is calibrated: the visits widen until sampled queries find enough of their true neighbours.
+A query whose leaves hold too few rows goes on to the next ones.
 """
 
 from __future__ import annotations
@@ -73,13 +74,14 @@ class Tree:
                 waiting += [(child, rows[nearest == i]) for i, child in enumerate(self.children[node])]
         return leaves
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves, best bin first."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves, best bin first, and more until they hold ``least`` rows (``held`` by leaf)."""
+        queue, found, rows = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or rows < least):
             node = heapq.heappop(queue)[1]
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                rows += 0 if held is None else held[self.leaf[node]]
                 continue
             for child, nearness in zip(self.children[node], self.centres[self.children[node]] @ query):
                 heapq.heappush(queue, (-nearness, child))
@@ -108,11 +110,11 @@ def _by_leaf(tree):
     return file
 
 
-def _visits(tree, leaves: int):
+def _visits(tree, leaves: int, held: np.ndarray, least: int):
     def visit(batches):
         for batch in batches:
             if len(batch):
-                found = [tree.value.visit(q, leaves) for q in unit_rows(batch["embedding"])]
+                found = [tree.value.visit(q, leaves, held, least) for q in unit_rows(batch["embedding"])]
                 yield batch.assign(leaf=found).explode("leaf").astype({"leaf": "int64"})
 
     return visit
@@ -165,8 +167,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, recall: float =
         tree = spark.sparkContext.broadcast(fitted)
         filed = materialize(usable.mapInPandas(_by_leaf(tree), "vec_id bigint, embedding array<double>, _asks boolean, "
                                                                "_row bigint, leaf bigint"), "filed")
+        held = np.zeros(fitted.leaves, dtype=np.int64)
+        for leaf, rows in filed.groupBy("leaf").count().collect():
+            held[leaf] = rows
+        # one row more than asked for, as a query may meet itself
         asked = materialize(usable.where("_asks").select(F.col("vec_id").alias("query_id"), F.col("_row").alias("_query"), "embedding")
-                            .mapInPandas(_visits(tree, leaves), "query_id bigint, _query bigint, embedding array<double>, leaf bigint"), "visits")
+                            .mapInPandas(_visits(tree, leaves, held, k + 1), "query_id bigint, _query bigint, embedding array<double>, leaf bigint"), "visits")
 
         # a leaf with many rows or visits is cut into blocks of bounded size, and every pair of its blocks meets
         def blocks(df, name):

@@ -220,6 +220,15 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id bigint, embedding array<double>"), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_five_among_many_copies(spark):
+    rng = np.random.default_rng(0)
+    vectors, apart = np.ones((600, 8)), rng.choice(600, 10, replace=False)
+    vectors[apart] = rng.normal(size=(10, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id").isin(apart.tolist())).collect()
+    assert collections.Counter(r["query_id"] for r in found) == {i: 5 for i in apart.tolist()}
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.c", "int x;"), ("a/b/c/COPYING.txt", "Licensed under the Apache License, Version 2.0."),
              ("a/b/c/d/y.c", None), ("a/own.c", "Code.\nThis work is licensed under the GNU General Public License, version 3.\nmore"), ("z.c", ""), (None, "text"),
