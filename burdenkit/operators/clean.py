@@ -38,8 +38,8 @@ def validate_rows(df: DataFrame, excluded: list[str] = NON_STATE_LOCATIONS) -> D
     )
 
 
-def derive_columns(df: DataFrame) -> DataFrame:
-    """Parse coordinates, age range and stratification; rename and canonicalise.
+def derive_columns(df: DataFrame, origin: tuple[str, ...] = ()) -> DataFrame:
+    """Parse coordinates, age range and stratification; rename and canonicalise. Columns of ``origin`` are kept.
 
     Every row is parsed in place, so the feed isn't shuffled on texts of few values,
     and Spark leaves out the parsers whose columns a query doesn't use.
@@ -48,7 +48,7 @@ def derive_columns(df: DataFrame) -> DataFrame:
                        age_range_from_question(F.col("Question")).alias("_age"),
                        stratification(F.col("Stratification1")).alias("_strat"))
     return parsed.select(
-        "YearStart", "YearEnd",
+        *origin, "YearStart", "YearEnd",
         F.col("LocationAbbr").alias("LocationID"),
         "LocationDesc", "TopicID", "Topic", "QuestionID", "Question",
         canonical_unit(F.col("DataValueUnit")).alias("DataValueUnit"),
@@ -64,6 +64,6 @@ def derive_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_indicators(feed: DataFrame) -> DataFrame:
-    """Raw feed rows to validated observations (one row per kept distinct row)."""
-    return derive_columns(validate_rows(select_and_dedupe(feed)))
+def clean_indicators(feed: DataFrame, origin: tuple[str, ...] = ()) -> DataFrame:
+    """Raw feed rows to validated observations: one row per kept distinct row, of each ``origin`` on its own."""
+    return derive_columns(validate_rows(select_and_dedupe(feed, [*origin, *FEED_KEPT_COLUMNS])), origin)

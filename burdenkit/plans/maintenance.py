@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from burdenkit.operators.maintenance import merge_by_key, new_members, next_id, number_new_rows, rows_to_append
@@ -16,10 +15,7 @@ DIMENSION_KEYS = {"location": "LocationID", "question": "QuestionID", "topic": "
 
 def current_fact(spark: SparkSession, star_dir: str) -> str:
     """Where the star's fact stands now: its latest merged version, or the fact as first built."""
-    try:
-        return current_version(spark, f"{star_dir}/fact_versions")
-    except AnalysisException:  # nothing has been merged yet
-        return f"{star_dir}/fact"
+    return current_version(spark, f"{star_dir}/fact_versions") or f"{star_dir}/fact"
 
 
 def append_dimension_members(spark: SparkSession, star_dir: str, clean: DataFrame) -> None:

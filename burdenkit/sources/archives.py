@@ -34,7 +34,8 @@ _DEC_FIELDS = {n for n, t in FEED_COLUMNS if t == "double"}
 _NAMES = [n for n, _ in FEED_COLUMNS]
 
 PARSED_SCHEMA = T.StructType(
-    [T.StructField("source_path", T.StringType()), T.StructField("line_number", T.IntegerType()),
+    [T.StructField("source_path", T.StringType()), T.StructField("source_time", T.TimestampType()),
+     T.StructField("line_number", T.IntegerType()),
      T.StructField("status", T.StringType()), T.StructField("raw_line", T.StringType())]
     + [T.StructField(n, T.StringType()) for n in _NAMES])
 
@@ -57,24 +58,31 @@ def _check(fields: list[str]) -> str | None:
     return None
 
 
-def _archive_lines(path: str, content: bytes):
+def _member_lines(content: bytes):
+    """The lines of an archive's first file, unpacked as they are read."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        members = [m for m in zf.namelist() if not m.endswith("/")]
+        with zf.open(members[0]) as member:
+            yield from io.TextIOWrapper(member, encoding="utf-8", newline="\n")
+
+
+def _archive_lines(path: str, time, content: bytes):
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            members = [m for m in zf.namelist() if not m.endswith("/")]
-            text = zf.read(members[0]).decode("utf-8")
+        for _ in _member_lines(content):  # damage may show only at the end, and then no line counts
+            pass
     except Exception as exc:  # damaged archive: report it and go on
-        yield [path, None, "damaged_archive", f"{type(exc).__name__}: {exc}"] + [None] * len(_NAMES)
+        yield [path, time, None, "damaged_archive", f"{type(exc).__name__}: {exc}"] + [None] * len(_NAMES)
         return
-    for number, line in enumerate(text.split("\n"), start=1):
-        line = line[:-1] if line.endswith("\r") else line
+    for number, line in enumerate(_member_lines(content), start=1):
+        line = line.removesuffix("\n").removesuffix("\r")
         if number == 1 or line == "":
             continue
         fields = next(csv.reader([line]), [])
         problem = _check(fields)
         if problem is None:
-            yield [path, number, "ok", None] + [v if v != "" else None for v in fields]
+            yield [path, time, number, "ok", None] + [v if v != "" else None for v in fields]
         else:
-            yield [path, number, problem, line] + [None] * len(_NAMES)
+            yield [path, time, number, problem, line] + [None] * len(_NAMES)
 
 
 def _parse_partition(batches):
@@ -82,7 +90,7 @@ def _parse_partition(batches):
     csv.field_size_limit(2**31 - 1)
     for pdf in batches:
         lines = itertools.chain.from_iterable(
-            _archive_lines(path, bytes(content)) for path, content in zip(pdf["path"], pdf["content"]))
+            _archive_lines(*row) for row in zip(pdf["path"], pdf["modificationTime"], pdf["content"]))
         for rows in itertools.batched(lines, _ROWS_PER_FRAME):
             yield pd.DataFrame(list(rows), columns=PARSED_SCHEMA.fieldNames())
 
@@ -94,15 +102,15 @@ def parse_archives(listing: DataFrame, suffix: str = ".zip") -> DataFrame:
     carries a whole archive, so archives are first spread over tasks by path.
     """
     ship_package(listing.sparkSession)
-    zips = listing.where(F.col("path").endswith(suffix)).select("path", "content")
+    zips = listing.where(F.col("path").endswith(suffix)).select("path", "modificationTime", "content")
     return zips.repartition(F.col("path")).mapInPandas(_parse_partition, PARSED_SCHEMA)
 
 
-def typed_feed_rows(parsed: DataFrame) -> DataFrame:
+def typed_feed_rows(parsed: DataFrame, origin: tuple[str, ...] = ("source_path", "line_number")) -> DataFrame:
     """Valid lines cast to the declared feed schema, with their origin."""
     types = dict(FEED_COLUMNS)
     return parsed.where(F.col("status") == "ok").select(
-        "source_path", "line_number",
+        *origin,
         *[F.col(n).cast(types[n]).alias(n) if types[n] != "string" else F.col(n) for n in _NAMES])
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, concurrent: bool = True) -> dict[str, str]:
@@ -45,22 +49,47 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def publish_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version under ``base`` and record it as current.
+def append_record(spark: SparkSession, log: str, record: dict) -> None:
+    """Add a record to a log. It is one file, renamed into place, so readers see it whole or not at all."""
+    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("append").text(log)
+
+
+def read_records(spark: SparkSession, log: str) -> list[dict]:
+    """All records of a log, in no order; none if the log doesn't exist yet."""
+    try:
+        return [json.loads(row["value"]) for row in spark.read.text(log).collect()]
+    except AnalysisException:
+        return []
+
+
+def latest_version(spark: SparkSession, base: str) -> dict:
+    """The last record of what was published under ``base``; empty if nothing was."""
+    return max(read_records(spark, f"{base.rstrip('/')}/_versions"), key=lambda r: (r["number"], r["path"]), default={})
+
 
-    Readers follow the ``_current`` record, so a half-written version is never
+def announce_version(spark: SparkSession, base: str, path: str, **details) -> None:
+    """Make ``path``, which must be complete, the current version under ``base``."""
+    number = latest_version(spark, base).get("number", 0) + 1
+    append_record(spark, f"{base.rstrip('/')}/_versions", {"number": number, "path": path, **details})
+
+
+def new_version(base: str) -> str:
+    """A folder under ``base`` that no version uses yet."""
+    return f"{base.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+
+
+def publish_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version under ``base`` and announce it as current.
+
+    Readers follow the log of versions, so a half-written version is never
     visible and the version being read is never overwritten.
     """
-    import uuid
-
-    spark = df.sparkSession
-    path = f"{base.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    (spark.createDataFrame([(path,)], "path string").coalesce(1)
-     .write.mode("overwrite").json(f"{base.rstrip('/')}/_current"))
+    path = new_version(base)
+    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    announce_version(df.sparkSession, base, path)
     return path
 
 
-def current_version(spark, base: str) -> str:
-    """The path of the current version under ``base``."""
-    return spark.read.json(f"{base.rstrip('/')}/_current").first()["path"]
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The path of the current version under ``base``, if any."""
+    return latest_version(spark, base).get("path")

@@ -52,7 +52,8 @@ def test_long_fields_and_foreign_digits(spark):
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as zf:
         zf.writestr("indicators.csv", "\n".join([",".join(names), line(YearStart="2010", DatavalueFootnote="x" * 200_000), line(YearStart="٢٠١٠")]))
-    rows = parse_archives(spark.createDataFrame([("a.zip", content.getvalue())], "path string, content binary")).collect()
+    rows = parse_archives(spark.createDataFrame([("a.zip", None, content.getvalue())],
+                                                "path string, modificationTime timestamp, content binary")).collect()
     assert [(r["line_number"], r["status"]) for r in rows] == [(2, "ok"), (3, "YearStart is not an integer")]
 
 
