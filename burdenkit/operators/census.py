@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burdenkit.functions.codebooks import (
-    CENSUS_ORIGIN, CENSUS_RACE, CENSUS_SEX, OTHER_ETHNICITY, OTHER_FRACTION_DEN,
-    OTHER_FRACTION_NUM, WILDCARD_ETHNICITY, WILDCARD_ORIGIN, WILDCARD_SEX,
+    CENSUS_ORIGIN, CENSUS_RACE, CENSUS_SEX, OTHER_ETHNICITY, OTHER_FRACTION_DEN, OTHER_FRACTION_NUM,
 )
 from burdenkit.functions.strata import stratification_key
 
@@ -72,25 +71,6 @@ def release_cells(release: DataFrame, year_columns: list[str], places: DataFrame
         "Sex", "Ethnicity", "Origin", F.col("Population").cast("bigint").alias("Population"))
 
 
-def release_rollup(wide: DataFrame, year_columns: list[str],
-                   patterns: list[tuple[bool, bool, bool]]) -> DataFrame:
-    """Wildcard sums of one release, computed on its wide rows and then unpivoted.
-
-    Each wide row carries every year of the release, so expanding and summing
-    it touches a fraction of the rows the long cells would.
-    """
-    variants = [F.struct(
-        (F.col("Sex") if s else F.lit(WILDCARD_SEX)).alias("Sex"),
-        (F.col("Ethnicity") if e else F.lit(WILDCARD_ETHNICITY)).alias("Ethnicity"),
-        (F.col("Origin") if o else F.lit(WILDCARD_ORIGIN)).alias("Origin")) for s, e, o in patterns]
-    expanded = wide.select("StateID", "Age", *year_columns, F.inline(F.array(*variants)))
-    summed = expanded.groupBy("StateID", "Age", "Sex", "Ethnicity", "Origin").agg(
-        *[F.sum(c).alias(c) for c in year_columns])
-    long = unpivot_years(summed, ["StateID", "Age", "Sex", "Ethnicity", "Origin"], year_columns)
-    return long.select("StateID", F.col("Year").cast("int").alias("Year"), "Age", "Sex", "Ethnicity",
-                       "Origin", F.col("Population").cast("bigint").alias("Population"))
-
-
 def population_cells(releases: dict[str, DataFrame], layouts: dict[str, list[str]],
                      places: DataFrame) -> DataFrame:
     """All releases, each read by its own year layout, as one long fact."""
@@ -98,12 +78,15 @@ def population_cells(releases: dict[str, DataFrame], layouts: dict[str, list[str
     return reduce(DataFrame.unionByName, parts)
 
 
-def population_rollup(releases: dict[str, DataFrame], layouts: dict[str, list[str]],
-                      places: DataFrame, patterns: list[tuple[bool, bool, bool]]) -> DataFrame:
-    """Wildcard sums of all releases, for the given wildcard patterns."""
-    parts = [release_rollup(release_wide(releases[name], layouts[name], places), layouts[name], patterns)
-             for name in layouts]
-    return reduce(DataFrame.unionByName, parts)
+def population_by_year(releases: dict[str, DataFrame], layouts: dict[str, list[str]],
+                       places: DataFrame) -> tuple[DataFrame, list[int]]:
+    """All releases as wide rows of state, age and stratum with a column named by each year, and those years."""
+    parts, years = [], []
+    for name, columns in layouts.items():
+        wide = release_wide(releases[name], columns, places)
+        parts.append(wide.withColumnsRenamed({c: str(year_of(c)) for c in columns}))
+        years += map(year_of, columns)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), sorted(years)
 
 
 def population_state(releases: dict[str, DataFrame], places: DataFrame) -> DataFrame:

@@ -7,18 +7,15 @@ direct join would test every cell of a state against every observation. The
 plan here makes it an equi-join:
 
 1. reduce observations to their distinct cohorts;
-2. roll the cells up over every wildcard combination (an explicit eight-way
-   expansion, aggregated map-side first), so that a wildcard becomes a value;
-3. explode each cohort's period into years;
-4. equi-join on state, year, sex, ethnicity and origin, keeping the age test
-   as a residual: each probe meets at most one row per single age;
-5. sum per cohort and join the sums back to the observations null-safely.
+2. keep per state and stratum, wildcards included, a grid of running totals over
+   years and ages (``operators.grids``);
+3. equi-join on state, sex, ethnicity and origin, and read each cohort's sum from
+   four corners of the one grid it meets, however long its period is;
+4. join the sums back to the observations null-safely.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +23,7 @@ from burdenkit.functions.codebooks import (
     CENSUS_ORIGIN, CENSUS_RACE, CENSUS_SEX, OTHER_ETHNICITY, TOP_AGE, WILDCARD_ETHNICITY,
     WILDCARD_ORIGIN, WILDCARD_SEX,
 )
-
-# Every mix of keeping (True) or wildcarding sex, ethnicity and origin.
-ALL_PATTERNS: list[tuple[bool, bool, bool]] = list(product([True, False], repeat=3))
+from burdenkit.operators.grids import people_within
 
 COHORT_COLUMNS: list[str] = ["LocationID", "YearStart", "YearEnd", "AgeStart", "AgeEnd",
                              "Sex", "Ethnicity", "Origin"]
@@ -46,59 +41,16 @@ def distinct_cohorts(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*COHORT_COLUMNS).agg(F.count(F.lit(1)).alias("n_observations"))
 
 
-def wildcard_rollup(cells: DataFrame, patterns: list[tuple[bool, bool, bool]] | None = None) -> DataFrame:
-    """Cells summed for mixes of real values and wildcards, per state, year and age.
-
-    ``patterns`` lists which columns keep their value; by default all eight
-    mixes are produced. Each cell is emitted once per pattern and summed with
-    a map-side partial aggregation before the shuffle.
-    """
-    variants = []
-    for keep_sex, keep_eth, keep_org in (patterns if patterns is not None else ALL_PATTERNS):
-        variants.append(F.struct(
-            (F.col("Sex") if keep_sex else F.lit(WILDCARD_SEX)).alias("Sex"),
-            (F.col("Ethnicity") if keep_eth else F.lit(WILDCARD_ETHNICITY)).alias("Ethnicity"),
-            (F.col("Origin") if keep_org else F.lit(WILDCARD_ORIGIN)).alias("Origin"),
-        ))
-    expanded = cells.select("StateID", "Year", "Age", "Population", F.inline(F.array(*variants)))
-    return (expanded.groupBy("StateID", "Year", "Age", "Sex", "Ethnicity", "Origin")
-            .agg(F.sum("Population").alias("Population")))
-
-
-def _age_matches(age: Column, start: Column, end: Column, top_age: int) -> Column:
-    """Age within [start, end], an end above the top age read as the top age.
-
-    Two NULL bounds match every age; a single NULL bound matches none (``least``
-    would skip the NULL, so the cap is written out).
-    """
-    any_age = start.isNull() & end.isNull()
-    capped = F.when(end > F.lit(float(top_age)), F.lit(float(top_age))).otherwise(end)
-    return any_age | F.coalesce((age >= start) & (age <= capped), F.lit(False))
-
-
-def cohort_populations(cohorts: DataFrame, cells: DataFrame | None = None, top_age: int = TOP_AGE,
-                       rollup=None, patterns: list[tuple[bool, bool, bool]] | None = None) -> DataFrame:
+def cohort_populations(cohorts: DataFrame, grids: DataFrame) -> DataFrame:
     """Population per distinct cohort; cohorts without any matching cell are absent.
 
-    ``rollup`` may supply the wildcard sums for a list of patterns (for example
-    computed from wide census rows); by default they are rolled up from ``cells``.
+    ``grids`` are those of ``operators.grids``: a cohort's sum is read from four corners of its state's and stratum's grid.
     """
-    keys = cohorts.select(*COHORT_COLUMNS).distinct()
-    years = (keys.where(F.col("YearStart") <= F.col("YearEnd"))
-             .select("*", F.explode(F.sequence("YearStart", "YearEnd")).alias("Year")))
-    # All eight wildcard mixes are rolled up: the census side is small, while
-    # finding the mixes the cohorts use would cost an extra pass over the fact.
-    patterns = ALL_PATTERNS if patterns is None else patterns
-    sums = rollup(patterns) if rollup is not None else wildcard_rollup(cells, patterns)
-    rolled = sums.withColumnRenamed("Sex", "cSex") \
-        .withColumnRenamed("Ethnicity", "cEthnicity").withColumnRenamed("Origin", "cOrigin")
-    cond = ((years.LocationID == rolled.StateID) & (years.Year == rolled.Year)
-            & (years.Sex == rolled.cSex) & (years.Ethnicity == rolled.cEthnicity)
-            & (years.Origin == rolled.cOrigin)
-            & _age_matches(rolled.Age, years.AgeStart, years.AgeEnd, top_age))
-    matched = years.join(rolled, cond, "inner")
-    return matched.groupBy(*[years[c] for c in COHORT_COLUMNS]).agg(
-        F.sum(rolled.Population).alias("Population"))
+    g, keys = grids.alias("g"), cohorts.select(*COHORT_COLUMNS).distinct()
+    cond = ((keys.LocationID == F.col("g.StateID")) & (keys.Sex == F.col("g.Sex"))
+            & (keys.Ethnicity == F.col("g.Ethnicity")) & (keys.Origin == F.col("g.Origin")))
+    population = people_within(F.col("g.grid"), keys.YearStart, keys.YearEnd, keys.AgeStart, keys.AgeEnd)
+    return keys.join(g, cond).select(*[keys[c] for c in COHORT_COLUMNS], population.alias("Population")).dropna(subset="Population")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "left") -> DataFrame:
@@ -112,13 +64,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in on])
 
 
-def attach_population(fact: DataFrame, questions: DataFrame, strata: DataFrame,
-                      cells: DataFrame | None = None, top_age: int = TOP_AGE, rollup=None) -> DataFrame:
+def attach_population(fact: DataFrame, questions: DataFrame, strata: DataFrame, grids: DataFrame) -> DataFrame:
     """Every fact row with ``Population``: the sum of its cohort's cells, or NULL."""
     obs = observation_cohorts(fact, questions, strata)
-    sums = cohort_populations(obs, cells, top_age, rollup)
-    joined = null_safe_join(obs, sums, COHORT_COLUMNS, "left")
-    return joined.select(*fact.columns, F.col("Population").cast("bigint").alias("Population"))
+    joined = null_safe_join(obs, cohort_populations(obs, grids), COHORT_COLUMNS, "left")
+    return joined.select(*fact.columns, "Population")
 
 
 def _concrete(col: str, wildcard: str, values: list[str]) -> Column:
@@ -127,19 +77,33 @@ def _concrete(col: str, wildcard: str, values: list[str]) -> Column:
         .otherwise(F.array(F.col(col)))
 
 
+def _age_matches(age: Column, start: Column, end: Column, top_age: int) -> Column:
+    """Age within [start, end], an end above the top age read as the top age.
+
+    Two NULL bounds match every age; a single NULL bound matches none (``least``
+    would skip the NULL, so the cap is written out).
+    """
+    any_age = start.isNull() & end.isNull()
+    capped = F.when(end > F.lit(float(top_age)), F.lit(float(top_age))).otherwise(end)
+    return any_age | F.coalesce((age >= start) & (age <= capped), F.lit(False))
+
+
 def population_detail(observations: DataFrame, cells: DataFrame, top_age: int = TOP_AGE) -> DataFrame:
     """The cells behind each observation (one row per observation and cell).
 
     Wildcards are expanded on the observation side into the concrete census
     values they stand for, so the join is an equi-join on state, year and
-    strata with only the age test left as a residual.
+    strata with only the age test left as a residual. Periods are first clipped
+    to the years of the cells.
     """
+    covered = cells.agg(F.min("Year").alias("first"), F.max("Year").alias("last")).first()
+    first, last = F.lit(covered["first"]), F.lit(covered["last"])
     sexes = list(CENSUS_SEX.values())
     ethnicities = list(CENSUS_RACE.values()) + [OTHER_ETHNICITY]
     origins = list(CENSUS_ORIGIN.values())
-    wants = (observations.where(F.col("YearStart") <= F.col("YearEnd"))
-             .select("LogID", "LocationID", "AgeStart", "AgeEnd",
-                     F.explode(F.sequence("YearStart", "YearEnd")).alias("Year"),
+    start, end = F.greatest("YearStart", first), F.least("YearEnd", last)
+    wants = (observations.where((F.col("YearStart") <= F.col("YearEnd")) & (start <= end))
+             .select("LogID", "LocationID", "AgeStart", "AgeEnd", F.explode(F.sequence(start, end)).alias("Year"),
                      _concrete("Sex", WILDCARD_SEX, sexes).alias("_sx"),
                      _concrete("Ethnicity", WILDCARD_ETHNICITY, ethnicities).alias("_et"),
                      _concrete("Origin", WILDCARD_ORIGIN, origins).alias("_or"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burdenkit.functions.parsing import age_range_from_question
+from burdenkit.operators.clean import derive_columns
 from burdenkit.operators.numbering import add_row_number
 
 FACT_COLUMNS: list[str] = [
@@ -66,6 +67,35 @@ def indicator_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# The feed's columns that each dimension is made of; topics come with their questions.
+FEED_ATTRIBUTES: dict[str, list[str]] = {
+    "location": ["LocationAbbr", "LocationDesc", "GeoLocation"],
+    "question": ["QuestionID", "Question", "TopicID", "Topic"],
+    "value_type": ["DataValueTypeID", "DataValueType"],
+    "stratification": ["Stratification1"],
+}
+
+
+def distinct_attributes(feed: DataFrame) -> DataFrame:
+    """The distinct attributes of every dimension, found in one pass over the feed.
+
+    A row holds the attributes of its ``dimension`` and NULL in all other columns of the feed.
+    """
+    columns = [c for group in FEED_ATTRIBUTES.values() for c in group]
+    sets = [[F.col(c) for c in group] for group in FEED_ATTRIBUTES.values()]
+    found = feed.groupingSets(sets, *columns).agg(*[F.grouping(group[0]).alias(f"_{name}") for name, group in FEED_ATTRIBUTES.items()])
+    dimension = F.coalesce(*[F.when(F.col(f"_{name}") == 0, F.lit(name)) for name in FEED_ATTRIBUTES])
+    return found.select(dimension.alias("dimension"), *[
+        F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in feed.schema.fields])
+
+
+def dimensions_from_attributes(attributes: DataFrame) -> dict[str, DataFrame]:
+    """``indicator_dimensions`` of a feed whose ``distinct_attributes`` these are."""
+    clean = derive_columns(attributes, ("dimension",))
+    return {name: indicator_dimensions(clean.where(F.col("dimension") == ("question" if name == "topic" else name)))[name]
+            for name in ["topic", *FEED_ATTRIBUTES]}
+
+
 def indicator_fact(clean: DataFrame, start=1) -> DataFrame:
     """The fact: clean rows reduced to keys and measures, numbered by FACT_ORDER."""
     numbered = add_row_number(clean.select(*FACT_VALUES), FACT_ORDER, "LogID", start)

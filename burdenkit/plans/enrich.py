@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenkit.functions.events import total_events
-from burdenkit.operators.cohort import attach_population as attach_population_to
 from burdenkit.operators.cohort import population_detail as _population_detail
 from burdenkit.operators.star import FACT_COLUMNS, with_dimension_labels
 from burdenkit.operators.update import update_from
 from burdenkit.plans.models import CensusCells, IndicatorStar, enriched_fact, fact_with_cohorts
 from burdenkit.session import run_folder
-from burdenkit.sources.store import current_version, publish_version, write_tables
+from burdenkit.sources.store import publish_version
 
 ENRICHED_COLUMNS = FACT_COLUMNS + ["Population"]
 
@@ -34,13 +33,8 @@ def store_population(spark: SparkSession, fact_path: str, populations: DataFrame
 def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the population of its state, period, ages and stratum."""
     star, census = IndicatorStar(spark, data_dir), CensusCells(spark, data_dir)
-    out = run_folder(spark, "attach_population")
-    paths = write_tables({"fact": star.fact}, out)
-    stored = spark.read.parquet(paths["fact"])
-    populations = attach_population_to(stored, star.labels["question"], star.labels["stratification"],
-                                       rollup=census.rollup)
-    store_population(spark, paths["fact"], populations, out)
-    return spark.read.parquet(current_version(spark, f"{out}/fact_enriched")).select(*ENRICHED_COLUMNS)
+    path = publish_version(enriched_fact(star, census), f"{run_folder(spark, 'attach_population')}/fact_enriched")
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
 def events_from(enriched: DataFrame) -> DataFrame:

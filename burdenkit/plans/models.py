@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burdenkit.functions.codebooks import CENSUS_YEAR_COLUMNS
-from burdenkit.operators.census import population_cells, population_rollup
-from burdenkit.operators.clean import clean_indicators, derive_columns, validate_rows
+from burdenkit.operators.census import population_by_year, population_cells
+from burdenkit.operators.clean import clean_indicators, validate_rows
 from burdenkit.operators.cohort import attach_population, observation_cohorts
-from burdenkit.operators.star import FACT_VALUES, indicator_dimensions, indicator_fact
+from burdenkit.operators.grids import population_grids
+from burdenkit.operators.star import FACT_VALUES, dimensions_from_attributes, distinct_attributes, indicator_fact
 from burdenkit.session import materialize
 from burdenkit.sources.tables import read_feed, read_table
 
@@ -60,8 +61,8 @@ class IndicatorStar:
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
-        # a repeated row changes no dimension, so these scan a few columns and skip the removal of repeats
-        return indicator_dimensions(derive_columns(validate_rows(self.feed)))
+        # a repeated row changes no dimension, so the feed is scanned once for all of them and its repeats stay in
+        return dimensions_from_attributes(materialize(distinct_attributes(validate_rows(self.feed)), "attributes"))
 
     @cached_property
     def labels(self) -> StoredTables:
@@ -97,15 +98,16 @@ class CensusCells:
     def cells(self) -> DataFrame:
         return population_cells(self.releases, CENSUS_YEAR_COLUMNS, self.places)
 
-    def rollup(self, patterns: list[tuple[bool, bool, bool]]) -> DataFrame:
-        """Wildcard sums for the given patterns, from the wide release rows."""
-        return population_rollup(self.releases, CENSUS_YEAR_COLUMNS, self.places, patterns)
+    @cached_property
+    def grids(self) -> DataFrame:
+        """Running totals over years and ages for every stratum, from the wide release rows."""
+        return population_grids(*population_by_year(self.releases, CENSUS_YEAR_COLUMNS, self.places))
 
 
 def enriched_fact(star: IndicatorStar, census: CensusCells, numbered: bool = True) -> DataFrame:
     """The fact with Population attached (without LogID when ``numbered`` is False)."""
     fact = star.fact if numbered else star.fact_rows
-    return attach_population(fact, star.labels["question"], star.labels["stratification"], rollup=census.rollup)
+    return attach_population(fact, star.labels["question"], star.labels["stratification"], census.grids)
 
 
 def fact_with_cohorts(star: IndicatorStar, fact: DataFrame | None = None) -> DataFrame:

@@ -101,7 +101,7 @@ def paired_alcohol_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     pair_map = F.create_map(*[F.lit(x) for kv in ALCOHOL_TYPE_PAIRS.items() for x in kv])
     drinkers = fact.where((F.col("QuestionID") == ALCOHOL_BASE_QUESTION) & kind.isin(*ALCOHOL_TYPE_PAIRS.keys()))
     events = events_from(attach_population(drinkers, star.labels["question"], star.labels["stratification"],
-                                           rollup=CensusCells(spark, data_dir).rollup))
+                                           CensusCells(spark, data_dir).grids))
     base = events.select("LocationID", "StratificationID", "YearStart", "YearEnd",
                          F.try_element_at(pair_map, kind).alias("_pair"), "LogID",
                          F.col("DataValue").alias("_prev"), F.col("TotalEvents").alias("_people"))

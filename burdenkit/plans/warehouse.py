@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from burdenkit.functions.codebooks import RATE_UNIT_SYNONYMS
 from burdenkit.operators.clean import canonical_unit
 from burdenkit.operators.cohort import attach_population
-from burdenkit.plans.enrich import ENRICHED_COLUMNS, store_population
+from burdenkit.operators.grids import grids_of_cells
+from burdenkit.plans.enrich import ENRICHED_COLUMNS
 from burdenkit.plans.indicator import build_indicator_star
 from burdenkit.plans.models import CensusCells, IndicatorStar
 from burdenkit.plans.population import build_population_star
 from burdenkit.session import run_folder, shared_root
+from burdenkit.sources.store import publish_version
 from burdenkit.sources.tables import read_feed, table_path
 
 # Catalog table names and the stored dataset each one is loaded from.
@@ -134,8 +136,8 @@ def run_refresh(spark: SparkSession, data_dir: str, root: str, database: str = "
         fact = spark.read.parquet(paths["fact"])
         enriched = attach_population(fact, spark.read.parquet(paths["question"]),
                                      spark.read.parquet(paths["stratification"]),
-                                     spark.read.parquet(paths["population"]))
-        enriched_path = store_population(spark, paths["fact"], enriched, base)
+                                     grids_of_cells(spark.read.parquet(paths["population"])))
+        enriched_path = publish_version(enriched, f"{base}/fact_enriched")
         _mark(spark, log, refresh_id, "population_update", enriched_path)
     # readers see the new tables only now that all of them are complete
     load_warehouse(spark, database, {**paths, "fact": enriched_path}, base).collect()

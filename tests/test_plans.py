@@ -65,3 +65,15 @@ def test_labels_are_joined_without_a_shuffle_of_the_fact(spark, data_root):
 
     star = IndicatorStar(spark, f"{data_root}/sf0.001")
     assert "Exchange hashpartitioning" not in _plan(fact_with_cohorts(star, star.fact_rows))
+
+
+def test_all_dimensions_take_one_scan_of_the_feed(spark, data_root):
+    from burdenkit.operators.star import distinct_attributes
+    from burdenkit.plans.models import IndicatorStar
+    from burdenkit.sources.tables import read_feed
+
+    d = f"{data_root}/sf0.001"
+    assert _plan(distinct_attributes(read_feed(spark, d))).count("FileScan") == 1
+    dims = IndicatorStar(spark, d).dims
+    assert set(dims) == {"location", "question", "topic", "value_type", "stratification"}
+    assert all("/indicator_feed.parquet" not in _plan(dim) for dim in dims.values())

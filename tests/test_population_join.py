@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from burdenkit.operators.cohort import attach_population, population_detail
+from burdenkit.operators.grids import grids_of_cells
 
 SEXES, ORIGINS = ["Male", "Female"], ["Not Hispanic", "Hispanic"]
 RACES = ["White", "Black", "AIAN", "Asian", "NHPI", "Multiracial"]
@@ -28,6 +29,11 @@ def cells(spark):
                                        "Origin string, Population bigint")
 
 
+@pytest.fixture(scope="module")
+def grids(cells):
+    return grids_of_cells(cells)
+
+
 # Made-up observations: (LogID, years, ages, strata, expected population).
 OBSERVATIONS = [
     (1, 2010, 2010, None, None, "Both", "All", "Both", 216720),
@@ -43,6 +49,12 @@ OBSERVATIONS = [
     (11, 2010, 2010, None, None, None, None, None, None),
     (12, 2010, 2010, 0.0, 0.0, "Female", "Black", "Hispanic", 100),
     (13, 2010, 2010, 18.0, math.inf, "Both", "All", "Both", 68 * (24 * 100 + 4 * 30)),
+    (14, 2011, 2147483647, None, None, "Both", "All", "Both", 216720),
+    (15, -2147483648, 2010, None, None, "Both", "All", "Both", 216720),
+    (16, -2147483648, 2147483647, -5.0, 900.0, "Both", "All", "Both", 433440),
+    (17, 2010, 2010, math.inf, math.inf, "Both", "All", "Both", None),
+    (18, 2010, 2010, 85.0, 85.0, "Male", "Other", "Hispanic", 30),
+    (19, 2010, 2010, 20.0, 10.0, "Both", "All", "Both", None),
 ]
 
 
@@ -57,14 +69,14 @@ def _obs_frames(spark):
     return fact, questions, strata
 
 
-def test_attach_population_cases(spark, cells):
+def test_attach_population_cases(spark, grids):
     fact, questions, strata = _obs_frames(spark)
-    got = {r["LogID"]: r["Population"] for r in attach_population(fact, questions, strata, cells).collect()}
+    got = {r["LogID"]: r["Population"] for r in attach_population(fact, questions, strata, grids).collect()}
     expected = {o[0]: o[8] for o in OBSERVATIONS}
     assert got == expected
 
 
-def test_both_equals_male_plus_female(spark, cells):
+def test_both_equals_male_plus_female(spark, grids):
     fact, questions, strata = _obs_frames(spark)
     extra = spark.createDataFrame([(21, 2010, 2010, "ST", "Q4", "SM"), (22, 2010, 2010, "ST", "Q4", "SF"),
                                    (23, 2010, 2010, "ST", "Q4", "SB")],
@@ -73,13 +85,13 @@ def test_both_equals_male_plus_female(spark, cells):
     s2 = spark.createDataFrame([("SM", "Male", "All", "Both"), ("SF", "Female", "All", "Both"),
                                 ("SB", "Both", "All", "Both")],
                                "StratificationID string, Sex string, Ethnicity string, Origin string")
-    got = {r["LogID"]: r["Population"] for r in attach_population(extra, questions, s2, cells).collect()}
+    got = {r["LogID"]: r["Population"] for r in attach_population(extra, questions, s2, grids).collect()}
     assert got[23] == got[21] + got[22]
 
 
-def test_detail_sums_equal_population(spark, cells):
+def test_detail_sums_equal_population(spark, cells, grids):
     fact, questions, strata = _obs_frames(spark)
-    attached = {r["LogID"]: r["Population"] for r in attach_population(fact, questions, strata, cells).collect()}
+    attached = {r["LogID"]: r["Population"] for r in attach_population(fact, questions, strata, grids).collect()}
     obs = fact.join(questions, "QuestionID").join(strata, "StratificationID")
     detail = population_detail(obs, cells).groupBy("LogID").sum("Population").collect()
     sums = {r["LogID"]: r["sum(Population)"] for r in detail}
