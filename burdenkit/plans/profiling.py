@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burdenkit.operators import profile
-from burdenkit.plans.models import IndicatorStar
-from burdenkit.session import run_folder
+from burdenkit.functions.codebooks import CENSUS_YEAR_COLUMNS
+from burdenkit.operators import density, profile, rates
+from burdenkit.plans.models import CensusCells, IndicatorStar
+from burdenkit.session import materialize, run_folder
 from burdenkit.sources.store import write_tables
-from burdenkit.session import materialize
 from burdenkit.sources.tables import read_feed, read_table
 
 BANK = "bank_customers"
@@ -126,3 +126,16 @@ def diagnosis_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "diagnoses").groupBy("state", "year_diagnosed", "disease").agg(
         F.count(F.lit(1)).alias("n_patients"), F.avg("age").alias("mean_age"),
         F.sum("age").cast("bigint").alias("sum_age"))
+
+
+def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density curve of every bank feature and code with more than ten distinct values."""
+    bank = read_table(spark, data_dir, BANK)
+    codes = [c for c in bank.columns if c not in ("c_id", "c_seg_encoded") and c not in bank_features(bank)]
+    return density.density_curves(bank, [*bank_features(bank), *codes])
+
+
+def age_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crude and age-adjusted diagnosis rates per 100,000 people by state, year and disease."""
+    people = materialize(rates.people_by_age(CensusCells(spark, data_dir).releases, CENSUS_YEAR_COLUMNS), "people_by_age")
+    return rates.age_adjusted_rates(read_table(spark, data_dir, "diagnoses"), people)
