@@ -17,7 +17,7 @@ ENRICHED_COLUMNS = FACT_COLUMNS + ["Population"]
 
 
 def store_population(spark: SparkSession, fact_path: str, populations: DataFrame,
-                     out_dir: str) -> str:
+                     fact_dir: str) -> str:
     """Add Population to a stored fact and fill it by LogID, as a new version.
 
     ``populations`` has LogID and Population; stored rows that it lacks stay,
@@ -27,7 +27,7 @@ def store_population(spark: SparkSession, fact_path: str, populations: DataFrame
     stored = spark.read.parquet(fact_path)
     values = populations.select("LogID", F.col("Population").cast("bigint").alias("Population"))
     updated = update_from(stored, values, "LogID", ["Population"])
-    return publish_version(updated, f"{out_dir}/fact_enriched")
+    return publish_version(updated, fact_dir)
 
 
 def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,10 @@ def state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_cells_behind(spark: SparkSession, data_dir: str, question: str | None = None,
-                            state: str | None = None) -> DataFrame:
-    """The population cells behind observations: all of them, or those of a question and a state."""
+                            state: str | None = None, ids: DataFrame | None = None) -> DataFrame:
+    """The population cells behind observations: all of them, or those of some ids, a question or a state."""
     star, census = IndicatorStar(spark, data_dir), CensusCells(spark, data_dir)
-    chosen = star.fact
+    chosen = star.fact if ids is None else star.fact.join(ids.select("LogID"), "LogID", "left_semi")
     if question is not None:
         chosen = chosen.where(F.col("QuestionID") == question)
     if state is not None:
@@ -83,8 +83,14 @@ def population_cells_behind(spark: SparkSession, data_dir: str, question: str |
     return _population_detail(fact_with_cohorts(star, chosen), census.cells)
 
 
-def population_detail(spark: SparkSession, data_dir: str, question: str = "ALC2_2", state: str = "UI") -> DataFrame:
-    """The population cells behind the observations of one question in one state, to audit their sums."""
+def population_detail(spark: SparkSession, data_dir: str, question: str = "ALC2_2", state: str = "UI",
+                      ids: DataFrame | None = None) -> DataFrame:
+    """The population cells behind chosen observations, to audit their sums.
+
+    They are those whose LogID is in the table ``ids``, or without one those of a question in a state.
+    """
+    if ids is not None:
+        return population_cells_behind(spark, data_dir, ids=ids)
     return population_cells_behind(spark, data_dir, question, state)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burdenkit.functions.codebooks import (
@@ -19,6 +21,16 @@ from burdenkit.session import materialize, run_folder
 from burdenkit.sources.store import write_csv
 
 
+# What the burden reports group by, directly or through the labels of the dimensions.
+SUM_KEYS = ["QuestionID", "StratificationID", "LocationID", "YearStart", "DataValueTypeID"]
+
+
+def event_sums(events: DataFrame) -> DataFrame:
+    """Events as sums (``_sum`` of ``_n`` events over ``_rows`` rows), one to a row, which reports add up further."""
+    return events.select(*SUM_KEYS, F.col("TotalEvents").alias("_sum"), F.col("TotalEvents").isNotNull().cast("bigint").alias("_n"),
+                         F.lit(1).alias("_rows"))
+
+
 class Events:
     """Estimated events with access to the indicator dimensions."""
 
@@ -34,6 +46,9 @@ class Events:
     def family(self, family: str) -> DataFrame:
         return self.events.where(family_filter(F.col("DataValueTypeID"), family))
 
+    def sums(self, family: str) -> DataFrame:
+        return event_sums(self.family(family))
+
     def labelled(self, df: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
         return with_dimension_labels(df, self.dims, wanted)
 
@@ -42,14 +57,24 @@ def _avg_events():
     return F.avg("TotalEvents").alias("AvgEvents")
 
 
-def _yearly_sums(rows: DataFrame) -> DataFrame:
-    """Sum and number of the events per question, stratum, state and year, stored for reports that read them twice."""
-    return materialize(rows.groupBy("QuestionID", "StratificationID", "LocationID", "YearStart").agg(
-        F.sum("TotalEvents").alias("_sum"), F.count("TotalEvents").alias("_n")), "yearly_sums")
+class StoredSums(Events):
+    """Events of both value families, added up once and stored for reports that read them more than once."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, families: tuple[str, ...] = ("population", "other")):
+        super().__init__(spark, data_dir)
+        wanted = reduce(Column.__or__, [family_filter(F.col("DataValueTypeID"), f) for f in families])
+        self.stored = materialize(event_sums(self.events.where(wanted)).groupBy(*SUM_KEYS).agg(*[F.sum(c).alias(c) for c in ("_sum", "_n", "_rows")]), "event_sums")
+
+    def sums(self, family: str) -> DataFrame:
+        return self.stored.where(family_filter(F.col("DataValueTypeID"), family))
 
 
 def _mean_of_sums():
-    return F.try_divide(F.sum("_sum"), F.sum("_n"))
+    return F.try_divide(F.sum("_sum"), F.sum("_n")).alias("AvgEvents")
+
+
+def _n_rows():
+    return F.sum("_rows").alias("n_rows")
 
 
 def top_states_per_year(spark: SparkSession, data_dir: str, question: str = "ALC2_2",
@@ -70,21 +95,22 @@ def top_states_per_year(spark: SparkSession, data_dir: str, question: str = "ALC
 
 def topic_burden(spark: SparkSession, data_dir: str, family: str = "population") -> DataFrame:
     """Mean estimated events per topic within one value family."""
-    ev = Events(spark, data_dir)
-    rows = ev.labelled(ev.family(family), {"question": ["TopicID"]})
-    per_topic = rows.groupBy("TopicID").agg(_avg_events(), F.count(F.lit(1)).alias("n_rows"))
-    return ev.labelled(per_topic, {"topic": ["Topic"]}).select("TopicID", "Topic", "AvgEvents", "n_rows")
+    return topic_means(Events(spark, data_dir), family)
 
 
-def _question_state_groups(ev: Events, rows: DataFrame) -> DataFrame:
-    return rows.groupBy("QuestionID", "StratificationID", "LocationID").agg(
-        _avg_events(), F.count(F.lit(1)).alias("n_rows"))
+def topic_means(ev: Events, family: str) -> DataFrame:
+    rows = ev.labelled(ev.sums(family), {"question": ["TopicID"]})
+    per_topic = rows.groupBy("TopicID").agg(_mean_of_sums(), _n_rows())
+    return ev.labelled(per_topic, {"topic": ["Topic"]}).select("TopicID", "Topic", "AvgEvents", "n_rows")
 
 
 def question_state_burden(spark: SparkSession, data_dir: str, family: str = "population") -> DataFrame:
     """Mean estimated events per question, stratum and state, with labels."""
-    ev = Events(spark, data_dir)
-    groups = _question_state_groups(ev, ev.family(family))
+    return question_state_means(Events(spark, data_dir), family)
+
+
+def question_state_means(ev: Events, family: str) -> DataFrame:
+    groups = ev.sums(family).groupBy("QuestionID", "StratificationID", "LocationID").agg(_mean_of_sums(), _n_rows())
     return ev.labelled(groups, {"question": ["TopicID", "Question"],
                                 "stratification": ["Sex", "Ethnicity", "Origin"],
                                 "location": ["LocationDesc"]}).select(
@@ -130,27 +156,32 @@ def burden_breakdown(spark: SparkSession, data_dir: str, family: str = "populati
     Every row is emitted once per dimension as (dimension, value) and all five
     breakdowns are aggregated together, so the events are read and shuffled once.
     """
-    ev = Events(spark, data_dir)
-    rows = ev.labelled(ev.family(family), {"stratification": ["Sex", "Ethnicity"]})
+    return breakdown_means(Events(spark, data_dir), family)
+
+
+def breakdown_means(ev: Events, family: str) -> DataFrame:
+    rows = ev.labelled(ev.sums(family), {"stratification": ["Sex", "Ethnicity"]})
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
                       for d in BREAKDOWN_DIMENSIONS])
-    long = rows.select("TotalEvents", F.inline(pairs))
-    return long.groupBy("dimension", "value").agg(
-        _avg_events(), F.sum("TotalEvents").alias("SumEvents"), F.count(F.lit(1)).alias("n_rows"))
+    long = rows.select("_sum", "_n", "_rows", F.inline(pairs))
+    return long.groupBy("dimension", "value").agg(_mean_of_sums(), F.sum("_sum").alias("SumEvents"), _n_rows())
 
 
 def stratum_share(spark: SparkSession, data_dir: str, by: str = "Sex",
                   family: str = "population") -> DataFrame:
     """Each sex's (or ethnicity's) share of a state's mean estimated events."""
-    ev = Events(spark, data_dir)
-    rows = ev.labelled(ev.family(family), {"stratification": ["Sex", "Ethnicity"]})
+    return shares_of_means(Events(spark, data_dir), family, by)
+
+
+def shares_of_means(ev: Events, family: str, by: str) -> DataFrame:
+    rows = ev.labelled(ev.sums(family), {"stratification": ["Sex", "Ethnicity"]})
     if by == "Sex":
         rows = rows.where(F.col("Sex").isin("Male", "Female"))
     elif by == "Ethnicity":
         rows = rows.where(F.col("Ethnicity").isNotNull() & (F.col("Ethnicity") != "All"))
     else:
         raise ValueError(f"unknown breakdown column: {by!r}")
-    groups = rows.groupBy("LocationID", F.col(by).alias("by_value")).agg(_avg_events()) \
+    groups = rows.groupBy("LocationID", F.col(by).alias("by_value")).agg(_mean_of_sums()) \
         .where(F.col("AvgEvents").isNotNull())
     total = F.sum("AvgEvents").over(Window.partitionBy("LocationID"))
     return groups.select("LocationID", "by_value", "AvgEvents",
@@ -160,13 +191,16 @@ def stratum_share(spark: SparkSession, data_dir: str, by: str = "Sex",
 def yearly_trend_extreme_states(spark: SparkSession, data_dir: str, k: int = 5,
                                 family: str = "population") -> DataFrame:
     """Yearly mean events per stratum for the k highest and k lowest states."""
-    ev = Events(spark, data_dir)
-    rows = _yearly_sums(ev.family(family))
+    return trends_of_extremes(StoredSums(spark, data_dir, (family,)), family, k)
+
+
+def trends_of_extremes(ev: StoredSums, family: str, k: int = 5) -> DataFrame:
+    rows = ev.sums(family)
     scores = rows.groupBy("LocationID").agg(_mean_of_sums().alias("_score"))
     chosen = top_bottom_k(scores, "LocationID", "_score", k)
     trend = rows.join(F.broadcast(chosen), "LocationID") \
         .groupBy("grp", "LocationID", "StratificationID", F.col("YearStart").alias("Year")) \
-        .agg(_mean_of_sums().alias("AvgEvents"))
+        .agg(_mean_of_sums())
     return trend.where(F.col("AvgEvents").isNotNull()) \
         .select("grp", "LocationID", "StratificationID", "Year", "AvgEvents")
 
@@ -177,23 +211,25 @@ def ranked_state_report(spark: SparkSession, data_dir: str, family: str = "popul
 
     The result is also exported as CSV with a header for the dashboard.
     """
-    ev = Events(spark, data_dir)
-    rows = ev.labelled(_yearly_sums(ev.family(family)), {"question": ["TopicID"]})
+    report = materialize(ranked_states(StoredSums(spark, data_dir, (family,)), family, k), "ranked_state_report")
+    write_csv(report, export_dir or run_folder(spark, "ranked_state_report"))
+    return report
+
+
+def ranked_states(ev: StoredSums, family: str, k: int = 5) -> DataFrame:
+    rows = ev.labelled(ev.sums(family), {"question": ["TopicID"]})
     scores = rows.groupBy("TopicID").agg(_mean_of_sums().alias("_score"))
     topics = top_bottom_k(scores, "TopicID", "_score", k).select("TopicID").distinct()
     kept = rows.join(F.broadcast(topics), "TopicID", "left_semi")
     groups = kept.groupBy("TopicID", "QuestionID", "StratificationID", "LocationID") \
-        .agg(_mean_of_sums().alias("AvgEvents")).where(F.col("AvgEvents").isNotNull())
+        .agg(_mean_of_sums()).where(F.col("AvgEvents").isNotNull())
     ranked = rank_both_ends(groups, ["QuestionID", "StratificationID"], "AvgEvents", k)
-    report = ev.labelled(ranked, {"topic": ["Topic"], "question": ["Question"],
+    return ev.labelled(ranked, {"topic": ["Topic"], "question": ["Question"],
                                   "stratification": ["Sex", "Ethnicity", "Origin"],
                                   "location": ["LocationDesc"]}).select(
         "TopicID", "Topic", "QuestionID", "Question", "StratificationID", "Sex", "Ethnicity",
         "Origin", "LocationID", "LocationDesc", "AvgEvents",
         F.col("RankHigh").cast("int").alias("RankHigh"), F.col("RankLow").cast("int").alias("RankLow"))
-    report = materialize(report, "ranked_state_report")
-    write_csv(report, export_dir or run_folder(spark, "ranked_state_report"))
-    return report
 
 
 def burden_by_region(spark: SparkSession, data_dir: str, family: str = "population") -> DataFrame:

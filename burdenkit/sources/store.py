@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, concurrent: bool = True) -> dict[str, str]:
@@ -93,3 +94,22 @@ def publish_version(df: DataFrame, base: str, partition_by: list[str] | None = N
 def current_version(spark: SparkSession, base: str) -> str | None:
     """The path of the current version under ``base``, if any."""
     return latest_version(spark, base).get("path")
+
+
+def replace_periods(df: DataFrame, base: str, periods: list[int], period: str = "Year") -> None:
+    """Make the rows of ``df`` the whole content of ``periods`` in the table under ``base``; other periods stay as they are.
+
+    Each period is a folder of its own, and a version of the table names the folder of every period. One record switches
+    all of them, so readers see either the old or the new rows. A period that ``df`` has no rows for becomes empty.
+    """
+    path = new_version(base)
+    df.where(F.col(period).isin(periods)).withColumn("_period", F.col(period)).hint("rebalance", "_period") \
+        .write.partitionBy("_period").parquet(path)
+    written = {row["_period"] for row in df.sparkSession.read.parquet(path).select("_period").distinct().collect()}
+    kept = {p: at for p, at in latest_version(df.sparkSession, base).get("periods", {}).items() if int(p) not in periods}
+    announce_version(df.sparkSession, base, path, periods=kept | {str(p): f"{path}/_period={p}" for p in written})
+
+
+def read_periods(spark: SparkSession, base: str) -> DataFrame:
+    """The current rows of a table kept by ``replace_periods``."""
+    return spark.read.parquet(*latest_version(spark, base)["periods"].values())

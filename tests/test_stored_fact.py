@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from burdenkit.functions.codebooks import FEED_COLUMNS
 from burdenkit.operators.clean import clean_indicators
+from burdenkit.operators.cohort import attach_population
+from burdenkit.operators.grids import grids_of_cells
 from burdenkit.operators.star import FACT_VALUES
 from burdenkit.operators.totals import clean_state_totals
 from burdenkit.plans.enrich import store_population
 from burdenkit.plans.indicator import build_indicator_star
-from burdenkit.plans.maintenance import append_observations, upsert_observations
+from burdenkit.plans.maintenance import append_observations, revise_population, upsert_observations
 from burdenkit.plans.models import IndicatorStar
 from burdenkit.session import run_folder
 from burdenkit.sources.archives import parse_archives
 from burdenkit.sources.pages import link_manifest
+from burdenkit.sources.store import current_version, publish_version, read_periods, replace_periods
 from burdenkit.sources.tables import read_feed
 
 
@@ -63,3 +66,27 @@ def test_white_space_and_attribute_names(spark):
     assert [r["State"] for r in clean_state_totals(totals).collect()] == ["Norvale"]
     pages = spark.createDataFrame([(1, "u", '<a data-href="no.csv">x</a><a class="k" href="2010-2019/a.csv">y</a>')], "page_id bigint, url string, html string")
     assert [(r["position"], r["url"]) for r in link_manifest(pages).collect()] == [(1, "2010-2019/a.csv")]
+
+
+def test_revised_years_change_only_what_they_touch(spark, tmp_path):
+    # A made-up state with one person in every cell of 2009 and 2010; the revision doubles 2010 and adds 2011.
+    def cells(people: dict[int, int], states=("ST",)):
+        rows = [(state, year, age, "Male", "White", "Hispanic", n) for state in states for year, n in people.items() for age in range(86)]
+        return spark.createDataFrame(rows, "StateID string, Year int, Age int, Sex string, Ethnicity string, Origin string, Population bigint")
+
+    population, facts = str(tmp_path / "population"), str(tmp_path / "facts")
+    replace_periods(cells({2009: 1, 2010: 1}, ("ST", "GONE")), population, [2009, 2010])
+    questions = spark.createDataFrame([("Q", 10.0, 19.0)], "QuestionID string, AgeStart double, AgeEnd double")
+    strata = spark.createDataFrame([("S", "Both", "All", "Both")], "StratificationID string, Sex string, Ethnicity string, Origin string")
+    periods = [(1, "ST", 2009, 2009), (2, "ST", 2010, 2010), (3, "ST", 2009, 2011), (4, "ST", 2011, 2015), (5, "GONE", 2010, 2010), (6, "GONE", 2009, 2010), (7, "ST", 2030, 2031)]
+    fact = spark.createDataFrame([(*p, "Q", "S") for p in periods], "LogID bigint, LocationID string, YearStart int, YearEnd int, QuestionID string, StratificationID string")
+    publish_version(attach_population(fact, questions, strata, grids_of_cells(read_periods(spark, population))), facts)
+    changes = []
+    for _ in range(2):
+        changed = revise_population(spark, population, facts, questions, strata, cells({2010: 2, 2011: 5}), [2010, 2011])
+        changes.append({tuple(r) for r in changed.collect()})
+    assert changes == [{(2, 10, 20), (3, 20, 80), (4, None, 50), (5, 10, None), (6, 20, 10)}, set()]
+    stored = {r["LogID"]: r["Population"] for r in spark.read.parquet(current_version(spark, facts)).collect()}
+    assert stored == {1: 10, 2: 20, 3: 80, 4: 50, 5: None, 6: 10, 7: None}
+    assert {(r["StateID"], r["Year"]): r["count"] for r in read_periods(spark, population).groupBy("StateID", "Year").count().collect()} == {
+        ("ST", 2009): 86, ("GONE", 2009): 86, ("ST", 2010): 86, ("ST", 2011): 86}
