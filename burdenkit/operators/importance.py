@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
+    DecisionTreeClassificationModel, DecisionTreeClassifier, GBTClassificationModel, GBTClassifier, LogisticRegression,
+    RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from burdenkit.operators.numbering import add_row_number
+from burdenkit.session import materialize
 
 TREE_MODELS = {
     "decision_tree": lambda seed: DecisionTreeClassifier(maxDepth=5, seed=seed),
@@ -40,6 +41,19 @@ def fit_trees(train: DataFrame, features: list[str], label: str, seed: int = 88)
     return models
 
 
+STORED_MODELS = {"decision_tree": DecisionTreeClassificationModel, "random_forest": RandomForestClassificationModel,
+                 "boosted_trees": GBTClassificationModel}
+
+
+def save_trees(models: dict, folder: str) -> None:
+    for name, model in models.items():
+        model.save(f"{folder}/{name}")
+
+
+def load_trees(folder: str) -> dict:
+    return {name: kind.load(f"{folder}/{name}") for name, kind in STORED_MODELS.items()}
+
+
 def tree_importances(spark, models: dict, features: list[str]) -> DataFrame:
     """One row per model and feature with importance and rank."""
     parts = []
@@ -67,29 +81,30 @@ def accuracy(predictions: DataFrame, group: list[str] | None = None) -> DataFram
 
 
 def permutation_importance(model, test: DataFrame, features: list[str], label: str,
-                           repeats: int = 10, seed: int = 88) -> DataFrame:
+                           repeats: int = 10, seed: int = 88, block_rows: int = 500) -> DataFrame:
     """Mean and spread of the accuracy lost when one feature is shuffled.
 
-    All feature-and-repeat permutations are scored in one distributed pass:
-    for each pair, rows are ordered by a seeded hash and the i-th row in that
-    order lends its feature value to the i-th row of the test set.
+    Rows are dealt at random into blocks of about ``block_rows``, and each block
+    is one row with an array. There, the i-th member borrows the feature of the
+    one some places on, a random number of places for each feature and repeat.
+    So only the test rows themselves are shuffled between tasks, not the copies
+    that are scored.
     """
     base = test.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features],
                        F.col(label).cast("double").alias("label"))
-    rows = add_row_number(base.select("*", F.xxhash64(*base.columns).alias("_h")),
-                          ["_h", *base.columns], name="_rid", start=0).drop("_h")
-    long = rows.select("_rid", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("_f"), F.col(f).alias("_v")) for f in features])))
-    long = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_r"))
-    shuffled = add_row_number(
-        long.select("*", F.xxhash64(F.lit(seed), "_f", "_r", "_rid").alias("_key")),
-        ["_f", "_r", "_key", "_rid"], name="_pos", start=0)
-    starts = shuffled.groupBy("_f", "_r").agg(F.min("_pos").alias("_start"))
-    lent = shuffled.join(F.broadcast(starts), ["_f", "_r"]).select(
-        "_f", "_r", (F.col("_pos") - F.col("_start")).alias("_rid"), F.col("_v").alias("_perm"))
-    permuted = lent.join(rows, "_rid").select(
-        "_f", "_r", "label",
-        *[F.when(F.col("_f") == f, F.col("_perm")).otherwise(F.col(f)).alias(f) for f in features])
+    blocks = test.count() // block_rows + 1
+    dealt = materialize(base.withColumn("_block", F.floor(F.rand(seed) * blocks)), "dealt_rows")
+    members = dealt.groupBy("_block").agg(F.collect_list(F.struct(*base.columns)).alias("_rows"))
+    trials = F.array(*[F.struct(F.lit(f).alias("_f"), F.lit(r).alias("_r")) for f in features for r in range(repeats)])
+    size = F.size("_rows")
+    turned = members.select("_block", "_rows", F.posexplode("_rows").alias("_i", "_row")).select(
+        "_block", "_rows", "_i", "_row", F.inline(trials))
+    # at least one place on, unless the block has a single member
+    places = 1 + F.pmod(F.xxhash64(F.lit(seed), "_block", "_f", "_r"), F.greatest(size - 1, F.lit(1)))
+    lender = F.get("_rows", F.pmod(F.col("_i") + places, size).cast("int"))
+    permuted = turned.select("_f", "_r", "_row", lender.alias("_lender")).select(
+        "_f", "_r", F.col("_row.label").alias("label"),
+        *[F.when(F.col("_f") == f, F.col("_lender")[f]).otherwise(F.col("_row")[f]).alias(f) for f in features])
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     hit = (F.col("prediction") == F.col("label")).cast("long")
     scored = model.transform(assembler.transform(permuted)).groupBy("_f", "_r").agg(

@@ -32,13 +32,17 @@ def unpivot(df: DataFrame, columns: list[str], keep: list[str] | None = None,
 
 def plain_text(c: Column, data_type: T.DataType) -> Column:
     """A value as text: plain decimals without exponent, doubles with a decimal point."""
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        s = c.cast("string")
-        wide = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""),
-                                r"\.$", ".0")
-        return F.when(F.isnan(c) | F.upper(s).contains("INF"), s) \
-            .when(s.contains("E"), F.coalesce(wide, s)).otherwise(s)
-    return c.cast("string")
+    s = c.cast("string")
+    if not isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return s
+    # d.fEx: the point is moved by x places in the number's own digits, so that none is lost
+    sign, head, tail, places = [F.regexp_extract(s, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5)]
+    tail, places = F.when(tail == "0", "").otherwise(tail), places.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), head, tail)
+    whole = F.concat(sign, head, F.rpad(F.substring(tail, F.lit(1), places), places, F.lit("0")))
+    rest = F.substring(tail, places + 1, F.length(tail))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(~s.contains("E"), s).when(places < 0, small).when(places > 0, large).otherwise(s)
 
 
 def _numeric_key(c: Column, data_type: T.DataType) -> Column:

@@ -10,8 +10,9 @@ from burdenkit.operators import features as feat
 from burdenkit.operators import importance as imp
 from burdenkit.operators import impute
 from burdenkit.operators.profile import columns_of_type
-from burdenkit.session import materialize
-from burdenkit.sources.tables import read_table
+from burdenkit.session import shared_root
+from burdenkit.sources.store import announce_version, current_version, new_version, publish_version
+from burdenkit.sources.tables import input_fingerprint, read_table
 
 BANK = "bank_customers"
 LABEL = "c_seg_encoded"
@@ -98,12 +99,28 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.one_hot(bank(spark, data_dir), CODE_COLUMNS)
 
 
+def _result_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where results on the present bank table are kept, so that jobs which show them agree on every value."""
+    return f"{shared_root(spark)}/burdenkit/results/{name}/{input_fingerprint(spark, data_dir, [BANK])}"
+
+
+def _kept(spark: SparkSession, data_dir: str, name: str, compute) -> DataFrame:
+    """The stored result ``name``, computed only if the input has none yet."""
+    base = _result_dir(spark, data_dir, name)
+    return spark.read.parquet(current_version(spark, base) or publish_version(compute(), base))
+
+
 def _trained(spark: SparkSession, data_dir: str):
-    df = bank(spark, data_dir)
-    prepared = materialize(split(filled(df)), "model_rows")
-    features = model_features(df)
-    train = prepared.where(F.col("split") == "train")
-    return prepared, features, imp.fit_trees(train, features, LABEL)
+    """The split rows, the features and the tree models fitted on them, stored once for each state of the input."""
+    df, base = bank(spark, data_dir), _result_dir(spark, data_dir, "tree_models")
+    features, folder = model_features(df), current_version(spark, base)
+    if folder is None:
+        folder = new_version(base)
+        split(filled(df)).write.parquet(f"{folder}/rows")
+        train = spark.read.parquet(f"{folder}/rows").where(F.col("split") == "train")
+        imp.save_trees(imp.fit_trees(train, features, LABEL), folder)
+        announce_version(spark, base, folder)
+    return spark.read.parquet(f"{folder}/rows"), features, imp.load_trees(folder)
 
 
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,26 +131,27 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed logistic coefficients on standardised training rows, ranked by size."""
-    df = bank(spark, data_dir)
-    prepared = scaled(split(df), doubles(df))
-    return imp.logistic_coefficients(spark, prepared.where(F.col("split") == "train"),
-                                     model_features(df), LABEL)
+    def compute() -> DataFrame:
+        df = bank(spark, data_dir)
+        prepared = scaled(split(df), doubles(df))
+        return imp.logistic_coefficients(spark, prepared.where(F.col("split") == "train"), model_features(df), LABEL)
+
+    return _kept(spark, data_dir, "logistic_importance", compute)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy lost on test rows when each feature is shuffled, for the random forest."""
-    prepared, features, models = _trained(spark, data_dir)
-    return imp.permutation_importance(models["random_forest"], prepared.where(F.col("split") == "test"),
-                                      features, LABEL)
+    def compute() -> DataFrame:
+        prepared, features, models = _trained(spark, data_dir)
+        return imp.permutation_importance(models["random_forest"], prepared.where(F.col("split") == "test"), features, LABEL)
+
+    return _kept(spark, data_dir, "permutation_importance", compute)
 
 
 def compare_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's importance and rank side by side, one row per feature."""
-    prepared, features, models = _trained(spark, data_dir)
-    trees = imp.tree_importances(spark, models, features)
-    lr = logistic_importance(spark, data_dir)
-    perm = imp.permutation_importance(models["random_forest"], prepared.where(F.col("split") == "test"),
-                                      features, LABEL)
+    features = model_features(bank(spark, data_dir))
+    trees, lr, perm = (job(spark, data_dir) for job in (tree_importance, logistic_importance, permutation_importance))
     names = spark.createDataFrame([(f,) for f in features], "feature string")
 
     def tree(model: str, prefix: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from burdenkit.functions.codebooks import TOP_AGE, WILDCARD_ETHNICITY, WILDCARD_ORIGIN, WILDCARD_SEX
 from burdenkit.operators.census import CELL_COLUMNS, population_state, population_stratification
 from burdenkit.plans.models import CensusCells, IndicatorStar
-from burdenkit.session import run_folder
-from burdenkit.sources.store import publish_version, write_by_period, write_tables
+from burdenkit.session import run_folder, shared_root
+from burdenkit.sources.store import current_version, publish_version, write_by_period, write_tables
 
 
 def build_population_star(census: CensusCells, out_dir: str) -> dict[str, str]:
@@ -74,9 +74,18 @@ def rollup_with_wildcards(cells: DataFrame) -> DataFrame:
 
 
 def population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the populations of all wildcard mixes as the current version of a table that reports read."""
-    rollup = rollup_with_wildcards(CensusCells(spark, data_dir).cells)
-    return spark.read.parquet(publish_version(rollup, f"{run_folder(spark, 'population_rollup')}/rollup"))
+    """Store the populations of all wildcard mixes, in place of those of the last refresh."""
+    publish_version(rollup_with_wildcards(CensusCells(spark, data_dir).cells), rollup_dir(spark))
+    return stored_rollup(spark)
+
+
+def rollup_dir(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/burdenkit/population_rollup"
+
+
+def stored_rollup(spark: SparkSession) -> DataFrame:
+    """The populations of all wildcard mixes as the last refresh stored them, for any report."""
+    return spark.read.parquet(current_version(spark, rollup_dir(spark)))
 
 
 def state_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:

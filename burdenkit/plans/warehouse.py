@@ -7,7 +7,6 @@ written location; nothing is overwritten while it is being read.
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -24,7 +23,7 @@ from burdenkit.plans.models import CensusCells, IndicatorStar
 from burdenkit.plans.population import build_population_star
 from burdenkit.session import run_folder, shared_root
 from burdenkit.sources.store import publish_version
-from burdenkit.sources.tables import read_feed, table_path
+from burdenkit.sources.tables import input_fingerprint, read_feed
 
 # Catalog table names and the stored dataset each one is loaded from.
 WAREHOUSE_TABLES: list[tuple[str, str]] = [
@@ -41,7 +40,13 @@ def _sql_string(value: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
-    """Create or replace an external Parquet table over ``path``."""
+    """Create or replace an external Parquet table over ``path``.
+
+    A table of the same columns is pointed at the new path, so that readers never find it missing. One with
+    partitions is dropped first, since the catalog keeps a path for each of them.
+    """
+    if not partitioned and spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        return switch_location(spark, name, path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_sql_string(path)}")
     if partitioned:
@@ -87,14 +92,6 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str = "burden")
     return load_warehouse(spark, database, paths, out)
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
-    """A short digest of the input files' paths, sizes and modification times."""
-    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
-    digest = F.xxhash64("path", "length", "modificationTime")
-    summary = files.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.cast("decimal(38,0)"))).first()
-    return hashlib.sha1("|".join(map(str, summary)).encode()).hexdigest()[:16]
-
-
 def _completed(spark: SparkSession, log_path: str, refresh_id: str) -> dict[str, str]:
     try:
         rows = spark.read.parquet(log_path).where(F.col("refresh_id") == refresh_id).collect()

@@ -8,7 +8,9 @@ checkpoint directory, so that the same code runs unchanged on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import pathlib
 import re
 import tempfile
 import uuid
@@ -76,6 +78,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/burdenkit/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def code_digest() -> str:
+    """A digest of this package's source files: results stored by other code are not taken for this code's."""
+    digest, package_dir = hashlib.sha256(), pathlib.Path(__file__).parent
+    for path in sorted(package_dir.rglob("*.py")):
+        digest.update(str(path.relative_to(package_dir)).encode() + path.read_bytes())
+    return digest.hexdigest()
+
+
 _SHIPPED: set[int] = set()
 
 

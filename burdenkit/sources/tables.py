@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burdenkit.functions.codebooks import FEED_COLUMNS
+from burdenkit.session import code_digest
 
 
 _TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
@@ -36,7 +40,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Rows end in a line feed. Quoted fields may hold commas, line breaks and doubled quotes; backslashes are plain text.
     """
-    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", escape='"')
+    # a file whose header names other columns, or in another order, is refused instead of loaded wrongly
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", escape='"', enforceSchema=False)
     return (reader.schema(schema) if schema is not None else reader.option("inferSchema", True)).csv(path)
 
 
@@ -47,8 +52,6 @@ def read_file_set(spark: SparkSession, folder: str, pattern: str, exclude: str |
     ``label`` is the leading run of letters and spaces of the file name
     ('Unknown' when empty); ``source_file`` is the name itself.
     """
-    from pyspark.sql import functions as F
-
     reader = spark.read.format(file_format).option("pathGlobFilter", pattern)
     if file_format == "csv":
         reader = reader.option("header", True)
@@ -64,3 +67,11 @@ def read_file_set(spark: SparkSession, folder: str, pattern: str, exclude: str |
 def read_parquet_union(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Several Parquet datasets read as one, columns matched by name."""
     return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """A short digest of the input files' paths, sizes and modification times, and of this package's code."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, t) for t in tables])
+    digest = F.xxhash64("path", "length", "modificationTime")
+    summary = files.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.cast("decimal(38,0)"))).first()
+    return hashlib.sha1("|".join([*map(str, summary), code_digest()]).encode()).hexdigest()[:16]

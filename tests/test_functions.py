@@ -113,3 +113,12 @@ def test_total_events(spark, type_id, unit, value, pop, expected):
         assert got is None
     else:
         assert math.isclose(got, expected, rel_tol=1e-12)
+
+
+def test_doubles_as_plain_decimals(spark):
+    from burdenkit.operators.profile import plain_text
+
+    texts = {1e21: "1" + "0" * 21 + ".0", 1e-20: "0." + "0" * 19 + "1", 1.2345678901234568e-5: "0.000012345678901234568", -2.5e7: "-25000000.0",
+             1.23456789e7: "12345678.9", 1e7: "10000000.0", -1e-4: "-0.0001", 0.5: "0.5", 100.0: "100.0", 0.0: "0.0", float("inf"): "Infinity", None: None}
+    df = spark.createDataFrame([(v,) for v in texts], "v double")
+    assert [r[0] for r in df.select(plain_text(df.v, df.schema["v"].dataType)).collect()] == list(texts.values())

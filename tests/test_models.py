@@ -56,10 +56,13 @@ def test_compare_importances_copies_sources(spark, sf):
     out = features.compare_importances(spark, sf).toPandas().set_index("feature")
     assert len(out) == 28
     trees = features.tree_importance(spark, sf).toPandas()
-    dt = trees[trees["model"] == "decision_tree"].set_index("feature")
-    for f in out.index:
-        assert math.isclose(out.loc[f, "dt_importance"], dt.loc[f, "importance"], abs_tol=1e-12)
-        assert out.loc[f, "dt_rank"] == dt.loc[f, "rank"]
+    sources = [(prefix, "importance", "importance", trees[trees["model"] == model]) for prefix, model in
+               (("dt", "decision_tree"), ("rf", "random_forest"), ("gbt", "boosted_trees"))]
+    sources += [("lr", "coefficient", "coefficient", features.logistic_importance(spark, sf).toPandas()),
+                ("perm", "mean_drop", "mean_drop", features.permutation_importance(spark, sf).toPandas())]
+    for prefix, name, value, source in sources:
+        source = source.set_index("feature").loc[out.index]
+        assert (out[f"{prefix}_{name}"] == source[value]).all() and (out[f"{prefix}_rank"] == source["rank"]).all()
 
 
 def test_one_hot_round_trip(spark, data_root):
