@@ -5,12 +5,15 @@ rows where it was observed, and replaces its originally missing cells with the
 predictions. The regressions need only Gram matrices (features x features
 sums), which each partition computes with numpy and Spark adds up, so the
 driver solves small systems whose size does not depend on the row count. The
-predictions are applied as Spark column expressions, and each round is written
-once to the shared folder to cut the lineage.
+predictions are applied as Spark column expressions. Rows without gaps add the
+same to every round, so their sums are taken once; a round reads and writes only
+rows with gaps, in the shared folder, which cuts the lineage.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -86,15 +89,24 @@ def iterative_impute(df: DataFrame, targets: list[str], extra: dict[str, Column]
         *[F.coalesce(F.col(c).cast("double"), F.lit(mean[c])).alias(f"_z_{c}") for c in targets],
         *[expr.cast("double").alias(f"_z_{n}") for n, expr in extra.items()])
     zcols = [f"_z_{f}" for f in features]
-    work = materialize(work, "impute_start")
-    for _ in range(max_iter if incomplete else 0):
-        partial = work.select(*zcols, *[f"_miss_{t}" for t in incomplete]).toDF(
+    if not incomplete:
+        return df
+
+    def sums_of(rows: DataFrame) -> np.ndarray:
+        partial = rows.select(*zcols, *[f"_miss_{t}" for t in incomplete]).toDF(
             *features, *[f"_miss_{t}" for t in incomplete]).mapInPandas(
             _gram_partials(features, incomplete), GRAM_SCHEMA)
-        sums = partial.groupBy("t", "a", "b").agg(F.sum("v").alias("v")).collect()
         grams = np.zeros((len(incomplete), len(features) + 1, len(features) + 1))
-        for r in sums:
+        for r in partial.groupBy("t", "a", "b").agg(F.sum("v").alias("v")).collect():
             grams[r["t"], r["a"], r["b"]] = r["v"]
+        return grams
+
+    gaps = reduce(Column.__or__, [F.col(f"_miss_{t}") for t in incomplete])
+    complete = work.where(~gaps)
+    settled = sums_of(complete)
+    work = materialize(work.where(gaps), "impute_start")
+    for _ in range(max_iter):
+        grams = settled + sums_of(work)
         updates = {}
         for i, t in enumerate(incomplete):
             coef = _solve(grams[i], features.index(t) + 1)
@@ -110,4 +122,4 @@ def iterative_impute(df: DataFrame, targets: list[str], extra: dict[str, Column]
         work = stepped.drop(*[f"_prev{c}" for c in updates])
         if all((moved[f"_z_{t}"] or 0.0) <= tol * span[t] for t in incomplete if f"_z_{t}" in updates):
             break
-    return work.select(*[F.col(f"_z_{c}").alias(c) if c in targets else F.col(c) for c in df.columns])
+    return complete.unionByName(work).select(*[F.col(f"_z_{c}").alias(c) if c in targets else F.col(c) for c in df.columns])

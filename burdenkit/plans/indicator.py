@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenkit.operators import comparison
 from burdenkit.operators.cohort import distinct_cohorts as _distinct_cohorts
 from burdenkit.operators.star import FACT_COLUMNS
 from burdenkit.plans.models import IndicatorStar, fact_with_cohorts
@@ -65,3 +66,13 @@ def distinct_unit_type_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (clean.groupBy("DataValueUnit", "DataValueTypeID")
             .agg(F.array_join(F.array_sort(F.collect_set("DataValueType")), " | ").alias("types_seen"),
                  F.count(F.lit(1)).alias("n_rows")))
+
+
+def state_rank_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's rank on every indicator, with the range that its confidence limits allow."""
+    return comparison.state_rank_ranges(IndicatorStar(spark, data_dir).clean)
+
+
+def group_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap between the sexes and between ethnic groups on every indicator, by state and period."""
+    return comparison.group_disparities(IndicatorStar(spark, data_dir).clean)

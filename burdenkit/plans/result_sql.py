@@ -952,3 +952,32 @@ SELECT QuestionID, DataValueTypeID, StratificationID, LocationID, CAST(count(*)
        round(regr_slope(v, y), 4) AS yearly_change
 FROM yearly GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
 """
+
+STATE_RANK_RANGES_SQL = "WITH " + CLEAN_FEED_CTE + """,
+states AS (
+  SELECT QuestionID, upper(DataValueTypeID) AS DataValueTypeID, DataValueUnit, StratificationID, YearStart, YearEnd,
+         LocationID, round(avg(DataValue), 6) AS value, min(LowConfidenceLimit) AS low, max(HighConfidenceLimit) AS high
+  FROM clean
+  WHERE StratificationID IS NOT NULL AND isfinite(DataValue) AND isfinite(LowConfidenceLimit)
+    AND isfinite(HighConfidenceLimit) AND DataValue BETWEEN LowConfidenceLimit AND HighConfidenceLimit
+  GROUP BY ALL)
+SELECT a.*, count(*)::INT AS n_states, (1 + count(*) FILTER (b.value > a.value))::INT AS state_rank,
+       (1 + count(*) FILTER (b.low > a.high))::INT AS best_rank,
+       (count(*) - count(*) FILTER (b.high < a.low))::INT AS worst_rank
+FROM states a JOIN states b USING (QuestionID, DataValueTypeID, DataValueUnit, StratificationID, YearStart, YearEnd)
+GROUP BY ALL
+"""
+
+GROUP_DISPARITIES_SQL = "WITH " + CLEAN_FEED_CTE + """,
+groups AS (
+  SELECT CASE WHEN Sex IN ('Male', 'Female') THEN 'sex'
+              WHEN Sex = 'Both' AND (Ethnicity <> 'All' OR Origin <> 'Both') THEN 'ethnicity' END AS comparison,
+         QuestionID, upper(DataValueTypeID) AS DataValueTypeID, DataValueUnit, LocationID, YearStart, YearEnd,
+         StratificationID, round(avg(DataValue), 6) AS value
+  FROM clean WHERE StratificationID IS NOT NULL AND isfinite(DataValue) GROUP BY ALL)
+SELECT comparison, QuestionID, DataValueTypeID, DataValueUnit, LocationID, YearStart, YearEnd, count(*)::INT AS n_groups,
+       first(StratificationID ORDER BY value DESC, StratificationID) AS high_group,
+       first(StratificationID ORDER BY value, StratificationID) AS low_group,
+       max(value) - min(value) AS gap, CASE WHEN min(value) > 0 THEN max(value) / min(value) END AS ratio
+FROM groups WHERE comparison IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""

@@ -11,9 +11,10 @@ import zipfile
 
 from burdenkit.functions.codebooks import FEED_COLUMNS
 from burdenkit.operators.clean import clean_indicators
+from burdenkit.operators.history import observation_versions
 from burdenkit.operators.maintenance import NATURAL_KEY
 from burdenkit.operators.star import FACT_VALUES
-from burdenkit.plans.sources import landed_observations
+from burdenkit.plans.sources import landed_observations, observation_history
 from burdenkit.sources.archives import parse_archives, typed_feed_rows
 from burdenkit.sources.tables import read_table
 from burdenkit.streaming.landing import LISTING_SCHEMA, current_observations, follow_extracts, rejected_lines, store_extracts
@@ -86,3 +87,21 @@ def test_extracts_of_the_tables(spark, odd):
         newest[key] = max(newest.get(key, times[row["source_path"]]), times[row["source_path"]])
     expected = collections.Counter(r for r in clean if times[r["source_path"]] == newest[tuple(r[c] for c in NATURAL_KEY)])
     assert collections.Counter(landed_observations(spark, odd).collect()) == expected and len(expected) > 0
+
+
+def test_history_by_hand(spark):
+    # Made-up extracts of two observations: A changes on day 3, and back on day 5; on day 4 it is left out.
+    values = [(1, "A", 1), (2, "A", 1), (3, "A", 2), (3, "A", 2), (5, "A", 1), (1, "B", 7), (4, "B", 7), (5, "B", 7)]
+    rows = spark.createDataFrame([(day(d), f"{d}.zip", 2010, 2010, "NV", q, "PREV", None, "%", float(v), None, None) for d, q, v in values],
+                                 "source_time timestamp, source_path string, YearStart int, YearEnd int, LocationID string, QuestionID string, "
+                                 "DataValueTypeID string, StratificationID string, DataValueUnit string, DataValue double, LowConfidenceLimit double, "
+                                 "HighConfidenceLimit double")
+    got = sorted((r["QuestionID"], r["version"], r["DataValue"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day)
+                 for r in observation_versions(rows).collect())
+    assert got == [("A", 1, 1.0, 1, 3), ("A", 2, 2.0, 3, 5), ("A", 2, 2.0, 3, 5), ("A", 3, 1.0, 5, None), ("B", 1, 7.0, 1, None)]
+
+
+def test_valid_history_is_the_current_table(spark, odd):
+    history, current = observation_history(spark, odd), landed_observations(spark, odd).select(*FACT_VALUES)
+    valid = history.where("valid_to IS NULL").select(*FACT_VALUES)
+    assert valid.exceptAll(current).count() == 0 and current.exceptAll(valid).count() == 0 and history.where("version > 1").count() > 0

@@ -68,6 +68,8 @@ CASES = [
      ref.SHEET_POPULATION_BY_SEX_RACE_ORIGIN_SQL),
     ("sheet_population_by_sex_age", sources.sheet_population_by_sex_age, ref.SHEET_POPULATION_BY_SEX_AGE_SQL),
     ("woe_iv", features.woe_iv, ref.WOE_IV_SQL),
+    ("state_rank_ranges", indicator.state_rank_ranges, ref.STATE_RANK_RANGES_SQL),
+    ("group_disparities", indicator.group_disparities, ref.GROUP_DISPARITIES_SQL),
     ("table_inventory", profiling.table_inventory, ref.TABLE_INVENTORY_SQL),
 ]
 
