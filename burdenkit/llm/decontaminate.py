@@ -8,6 +8,7 @@ share of the item's words that the tiles cover shows a leak even if its passages
 from __future__ import annotations
 
 import re
+from collections import deque
 from functools import reduce
 
 import numpy as np
@@ -15,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenkit.llm.columns import free_name
+from burdenkit.llm.windows import MULTIPLIER, powers
 from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
 
@@ -24,45 +27,72 @@ LEAST_COVERAGE = 0.8
 #: Words of test items that are held at a time; a larger benchmark takes several passes over the documents.
 BLOCK_WORDS = 2_000_000
 WORD = re.compile(r"\w+")
-BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def run_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     """Karp-Rabin hashes of all runs of ``size`` ids, by a polynomial that wraps at 64 bits."""
     total = np.zeros(max(0, len(ids) - size + 1), dtype=np.uint64)
     for i in range(size):
-        total = total * BASE + ids[i:i + len(total)]
+        total = total * np.uint64(MULTIPLIER) + ids[i:i + len(total)]
     return total
 
 
-def runs_by_size(ids: np.ndarray, most: int) -> list[np.ndarray]:
-    """``run_hashes`` for every size up to ``most``, each from the one before."""
-    hashes = [np.zeros(len(ids) + 1, dtype=np.uint64)]
-    for size in range(1, most + 1):
-        hashes.append(hashes[-1][:-1] * BASE + ids[size - 1:])
-    return hashes
+class Runs:
+    """The Karp-Rabin hash of any run of an array's ids, from running sums, and which ids are still free."""
+
+    def __init__(self, ids: np.ndarray):
+        size = 1 << max(12, len(ids).bit_length())
+        self.ids, self.free, self.inverse = ids, ids > 0, powers(pow(MULTIPLIER, -1, 2**64), size)
+        self.sums = np.zeros(len(ids) + 1, dtype=np.uint64)
+        np.cumsum(ids * powers(MULTIPLIER, size)[:len(ids)], out=self.sums[1:])
+
+    def open(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs of ``size`` ids that hold free ones only."""
+        taken = np.concatenate([[0], np.cumsum(~self.free)])
+        starts = np.flatnonzero(taken[size:] == taken[:-size])
+        return starts, (self.sums[starts + size] - self.sums[starts]) * self.inverse[starts]
 
 
 def covered_words(item: np.ndarray, text: np.ndarray, least: int = LEAST_TILE) -> int:
-    """Words of ``item`` under greedy tiles of at least ``least`` words. Id 0 matches nothing."""
-    item, text = item.copy(), text.copy()
-    covered, size = 0, min(len(item), len(text))
-    item_runs, text_runs = runs_by_size(item, size), runs_by_size(text, size)
-    while size >= least:
-        # marked words become 0, so the comparison below turns down a run that holds one
-        places: dict[int, list[int]] = {}
-        for at, h in enumerate(item_runs[size].tolist()):
-            places.setdefault(h, []).append(at)
-        hashes = text_runs[size]
-        for start in np.flatnonzero(np.isin(hashes, np.fromiter(places, dtype=np.uint64, count=len(places)))):
-            run = text[start:start + size]
-            for at in places[int(hashes[start])]:
-                if run.all() and np.array_equal(run, item[at:at + size]):
-                    item[at:at + size] = 0
-                    text[start:start + size] = 0
-                    covered += size
-                    break
-        size -= 1
+    """Words of ``item`` under greedy tiles of at least ``least`` words. Id 0 matches nothing.
+
+    Where a run of some length is shared, so are shorter ones, so the longest is found by halving the range of
+    lengths. All tiles of that length are marked before the next search.
+    """
+    item_runs, text_runs = Runs(item), Runs(text)
+    covered, longest = 0, min(len(item), len(text))
+    while longest >= least:
+        low, high = least - 1, longest
+        while low < high:
+            size = (low + high + 1) // 2
+            if np.isin(item_runs.open(size)[1], text_runs.open(size)[1]).any():
+                low = size
+            else:
+                high = size - 1
+        if low < least:
+            break
+        covered += _mark(item_runs, text_runs, low)
+        longest = low - 1
+    return covered
+
+
+def _mark(item: Runs, text: Runs, size: int) -> int:
+    """Mark the shared runs of ``size`` ids that do not overlap, and return how many ids of the item they hold."""
+    places: dict[int, deque[int]] = {}
+    for at, h in zip(*(column.tolist() for column in item.open(size))):
+        places.setdefault(h, deque()).append(at)
+    covered = 0
+    for start, h in zip(*(column.tolist() for column in text.open(size))):
+        waiting = places.get(h)
+        # tiles are at least this long, so one that overlaps a run holds its first or last id
+        if not waiting or not (text.free[start] and text.free[start + size - 1]):
+            continue
+        while waiting and not (item.free[waiting[0]] and item.free[waiting[0] + size - 1]):
+            waiting.popleft()
+        if waiting and np.array_equal(text.ids[start:start + size], item.ids[waiting[0]:waiting[0] + size]):
+            at = waiting.popleft()
+            item.free[at:at + size] = text.free[start:start + size] = False
+            covered += size
     return covered
 
 
@@ -126,29 +156,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = LEAST_CO
     text = F.coalesce("text", F.lit(""))
     new = ["item_ids", "coverage", "contaminated"]
     docs = docs.drop(*new)
+    row, hits = free_name(docs, "row"), free_name(docs, "hits")
 
     def share(block):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         return spark.sparkContext.broadcast(TestItems([tuple(r) for r in own]))
 
     if blocks == 1:
-        found = docs.withColumn("_hits", _match(text, share(0)))
+        found = docs.withColumn(hits, _match(text, share(0)))
     else:
         # the matches of a block are written before the next one is read, so that no process holds two
-        docs = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+        docs = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
         written = []
         for block in range(blocks):
             shared = share(block)
-            matches = docs.select("_row", _match(text, shared).alias("_hits")).where(F.size("_hits") > 0)
+            matches = docs.select(row, _match(text, shared).alias(hits)).where(F.size(hits) > 0)
             written.append(materialize(matches, "matches"))
             shared.destroy()
-        hits = reduce(DataFrame.unionByName, written).groupBy("_row").agg(F.flatten(F.collect_list("_hits")).alias("_hits"))
-        found = docs.join(hits, "_row", "left").drop("_row").withColumn("_hits", F.coalesce("_hits", F.array().cast(HITS)))
-    covering = F.filter("_hits", lambda h: h["coverage"] >= coverage)
+        matched = reduce(DataFrame.unionByName, written).groupBy(row).agg(F.flatten(F.collect_list(hits)).alias(hits))
+        found = docs.join(matched, row, "left").drop(row).withColumn(hits, F.coalesce(hits, F.array().cast(HITS)))
+    covering = F.filter(hits, lambda h: h["coverage"] >= coverage)
     return found.withColumns({
         "item_ids": F.array_sort(F.array_distinct(F.transform(covering, lambda h: h["item_id"]))),
-        "coverage": F.coalesce(F.array_max(F.transform("_hits", lambda h: h["coverage"])), F.lit(0.0)),
-        "contaminated": F.size(covering) > 0}).drop("_hits")
+        "coverage": F.coalesce(F.array_max(F.transform(hits, lambda h: h["coverage"])), F.lit(0.0)),
+        "contaminated": F.size(covering) > 0}).drop(hits)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenkit.llm.columns import free_name
 from burdenkit.llm.logistic import fit_logistic, sigmoid
 from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
@@ -134,18 +135,23 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     ship_package(docs.sparkSession)
     weights = fit_text_model(docs, labels, sample)
     new = ["p_document", "p_host", "p_path", "quality", "keep"]
-    placed = docs.drop(*new).withColumns({"_host": F.coalesce(F.col(host).cast("string"), F.lit("")),
-                                          "_path": F.coalesce(F.col(path).cast("string"), F.lit("")),
-                                          "p_document": text_evidence(F.col("text"), weights)})
-    sites = site_posteriors(placed.select("_host", "_path", "p_document"))
+    site, part, prior = (free_name(docs, name) for name in ("host", "path", "corpus"))
+
+    def place(column):  # the sign in front keeps an empty name apart from NULL
+        return F.coalesce(F.concat(F.lit("/"), F.col(column).cast("string")), F.lit(""))
+
+    placed = docs.withColumns({site: place(host), part: place(path)}).drop(*new).withColumn(
+        "p_document", text_evidence(F.col("text"), weights))
+    sites = site_posteriors(placed.select(F.col(site).alias("_host"), F.col(part).alias("_path"), "p_document")).select(
+        F.col("_host").alias(site), F.col("_path").alias(part), "p_host", "p_path", F.col("p_corpus").alias(prior))
 
     def logit(p):
         return F.ln(p / (1 - p))
 
     bounded = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("p_document")))
-    total = logit(bounded) + logit(F.col("p_path")) - logit(F.col("p_corpus"))
-    return (placed.join(sites, ["_host", "_path"]).withColumn("quality", 1 / (1 + F.exp(-total)))
-            .withColumn("keep", F.col("quality") >= 0.5).drop("_host", "_path", "p_corpus"))
+    total = logit(bounded) + logit(F.col("p_path")) - logit(F.col(prior))
+    return (placed.join(sites, [site, part]).withColumn("quality", 1 / (1 + F.exp(-total)))
+            .withColumn("keep", F.col("quality") >= 0.5).drop(site, part, prior))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

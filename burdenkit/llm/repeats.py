@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenkit.llm.columns import free_name
 from burdenkit.llm.windows import in_chunks, prefix_sums, run_hash, segments
 from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
@@ -32,9 +33,11 @@ def _cut(window: int):
     def cut(batches):
         for batch in batches:
             keys = batch["key"].to_numpy()
-            for first, chunk in in_chunks(t.encode("utf-8") for t in batch["text"]):
-                found = segments(chunk, window)
-                yield pd.DataFrame({"key": keys[first + found.pop("text")], **found})
+            for rows, offsets, pieces in in_chunks((t.encode("utf-8") for t in batch["text"]), window):
+                found = segments(pieces, window)
+                piece = found.pop("text")
+                found["start"] += offsets[piece]
+                yield pd.DataFrame({"key": keys[rows[piece]], **found})
 
     return cut
 
@@ -216,11 +219,12 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
         return pd.DataFrame(rows, columns=["text", "n_removed", "n_spans", "kept_sha256"])
 
     new = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    keyed = docs.drop(*new).withColumn("_key", _key(text))
-    joined = keyed.join(starts.withColumnRenamed("key", "_key").withColumnRenamed("starts", "_starts"), "_key", "left")
-    done = joined.withColumn("_cut", cut(text, F.col("_starts"))).withColumn("n_bytes", F.octet_length(text).cast("bigint"))
-    return done.withColumns({"text": F.when(F.col("text").isNotNull(), F.col("_cut.text")),
-                             **{c: F.col(f"_cut.{c}") for c in new[1:]}}).drop("_key", "_starts", "_cut")
+    docs = docs.drop(*new)
+    key, found, result = (free_name(docs, name) for name in ("key", "starts", "cut"))
+    joined = docs.withColumn(key, _key(text)).join(starts.toDF(key, found), key, "left")
+    done = joined.withColumn(result, cut(text, F.col(found))).withColumn("n_bytes", F.octet_length(text).cast("bigint"))
+    return done.withColumns({"text": F.when(F.col("text").isNotNull(), F.col(f"{result}.text")),
+                             **{c: F.col(f"{result}.{c}") for c in new[1:]}}).drop(key, found, result)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

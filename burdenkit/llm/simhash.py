@@ -10,30 +10,33 @@ fingerprint, on which every pair within two bits meets.
 from __future__ import annotations
 
 import functools
+import re
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenkit.llm.columns import free_name
 from burdenkit.llm.components import connected_components
 from burdenkit.session import materialize, ship_package
 from burdenkit.sources.tables import read_table
 
 SHINGLE_SEED = 42
 SHINGLES_AT_ONCE = 30_000
+#: A text of more bytes is hashed piece by piece.
+BYTES_AT_ONCE = 500_000
+SPACE = re.compile(rb"[\x09-\x0D ]")
 #: Position and width of the segments.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: Generator polynomial x^11 + x^9 + x^7 + x^6 + x^5 + x + 1.
 GOLAY_GENERATOR = 0b101011100011
 
 
-def shingle_hashes(text: str, words: int) -> list[int]:
+def shingle_hashes(parts: list[bytes], words: int) -> list[int]:
     """XXH64 of each run of ``words`` words, or of the whole sequence if it is shorter."""
     from xxhash import xxh64_intdigest
 
-    # bytes.lower and bytes.split touch A-Z and ASCII white space only
-    parts = text.encode("utf-8").lower().split()
     if not parts:
         return []
     joined = b" ".join(parts)
@@ -44,15 +47,34 @@ def shingle_hashes(text: str, words: int) -> list[int]:
             for a, b in zip(starts[:len(parts) - width + 1].tolist(), ends[width - 1:].tolist())]
 
 
+def _bits(hashes: list[int]) -> np.ndarray:
+    return np.unpackbits(np.asarray(hashes, dtype="<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
+
+
+def _print_of_long(raw: bytes, words: int) -> np.ndarray:
+    """The fingerprint of one text, with the bits counted piece by piece; pieces end at white space."""
+    counts, total, parts, at = np.zeros(64, dtype=np.int64), 0, [], 0
+    while at < len(raw):
+        space = SPACE.search(raw, at + BYTES_AT_ONCE)
+        end = space.start() if space else len(raw)
+        parts += raw[at:end].split()
+        at = end
+        if len(parts) >= words or (at == len(raw) and parts and not total):
+            hashes = shingle_hashes(parts, words)
+            counts += _bits(hashes).sum(axis=0, dtype=np.int64)
+            total += len(hashes)
+            parts = parts[len(parts) - words + 1:]
+    return np.packbits(2 * counts > total, bitorder="little").view("<u8")
+
+
 def _majority(hashes: list[int], sizes: list[int]) -> np.ndarray:
     """One fingerprint per run of ``hashes``: the bits set in over half of the run."""
     prints = np.zeros(len(sizes), dtype=np.uint64)
     size = np.asarray(sizes, dtype=np.int64)
     full = np.flatnonzero(size)
     if len(full):
-        bits = np.unpackbits(np.asarray(hashes, dtype="<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
         starts = (np.cumsum(size) - size)[full]
-        over_half = 2 * np.add.reduceat(bits, starts, axis=0, dtype=np.int64) > size[full, None]
+        over_half = 2 * np.add.reduceat(_bits(hashes), starts, axis=0, dtype=np.int64) > size[full, None]
         prints[full] = np.packbits(over_half, axis=1, bitorder="little").view("<u8")[:, 0]
     return prints
 
@@ -61,7 +83,13 @@ def fingerprints(texts, words: int) -> np.ndarray:
     """SimHash fingerprints of texts; a text without words gets zero."""
     done, hashes, sizes = [], [], []
     for text in texts:
-        own = shingle_hashes(text, words)
+        # bytes.lower and bytes.split touch A-Z and ASCII white space only
+        raw = text.encode("utf-8").lower()
+        if len(raw) > BYTES_AT_ONCE:
+            done += [_majority(hashes, sizes), _print_of_long(raw, words)]
+            hashes, sizes = [], []
+            continue
+        own = shingle_hashes(raw.split(), words)
         hashes += own
         sizes.append(len(own))
         if len(hashes) >= SHINGLES_AT_ONCE:
@@ -162,7 +190,8 @@ def without_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     Rows are told apart by their place, not by doc_id, so NULL and repeated ids lose nothing. Texts without words are
     near duplicates of each other.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words)
-    later = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "later_copies")
-    return rows.join(later, "_row", "left_anti").drop("_row")
+    row = free_name(docs, "row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), words)
+    later = materialize(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row)), "later_copies")
+    return rows.join(later, row, "left_anti").drop(row)

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burdenkit.llm.columns import free_name
 from burdenkit.llm.encoding import encoder, vocabulary_digest
 from burdenkit.session import run_folder, ship_package
 from burdenkit.sources.tables import read_table
@@ -35,13 +36,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     """``docs`` with ``n_bytes`` and ``n_tokens`` for every row.
 
     ``tokenizer`` is the path of a vocabulary file that every executor can open; ``cache`` is a
-    folder on shared storage, created if absent, to which one job at a time appends. A NULL text
-    counts as empty. Repeated rows stay, each with its count; other columns pass through, and
+    folder on shared storage, created if absent; a digest that two jobs or a repeated write have
+    stored twice counts once. A NULL text counts as empty. Repeated rows stay, each with its count; other columns pass through, and
     columns already named ``n_bytes`` or ``n_tokens`` are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
     version = vocabulary_digest(tokenizer)
+    digest = free_name(docs, "digest")
     # a first, empty append makes the folder readable for the join below
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     text = F.coalesce("text", F.lit(""))
@@ -54,10 +56,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
      .select(F.lit(version).alias("tokenizer"), "digest", "n_tokens")
      .write.mode("append").parquet(cache))
     counts = (spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
-              .select(F.col("digest").alias("_digest"), F.col("n_tokens").alias("_n_tokens")))
+              .groupBy(F.col("digest").alias(digest)).agg(F.min("n_tokens").alias("n_tokens")))
     keyed = docs.drop("n_bytes", "n_tokens").withColumns(
-        {"_digest": _digest(text), "n_bytes": F.octet_length(text).cast("bigint")})
-    return keyed.join(counts, "_digest").withColumnRenamed("_n_tokens", "n_tokens").drop("_digest")
+        {digest: _digest(text), "n_bytes": F.octet_length(text).cast("bigint")})
+    return keyed.join(counts, digest).drop(digest)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, context: int = 1024) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 
 ANCHOR = 40
 MULTIPLIER = 0x9E3779B97F4A7C15
-#: Bytes hashed at a time; a longer text is hashed by itself.
+#: Bytes hashed at a time; a longer text is cut into pieces that overlap.
 BYTES_AT_ONCE = 500_000
 
 
@@ -23,24 +23,25 @@ def _byte_codes() -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+def powers(base: int, size: int) -> np.ndarray:
+    """The powers of ``base`` from 0 on, as numbers that wrap at 64 bits."""
+    factors = np.full(size, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 def prefix_sums(raw: np.ndarray) -> np.ndarray:
     """Running sums from which the hash of any run of bytes follows in constant time."""
     size = 1 << max(12, len(raw).bit_length())
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_byte_codes()[raw] * _powers(MULTIPLIER, size)[:len(raw)], out=sums[1:])
+    np.cumsum(_byte_codes()[raw] * powers(MULTIPLIER, size)[:len(raw)], out=sums[1:])
     return sums
 
 
 def run_hash(sums: np.ndarray, starts, ends) -> np.ndarray:
     """64-bit hashes of the runs [start, end); equal runs have equal hashes."""
     size = 1 << max(12, (len(sums) - 1).bit_length())
-    inverse = _powers(pow(MULTIPLIER, -1, 2**64), size)
+    inverse = powers(pow(MULTIPLIER, -1, 2**64), size)
     hashes = (sums[ends] - sums[starts]) * inverse[starts]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
@@ -87,14 +88,20 @@ def segments(texts: list[bytes], window: int) -> dict[str, np.ndarray]:
             "content": run_hash(sums, starts, starts + counts + window - 1).view(np.int64)}
 
 
-def in_chunks(texts):
-    """(first row, texts) of successive runs of about ``BYTES_AT_ONCE`` bytes."""
-    first, chunk, size = 0, [], 0
-    for i, text in enumerate(texts):
-        chunk.append(text)
-        size += len(text)
-        if size >= BYTES_AT_ONCE:
-            yield first, chunk
-            first, chunk, size = i + 1, [], 0
-    if chunk:
-        yield first, chunk
+def in_chunks(texts, window: int):
+    """(rows, offsets, pieces) of about ``BYTES_AT_ONCE`` bytes: each piece's text and its place there.
+
+    Pieces of one text overlap by a byte less than a window, so that every window lies in exactly one of them.
+    """
+    rows, offsets, pieces, size = [], [], [], 0
+    for row, text in enumerate(texts):
+        for offset in range(0, max(1, len(text) - window + 1), BYTES_AT_ONCE):
+            rows.append(row)
+            offsets.append(offset)
+            pieces.append(text[offset:offset + BYTES_AT_ONCE + window - 1])
+            size += len(pieces[-1])
+            if size >= BYTES_AT_ONCE:
+                yield np.array(rows), np.array(offsets), pieces
+                rows, offsets, pieces, size = [], [], [], 0
+    if pieces:
+        yield np.array(rows), np.array(offsets), pieces
