@@ -14,7 +14,7 @@ import numpy as np
 ANCHOR = 40
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Bytes hashed at a time; a longer text is cut into pieces that overlap.
-BYTES_AT_ONCE = 500_000
+BYTES_AT_ONCE = 125_000
 
 
 @functools.cache
