@@ -32,27 +32,27 @@ def population_grids(wide: DataFrame, years: list[int], top_age: int = TOP_AGE)
     names, at = [str(year) for year in years], np.array(years) - min(years) + 1
     mixes = F.array(*[F.struct(*[(F.col(c) if kept else F.lit(w)).alias(c) for (c, w), kept in zip(STRATUM.items(), mix)])
                       for mix in product([True, False], repeat=3)])
-    by_age = (wide.select("StateID", "Age", *names, F.inline(mixes)).groupBy("StateID", *STRATUM, "Age")
-              .agg(*[F.sum(name).alias(name) for name in names]))
-
-    @F.arrow_udf("first_year int, width int, people array<long>, cells array<long>")
-    def grid(strata: pa.Array) -> pa.Array:
-        rows = strata.flatten()
-        owner, age = pc.list_parent_indices(strata).to_numpy(), rows.field("Age").to_numpy()
-        people = rows.field("people").flatten()
+    by_age = (wide.select("StateID", F.col("Age").cast("int").alias("Age"), *names, F.inline(mixes))
+              .groupBy("StateID", *STRATUM, "Age").agg(*[F.sum(name).alias(name) for name in names]))
+
+    def grids_of_state(rows: pa.Table) -> pa.Table:
+        values = [pc.dictionary_encode(rows[c].combine_chunks(), null_encoding="encode").indices for c in STRATUM]
+        _, member, owner = np.unique(np.column_stack(values), axis=0, return_index=True, return_inverse=True)
+        strata, age = len(member), rows["Age"].to_numpy()
         totals = []
-        for values in (pc.fill_null(people, 0), pc.cast(pc.is_valid(people), pa.int64())):
-            table = np.zeros((len(strata), top_age + 2, width), dtype=np.int64)
-            table[owner[:, None], age[:, None] + 1, at] = values.to_numpy(zero_copy_only=False).reshape(-1, len(at))
+        for count in (lambda people: pc.fill_null(people, 0), lambda people: pc.cast(pc.is_valid(people), pa.int64())):
+            table = np.zeros((strata, top_age + 2, width), dtype=np.int64)
+            table[owner.reshape(-1, 1), age[:, None] + 1, at] = np.column_stack([count(rows[name]) for name in names])
             flat = table.cumsum(axis=1).cumsum(axis=2).ravel()
-            ends = np.arange(len(strata) + 1, dtype=np.int32) * (top_age + 2) * width
-            totals.append(pa.ListArray.from_arrays(ends, flat))
-        numbers = [pa.array(np.full(len(strata), n, dtype=np.int32)) for n in (first, width)]
-        return pa.StructArray.from_arrays([*numbers, *totals], ["first_year", "width", "people", "cells"])
-
-    row = F.struct(F.col("Age").cast("int").alias("Age"), F.array(*names).alias("people"))
-    return by_age.groupBy("StateID", *STRATUM).agg(F.collect_list(row).alias("ages")).select(
-        "StateID", *STRATUM, grid("ages").alias("grid"))
+            totals.append(pa.ListArray.from_arrays(np.arange(strata + 1, dtype=np.int32) * (top_age + 2) * width, flat))
+        numbers = [pa.array(np.full(strata, n, dtype=np.int32)) for n in (first, width)]
+        grid = pa.StructArray.from_arrays([*numbers, *totals], ["first_year", "width", "people", "cells"])
+        return rows.select(["StateID", *STRATUM]).take(pa.array(member)).append_column("grid", grid)
+
+    # a state has few strata, so a task's Python holds few grids at a time, however many states there are
+    return by_age.groupBy("StateID").applyInArrow(grids_of_state, ", ".join(
+        [f"{c} string" for c in ("StateID", *STRATUM)]
+        + ["grid struct<first_year: int, width: int, people: array<bigint>, cells: array<bigint>>"]))
 
 
 def grids_of_cells(cells: DataFrame, top_age: int = TOP_AGE) -> DataFrame:

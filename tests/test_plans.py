@@ -77,3 +77,11 @@ def test_all_dimensions_take_one_scan_of_the_feed(spark, data_root):
     dims = IndicatorStar(spark, d).dims
     assert set(dims) == {"location", "question", "topic", "value_type", "stratification"}
     assert all("/indicator_feed.parquet" not in _plan(dim) for dim in dims.values())
+
+
+def test_population_grids_are_built_state_by_state(spark, data_root):
+    from burdenkit.plans.models import CensusCells
+
+    plan = _plan(CensusCells(spark, f"{data_root}/sf0.001").grids)
+    # a batch of grids would hold thousands of them in a task's Python
+    assert "ArrowEvalPython" not in plan and "FlatMapGroupsInArrow [StateID" in plan
