@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burdenkit.functions.codebooks import TOP_AGE, WILDCARD_ETHNICITY, WILDCARD_ORIGIN, WILDCARD_SEX
-from burdenkit.operators.census import CELL_COLUMNS, population_state, population_stratification
+from burdenkit.functions.codebooks import CENSUS_YEAR_COLUMNS, TOP_AGE, WILDCARD_ETHNICITY, WILDCARD_ORIGIN, WILDCARD_SEX
+from burdenkit.operators.census import (
+    CELL_COLUMNS, population_state, population_stratification, release_wide, unpivot_years,
+)
 from burdenkit.plans.models import CensusCells, IndicatorStar
 from burdenkit.session import run_folder, shared_root
 from burdenkit.sources.store import current_version, publish_version, write_by_period, write_tables
@@ -55,27 +58,35 @@ def cohort_population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
                              WILDCARD_SEX, WILDCARD_ETHNICITY, WILDCARD_ORIGIN)
 
 
-def rollup_with_wildcards(cells: DataFrame) -> DataFrame:
-    """Population per state, year and age for every mix of sex, ethnicity and origin, each also as its wildcard.
+def rollup_with_wildcards(cells: DataFrame, keys: Sequence[str] = ("StateID", "Year", "Age"),
+                          people: Sequence[str] = ("Population",)) -> DataFrame:
+    """Sums of ``people`` per ``keys`` for every mix of sex, ethnicity and origin, each also as its wildcard.
 
     A cell whose sex, ethnicity or origin is NULL counts under that column's wildcard only.
     """
-    keys = ["StateID", "Year", "Age"]
     wildcards = {"Sex": WILDCARD_SEX, "Ethnicity": WILDCARD_ETHNICITY, "Origin": WILDCARD_ORIGIN}
-    mixes = [[F.col(c) for c in [*keys, *(c for c, kept in zip(wildcards, mix) if kept)]]
-             for mix in product([True, False], repeat=3)]
-    # cells of one stratum are added up first, so that each sum is copied into the mixes and not each cell
-    strata = cells.groupBy(*keys, *wildcards).agg(F.sum("Population").alias("Population"))
-    sums = strata.groupingSets(mixes, *keys, *wildcards).agg(
-        F.sum("Population").alias("Population"), *[F.grouping(c).alias(f"_{c}") for c in wildcards])
-    labelled = sums.select(*keys, *[F.when(F.col(f"_{c}") == 1, F.lit(w)).otherwise(F.col(c)).alias(c)
-                                    for c, w in wildcards.items()], "Population")
-    return labelled.dropna(subset=list(wildcards))
+    mixes = F.array(*[F.struct(*[(F.col(c) if kept else F.lit(w)).alias(c) for (c, w), kept in zip(wildcards.items(), mix)])
+                      for mix in product([True, False], repeat=3)])
+    sums = [F.sum(F.col(c).cast("bigint")).alias(c) for c in people]
+    # the cells of a key are brought together once, so that their copies for the mixes are made and summed in place
+    strata = cells.repartition(*keys).groupBy(*keys, *wildcards).agg(*sums)
+    copies = strata.select(*keys, *people, F.inline(mixes)).dropna(subset=list(wildcards))
+    return copies.groupBy(*keys, *wildcards).agg(*sums)
+
+
+def release_rollup(release: DataFrame, year_columns: list[str], places: DataFrame) -> DataFrame:
+    """The sums of one census release, whose years stay columns until all is added up."""
+    sums = rollup_with_wildcards(release_wide(release, year_columns, places), ["StateID", "Age"], year_columns)
+    ids = ["StateID", "Age", "Sex", "Ethnicity", "Origin"]
+    return unpivot_years(sums, ids, year_columns).select("StateID", "Year", *ids[1:], "Population")
 
 
 def population_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the populations of all wildcard mixes, in place of those of the last refresh."""
-    publish_version(rollup_with_wildcards(CensusCells(spark, data_dir).cells), rollup_dir(spark))
+    census = CensusCells(spark, data_dir)
+    # no two releases share a year, so each is added up on its own
+    publish_version(reduce(DataFrame.unionByName, [release_rollup(census.releases[name], columns, census.places)
+                                                   for name, columns in CENSUS_YEAR_COLUMNS.items()]), rollup_dir(spark))
     return stored_rollup(spark)
 
 

@@ -85,3 +85,15 @@ def test_population_grids_are_built_state_by_state(spark, data_root):
     plan = _plan(CensusCells(spark, f"{data_root}/sf0.001").grids)
     # a batch of grids would hold thousands of them in a task's Python
     assert "ArrowEvalPython" not in plan and "FlatMapGroupsInArrow [StateID" in plan
+
+
+def test_wildcard_sums_shuffle_cells_and_not_their_copies(spark, data_root):
+    from burdenkit.plans.models import CensusCells
+    from burdenkit.plans.population import release_rollup, rollup_with_wildcards
+
+    census = CensusCells(spark, f"{data_root}/sf0.001")
+    cells = spark.createDataFrame([], census.cells.schema)
+    assert _plan(rollup_with_wildcards(cells)).count("Exchange") == 1
+    # the years of a release are columns in every shuffle, and become rows only afterwards
+    plan = _plan(release_rollup(census.releases["census_2020s"], ["POPESTIMATE2020", "POPESTIMATE2021"], census.places))
+    assert plan.index("stack(2") < plan.index("Exchange")
