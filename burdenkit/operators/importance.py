@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel, DecisionTreeClassifier, GBTClassificationModel, GBTClassifier, LogisticRegression,
     RandomForestClassificationModel, RandomForestClassifier,
@@ -10,7 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from burdenkit.session import materialize
+from burdenkit.operators.forests import exchanged_predictions, forest_leaves
+from burdenkit.session import materialize, ship_package
 
 TREE_MODELS = {
     "decision_tree": lambda seed: DecisionTreeClassifier(maxDepth=5, seed=seed),
@@ -80,36 +83,41 @@ def accuracy(predictions: DataFrame, group: list[str] | None = None) -> DataFram
     return predictions.groupBy(*(group or [])).agg(F.avg(hit).alias("accuracy"))
 
 
-def permutation_importance(model, test: DataFrame, features: list[str], label: str,
+def permutation_importance(model: RandomForestClassificationModel, test: DataFrame, features: list[str], label: str,
                            repeats: int = 10, seed: int = 88, block_rows: int = 500) -> DataFrame:
     """Mean and spread of the accuracy lost when one feature is shuffled.
 
     Rows are dealt at random into blocks of about ``block_rows``, and each block
     is one row with an array. There, the i-th member borrows the feature of the
     one some places on, a random number of places for each feature and repeat.
-    So only the test rows themselves are shuffled between tasks, not the copies
-    that are scored.
+    So only the test rows themselves are shuffled between tasks, and a block is
+    scored for all features and repeats at once.
     """
+    ship_package(test.sparkSession)
     base = test.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features],
                        F.col(label).cast("double").alias("label"))
     blocks = test.count() // block_rows + 1
     dealt = materialize(base.withColumn("_block", F.floor(F.rand(seed) * blocks)), "dealt_rows")
     members = dealt.groupBy("_block").agg(F.collect_list(F.struct(*base.columns)).alias("_rows"))
     trials = F.array(*[F.struct(F.lit(f).alias("_f"), F.lit(r).alias("_r")) for f in features for r in range(repeats)])
-    size = F.size("_rows")
-    turned = members.select("_block", "_rows", F.posexplode("_rows").alias("_i", "_row")).select(
-        "_block", "_rows", "_i", "_row", F.inline(trials))
     # at least one place on, unless the block has a single member
-    places = 1 + F.pmod(F.xxhash64(F.lit(seed), "_block", "_f", "_r"), F.greatest(size - 1, F.lit(1)))
-    lender = F.get("_rows", F.pmod(F.col("_i") + places, size).cast("int"))
-    permuted = turned.select("_f", "_r", "_row", lender.alias("_lender")).select(
-        "_f", "_r", F.col("_row.label").alias("label"),
-        *[F.when(F.col("_f") == f, F.col("_lender")[f]).otherwise(F.col("_row")[f]).alias(f) for f in features])
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    turns = F.greatest(F.size("_rows") - 1, F.lit(1))
+    places = F.transform(trials, lambda t: 1 + F.pmod(F.xxhash64(F.lit(seed), F.col("_block"), t["_f"], t["_r"]), turns))
+    forest = forest_leaves(model)
+
+    def hits_of_block(block: pa.Table) -> pa.Table:
+        rows = block["_rows"].combine_chunks().flatten()
+        *values, labels = [column.to_numpy(zero_copy_only=False) for column in rows.flatten()]
+        turned = block["_places"].combine_chunks().flatten().to_numpy().reshape(len(features), repeats, 1)
+        predicted = exchanged_predictions(forest, np.array(values), (np.arange(len(rows)) + turned) % len(rows))
+        return pa.table({"_f": np.repeat(features, repeats), "_r": np.tile(np.arange(repeats), len(features)),
+                         "_hits": (predicted == labels).sum(axis=2).ravel()})
+
+    scored = (members.withColumn("_places", places).groupBy("_block")
+              .applyInArrow(hits_of_block, "_f string, _r bigint, _hits bigint")
+              .groupBy("_f", "_r").agg(F.sum("_hits").alias("_hits")))
     hit = (F.col("prediction") == F.col("label")).cast("long")
-    scored = model.transform(assembler.transform(permuted)).groupBy("_f", "_r").agg(
-        F.sum(hit).alias("_hits"))
-    base_row = model.transform(assembler.transform(base)).agg(
+    base_row = model.transform(VectorAssembler(inputCols=features, outputCol="features").transform(base)).agg(
         F.sum(hit).alias("hits"), F.count(F.lit(1)).alias("m")).first()
     m, base_hits = base_row["m"], base_row["hits"] or 0
     # Drops are computed from whole hit counts, so an unused feature gives exactly 0.

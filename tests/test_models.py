@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from burdenkit.operators import importance as imp
+from burdenkit.operators.forests import exchanged_predictions, forest_leaves
 from burdenkit.plans import features
 from burdenkit.sources.tables import read_table
 
@@ -52,6 +55,31 @@ def test_forest_beats_majority_on_held_out_rows_and_permutation_laws(spark, sf):
     assert perm.loc["c_age", "mean_drop"] > 0
 
 
+def test_exchanged_predictions_are_those_of_the_forest(spark):
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 40, (3, 400)).astype(float)
+    labels = rng.integers(0, 3, 400).astype(float)
+
+    def model_input(columns: np.ndarray, label: np.ndarray):
+        df = spark.createDataFrame(np.column_stack([*columns, label]).tolist(), "a double, b double, c double, y double")
+        return imp.as_model_input(df, ["a", "b", "c"], "y")
+
+    # deep enough for trees of more than 64 leaves
+    data = model_input(values, labels)
+    forest = RandomForestClassifier(numTrees=5, maxDepth=12, seed=1).fit(data)
+    leaves = forest_leaves(forest)
+    assert len(leaves) > 5
+    lenders = (np.arange(400) + np.array([[[7], [50]]] * 3)) % 400
+    got = exchanged_predictions(leaves, values, lenders)
+    for feature in range(3):
+        for trial in range(2):
+            exchanged = values.copy()
+            exchanged[feature] = values[feature][lenders[feature, trial]]
+            # a wrong prediction shows as a label that differs
+            mixed = model_input(exchanged, got[feature, trial])
+            assert forest.transform(mixed).where("prediction != label").count() == 0
+
+
 def test_compare_importances_copies_sources(spark, sf):
     out = features.compare_importances(spark, sf).toPandas().set_index("feature")
     assert len(out) == 28
