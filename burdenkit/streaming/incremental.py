@@ -29,9 +29,13 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def start_clean_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       state_store: str | None = ROCKSDB_PROVIDER):
+                       state_store: str | None = ROCKSDB_PROVIDER, max_bytes_per_trigger: int | None = None):
     """Start the streaming clean from ``landing_dir`` into ``output_dir``.
 
+    Every micro-batch opens and commits the whole state, so a backlog is best cut by size
+    (``max_bytes_per_trigger``): then many small files need no more of them
+    than a few large ones. Spark takes either this limit or that on files, not both.
+
     The deduplication state holds every distinct kept row seen so far, so by
     default it lives in the RocksDB state store (on local disk, backed up to
     the checkpoint) rather than in executor memory. The provider is recorded
@@ -42,6 +46,8 @@ def start_clean_stream(spark: SparkSession, landing_dir: str, output_dir: str, c
     reader = spark.readStream.schema(feed_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     cleaned = clean_stream(reader.parquet(landing_dir))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
@@ -50,9 +56,10 @@ def start_clean_stream(spark: SparkSession, landing_dir: str, output_dir: str, c
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> None:
     """Process everything that has landed so far, then stop."""
-    query = start_clean_stream(spark, landing_dir, output_dir, checkpoint_dir, True, max_files_per_trigger)
+    query = start_clean_stream(spark, landing_dir, output_dir, checkpoint_dir, True, max_files_per_trigger,
+                               max_bytes_per_trigger=max_bytes_per_trigger)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

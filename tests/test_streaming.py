@@ -32,6 +32,17 @@ def test_stream_restart_equals_batch_clean(spark, data_root, tmp_path):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_small_files_share_a_micro_batch(spark, data_root, tmp_path):
+    feed = read_feed(spark, f"{data_root}/odd")
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), tmp_path / "ckpt"
+    feed.repartition(12).write.parquet(f"{landing}/batch=0")
+    run_until_caught_up(spark, f"{landing}/*", out, str(ckpt), max_bytes_per_trigger=2**28)
+    assert [p.name for p in (ckpt / "offsets").iterdir() if p.name.isdigit()] == ["0"]
+    got = spark.read.parquet(out)
+    expected = clean_indicators(feed).select(*got.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_refresh_resumes_after_a_stop(spark, data_root, tmp_path):
     d = f"{data_root}/sf0.001"
     full = warehouse.run_refresh(spark, d, str(tmp_path / "a"), database="refresh_a", refresh_id="r1")
