@@ -21,33 +21,58 @@ from burdenkit.session import ship_package
 STRATUM = {"Sex": WILDCARD_SEX, "Ethnicity": WILDCARD_ETHNICITY, "Origin": WILDCARD_ORIGIN}
 
 
+def _by_state(cells: DataFrame) -> DataFrame:
+    """The cells of each state in one task, which then needs no memory for other states. Cells without a state are never asked for."""
+    return cells.dropna(subset="StateID").repartition("StateID")
+
+
 def population_grids(wide: DataFrame, years: list[int], top_age: int = TOP_AGE) -> DataFrame:
     """StateID, Sex, Ethnicity, Origin and grid of every stratum that has cells.
 
     ``wide`` has a row per state, age from 0 to ``top_age`` and stratum, with the people of each of ``years`` in a column
     named by it. Cells may be spread over several rows; a NULL is no cell.
     """
+    return _grids(_by_state(wide), years, top_age)
+
+
+def grids_of_cells(cells: DataFrame, top_age: int = TOP_AGE) -> DataFrame:
+    """``population_grids`` of long cells, one row per state, year, age and stratum."""
+    covered = cells.agg(F.min("Year").alias("first"), F.max("Year").alias("last")).first()
+    years = list(range(covered["first"], covered["last"] + 1)) if covered["first"] is not None else [0]
+    wide = _by_state(cells.select("StateID", "Age", *STRATUM, "Year", "Population")).select(
+        "StateID", "Age", *STRATUM, *[F.when(F.col("Year") == year, F.col("Population")).alias(str(year)) for year in years])
+    return _grids(wide, years, top_age)
+
+
+def _grids(wide: DataFrame, years: list[int], top_age: int) -> DataFrame:
+    """``population_grids`` of rows that already lie state by state."""
     ship_package(wide.sparkSession)
     first, width = min(years), max(years) - min(years) + 2
     names, at = [str(year) for year in years], np.array(years) - min(years) + 1
-    mixes = F.array(*[F.struct(*[(F.col(c) if kept else F.lit(w)).alias(c) for (c, w), kept in zip(STRATUM.items(), mix)])
-                      for mix in product([True, False], repeat=3)])
-    by_age = (wide.select("StateID", F.col("Age").cast("int").alias("Age"), *names, F.inline(mixes))
+    by_age = (wide.withColumn("Age", F.col("Age").cast("int"))
               .groupBy("StateID", *STRATUM, "Age").agg(*[F.sum(name).alias(name) for name in names]))
 
     def grids_of_state(rows: pa.Table) -> pa.Table:
-        values = [pc.dictionary_encode(rows[c].combine_chunks(), null_encoding="encode").indices for c in STRATUM]
-        _, member, owner = np.unique(np.column_stack(values), axis=0, return_index=True, return_inverse=True)
-        strata, age = len(member), rows["Age"].to_numpy()
+        strata = list(zip(*[rows[c].to_pylist() for c in STRATUM]))
+        own = {stratum: n for n, stratum in enumerate(dict.fromkeys(strata))}
+        owner, age = np.array([own[stratum] for stratum in strata]), rows["Age"].to_numpy()
+        # a stratum counts in its own grid and in those where some of its values are wildcards
+        mixes = {stratum: list(product(*zip(stratum, STRATUM.values()))) for stratum in own}
+        asked = {mix: n for n, mix in enumerate(dict.fromkeys(mix for stratum in own for mix in mixes[stratum]))}
         totals = []
         for count in (lambda people: pc.fill_null(people, 0), lambda people: pc.cast(pc.is_valid(people), pa.int64())):
-            table = np.zeros((strata, top_age + 2, width), dtype=np.int64)
-            table[owner.reshape(-1, 1), age[:, None] + 1, at] = np.column_stack([count(rows[name]) for name in names])
-            flat = table.cumsum(axis=1).cumsum(axis=2).ravel()
-            totals.append(pa.ListArray.from_arrays(np.arange(strata + 1, dtype=np.int32) * (top_age + 2) * width, flat))
-        numbers = [pa.array(np.full(strata, n, dtype=np.int32)) for n in (first, width)]
+            cells = np.zeros((len(own), top_age + 2, width), dtype=np.int64)
+            cells[owner[:, None], age[:, None] + 1, at] = np.column_stack([count(rows[name]) for name in names])
+            grids = np.zeros((len(asked), top_age + 2, width), dtype=np.int64)
+            for stratum, n in own.items():
+                for mix in mixes[stratum]:
+                    grids[asked[mix]] += cells[n]
+            flat = grids.cumsum(axis=1).cumsum(axis=2).ravel()
+            totals.append(pa.ListArray.from_arrays(np.arange(len(asked) + 1, dtype=np.int32) * (top_age + 2) * width, flat))
+        numbers = [pa.array(np.full(len(asked), n, dtype=np.int32)) for n in (first, width)]
         grid = pa.StructArray.from_arrays([*numbers, *totals], ["first_year", "width", "people", "cells"])
-        return rows.select(["StateID", *STRATUM]).take(pa.array(member)).append_column("grid", grid)
+        state = pa.array([rows["StateID"][0].as_py()] * len(asked), pa.string())
+        return pa.table([state, *[pa.array(values, pa.string()) for values in zip(*asked)], grid], ["StateID", *STRATUM, "grid"])
 
     # a state has few strata, so a task's Python holds few grids at a time, however many states there are
     return by_age.groupBy("StateID").applyInArrow(grids_of_state, ", ".join(
@@ -55,15 +80,6 @@ def population_grids(wide: DataFrame, years: list[int], top_age: int = TOP_AGE)
         + ["grid struct<first_year: int, width: int, people: array<bigint>, cells: array<bigint>>"]))
 
 
-def grids_of_cells(cells: DataFrame, top_age: int = TOP_AGE) -> DataFrame:
-    """``population_grids`` of long cells, one row per state, year, age and stratum."""
-    covered = cells.agg(F.min("Year").alias("first"), F.max("Year").alias("last")).first()
-    years = list(range(covered["first"], covered["last"] + 1)) if covered["first"] is not None else [0]
-    wide = cells.groupBy("StateID", "Age", *STRATUM).agg(
-        *[F.sum(F.when(F.col("Year") == year, F.col("Population"))).alias(str(year)) for year in years])
-    return population_grids(wide, years, top_age)
-
-
 def people_within(grid: Column, year_start: Column, year_end: Column, age_start: Column, age_end: Column) -> Column:
     """The people of a grid within a period and an age range, ends included; NULL if no cell lies there.
 

@@ -87,6 +87,16 @@ def test_population_grids_are_built_state_by_state(spark, data_root):
     assert "ArrowEvalPython" not in plan and "FlatMapGroupsInArrow [StateID" in plan
 
 
+def test_population_grids_bring_the_cells_of_a_state_together_before_adding_up(spark):
+    from burdenkit.operators.grids import grids_of_cells
+
+    cells = spark.createDataFrame([("ST", 2010, 30, "Male", "White", "Hispanic", 1)], "StateID string, Year int, Age int, "
+                                  "Sex string, Ethnicity string, Origin string, Population bigint")
+    plan = _plan(grids_of_cells(cells))
+    # sums made before the shuffle would hold every state of the country in each task
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_wildcard_sums_shuffle_cells_and_not_their_copies(spark, data_root):
     from burdenkit.plans.models import CensusCells
     from burdenkit.plans.population import release_rollup, rollup_with_wildcards

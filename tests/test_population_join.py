@@ -96,3 +96,20 @@ def test_detail_sums_equal_population(spark, cells, grids):
     detail = population_detail(obs, cells).groupBy("LogID").sum("Population").collect()
     sums = {r["LogID"]: r["sum(Population)"] for r in detail}
     assert sums == {k: v for k, v in attached.items() if v is not None}
+
+
+def test_odd_cells_count_where_they_can(spark):
+    """Made-up cells: one in two rows, one without people, one without an ethnicity and one without a state."""
+    cells = spark.createDataFrame(
+        [("ST", 2010, 30, "Male", "White", "Hispanic", 5), ("ST", 2010, 30, "Male", "White", "Hispanic", 7),
+         ("ST", 2010, 30, "Male", "Asian", "Hispanic", None), ("ST", 2010, 30, "Male", None, "Hispanic", 20),
+         (None, 2010, 30, "Male", "White", "Hispanic", 400)],
+        "StateID string, Year int, Age int, Sex string, Ethnicity string, Origin string, Population bigint")
+    asked = {"White": 12, "Asian": None, "All": 32, None: None}
+    fact = spark.createDataFrame([(n, 2010, 2010, state, "Q", f"S{n}") for n in range(len(asked)) for state in ("ST", None)],
+                                 "LogID int, YearStart int, YearEnd int, LocationID string, QuestionID string, StratificationID string")
+    questions = spark.createDataFrame([("Q", None, None)], "QuestionID string, AgeStart double, AgeEnd double")
+    strata = spark.createDataFrame([(f"S{n}", "Both", ethnicity, "Hispanic") for n, ethnicity in enumerate(asked)],
+                                   "StratificationID string, Sex string, Ethnicity string, Origin string")
+    got = {(r["LogID"], r["LocationID"]): r["Population"] for r in attach_population(fact, questions, strata, grids_of_cells(cells)).collect()}
+    assert got == {(n, state): people if state else None for n, people in enumerate(asked.values()) for state in ("ST", None)}
