denormalized_fact: shuffle only the population grids that can be asked for

Symptom: Attaching populations shuffles several times as many bytes as the tables hold.
Evidence: The largest shuffle moves the grids of every mix of sex, ethnicity and origin to the observations, though a feed names only some of them: 18 of 47 MB written over 0.006 GB of input.
Fix: Keep the grids whose stratum is in the stratification dimension, where they are made. That table has a row per population group, so it stays small however many observations there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1222 -> 1103 s, shuffle 7.51 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 7981 -> 4705 s, shuffle 53.81 -> 21.97 GB, spill 21.68 -> 5.64 GB, read 6.27 -> 6.27 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 1768 -> 805 MB; with hot keys, at 1 GB of input CPU 1250 -> 1090 s, shuffle 7.49 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -23,7 +23,7 @@ from burdenkit.functions.codebooks import (
     CENSUS_ORIGIN, CENSUS_RACE, CENSUS_SEX, OTHER_ETHNICITY, TOP_AGE, WILDCARD_ETHNICITY,
     WILDCARD_ORIGIN, WILDCARD_SEX,
 )
-from burdenkit.operators.grids import people_within
+from burdenkit.operators.grids import STRATUM, people_within
 
 COHORT_COLUMNS: list[str] = ["LocationID", "YearStart", "YearEnd", "AgeStart", "AgeEnd",
                              "Sex", "Ethnicity", "Origin"]
@@ -67,7 +67,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
 def attach_population(fact: DataFrame, questions: DataFrame, strata: DataFrame, grids: DataFrame) -> DataFrame:
     """Every fact row with ``Population``: the sum of its cohort's cells, or NULL."""
     obs = observation_cohorts(fact, questions, strata)
-    joined = null_safe_join(obs, cohort_populations(obs, grids), COHORT_COLUMNS, "left")
+    # a grid is large, so those of strata that no observation can ask for are left out before any is shuffled
+    asked = grids.join(strata.select(*STRATUM), [*STRATUM], "left_semi")
+    joined = null_safe_join(obs, cohort_populations(obs, asked), COHORT_COLUMNS, "left")
     return joined.select(*fact.columns, "Population")
 
 

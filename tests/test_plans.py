@@ -97,6 +97,16 @@ def test_population_grids_bring_the_cells_of_a_state_together_before_adding_up(s
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_only_grids_that_observations_can_ask_for_are_shuffled(spark, data_root):
+    from burdenkit.plans.models import CensusCells, IndicatorStar, enriched_fact
+
+    d = f"{data_root}/sf0.001"
+    plan = _plan(enriched_fact(IndicatorStar(spark, d), CensusCells(spark, d), numbered=False))
+    above = plan[:plan.index("FlatMapGroupsInArrow")].splitlines()
+    # the strata meet the grids right where these are made
+    assert next(line for line in reversed(above) if "Join" in line or "Exchange" in line).count("LeftSemi") == 1
+
+
 def test_wildcard_sums_shuffle_cells_and_not_their_copies(spark, data_root):
     from burdenkit.plans.models import CensusCells
     from burdenkit.plans.population import release_rollup, rollup_with_wildcards
